@@ -10,6 +10,7 @@ from actilake.config import PrepConfig
 from actilake.jobs import sql_common as S
 from actilake.operators import smoothing as sm
 from actilake.operators import timeseries as ts
+from actilake.operators.ordering import position_in_order
 from actilake.operators.ranking import cap_session_segments as cap_segments
 from actilake.plans.prepare import prepare, preparation_report as report
 from actilake.schema import CHANNELS
@@ -209,27 +210,8 @@ def order_samples(spark: SparkSession, root: str) -> DataFrame:
     """Global position of every segment sample in training-file order (segment id as bytes,
     then time). A range-partitioned sort plus per-partition offsets; no single-task window."""
     rows = ts.explode_segments(_windows(spark, root), channels=())
-    return global_index(rows.select("segment_id", "time_ns"),
-                        [F.col("segment_id").cast("binary"), F.col("time_ns")], "sample_index")
-
-
-def global_index(df: DataFrame, order: list, name: str) -> DataFrame:
-    """0-based position of each row in a total order without a one-partition window: a range
-    partitioned sort, the row's position inside its partition (from the monotonically
-    increasing id, which packs partition and position), plus the sizes of earlier partitions
-    (a table of one row per partition)."""
-    from pyspark.sql import Window
-    mid = F.monotonically_increasing_id()
-    sorted_df = (df.sort(*order).withColumn("_mid", mid)
-                 .withColumn("_pid", F.shiftright("_mid", 33))
-                 .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
-    counts = sorted_df.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)))
-    return (sorted_df.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_pos")).cast("long"))
-            .drop("_pid", "_pos", "_off", "_mid"))
+    return position_in_order(rows.select("segment_id", "time_ns"), [],
+                             [F.col("segment_id").cast("binary"), F.col("time_ns")], "sample_index")
 
 
 def select_units(spark: SparkSession, root: str, session_ids=None) -> DataFrame:

@@ -41,6 +41,36 @@ class Prepared:
         """Smoothed segment rows (the configured method)."""
         return smooth_segments(self.windows, self.cfg, self.channels)
 
+    def segment_ids(self) -> DataFrame:
+        """(session_id, segment_index, segment_id) of every window, from the per-session gate
+        table alone: a window count per session, exploded. No sample is read."""
+        status = self.sessions().where(F.col("windows") > 0)
+        ids = status.select("session_id", "label",
+                            F.explode(F.sequence(F.lit(0), (F.col("windows") - 1).cast("int"))).alias("segment_index"))
+        return ids.withColumn("segment_id", F.concat(F.col("session_id"), F.lit("_"),
+                                                     F.col("segment_index").cast("string")))
+
+    def capped_ids(self) -> DataFrame:
+        """The segment ids kept by the seeded per-session cap."""
+        from actilake.operators.ranking import cap_session_segments
+        return cap_session_segments(self.segment_ids(), self.cfg.segment_cap, self.cfg.seed)
+
+    def windows_of(self, ids: DataFrame) -> DataFrame:
+        """Unsmoothed segments restricted to `ids` before assembly, so dropped windows are never
+        collected or smoothed. The id table is joined on the assembly keys."""
+        long_rows = ts.sliding_segments(self.grid, self.cfg, "session_id", self.channels)
+        kept = long_rows.join(ids.select("session_id", "segment_index"), ["session_id", "segment_index"], "left_semi")
+        win = ts.assemble_segments(kept, "session_id", self.channels)
+        labels = small_side(self.bounds.select("session_id", *(["label"] if "label" in self.bounds.columns else [])))
+        win = win.join(labels, "session_id")
+        if "label" not in win.columns:
+            win = win.withColumn("label", F.lit(None).cast("string"))
+        return win.select("session_id", "segment_index", "segment_id", "label", "time_ns", *self.channels)
+
+    def capped_segments(self) -> DataFrame:
+        """Smoothed segments after the per-session cap."""
+        return smooth_segments(self.windows_of(self.capped_ids()), self.cfg, self.channels)
+
     def sessions(self) -> DataFrame:
         """Per session: label, status (first applicable reason) and expected window count."""
         return session_status(self.bounds, self.gate, self.cfg)
