@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timezone
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -40,7 +42,11 @@ def _norm(v, digits):
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        v = v.to_pydatetime()
+    if isinstance(v, datetime):
+        return v.astimezone(timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+    if isinstance(v, Decimal):
+        return round(float(v), digits)
     return v
 
 
@@ -50,14 +56,15 @@ def rows_of(records, columns, digits):
 
 def assert_same(spark_df, con, sql, digits: int = 6, columns=None):
     """Spark rows equal DuckDB rows as multisets, doubles rounded to `digits` places."""
-    columns = columns or spark_df.columns
-    expected = con.execute(sql).df()
-    got = spark_df.toPandas()
-    assert list(got.columns)[: len(columns)] == list(columns) or set(columns) <= set(got.columns)
-    missing = set(columns) - set(expected.columns)
+    columns = list(columns or spark_df.columns)
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    missing = set(columns) - set(names)
     assert not missing, f"oracle lacks columns {missing}"
-    a = rows_of(got.to_dict("records"), columns, digits)
-    b = rows_of(expected.to_dict("records"), columns, digits)
+    expected = [dict(zip(names, r)) for r in cur.fetchall()]
+    got = [r.asDict() for r in spark_df.collect()]
+    a = rows_of(got, columns, digits)
+    b = rows_of(expected, columns, digits)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs oracle {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"first difference:\n spark  {x}\n oracle {y}"
