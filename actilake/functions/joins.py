@@ -6,19 +6,30 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A per-session statistics row is well under 200 bytes; 500,000 rows stay far below the
-# memory a broadcast may take on an executor.
-MAX_BROADCAST_ROWS = 500_000
+# A per-session statistics row is well under 200 bytes; 200,000 rows stay far below the
+# memory a broadcast may take on the driver and on every executor.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Compute `df` once, write it to the shared checkpoint folder and return it with its row
+    count. Lineage is cut (a lost executor re-reads the files instead of recomputing the
+    upstream aggregates) and nothing stays cached."""
+    from actilake.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept.count()
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved, rows
 
 
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Materialise a per-session table and mark it for broadcast only if its size is proven small.
 
-    The table is persisted (memory and disk, recomputed from lineage if an executor is lost)
-    and counted. At or below `max_rows` rows it is broadcast, so the large side of the join is
-    not shuffled; above that the join stays a shuffle join, where adaptive execution splits
+    At or below `max_rows` rows it is broadcast, so the large side of the join is not
+    shuffled; above that the join stays a shuffle join, where adaptive execution splits
     skewed keys.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = kept.count()
-    return F.broadcast(kept) if rows <= max_rows else kept
+    saved, rows = materialize(df)
+    return F.broadcast(saved) if rows <= max_rows else saved

@@ -233,3 +233,9 @@ def unpivot_fields(spark: SparkSession, root: str) -> DataFrame:
 def pivot_fields(spark: SparkSession, root: str) -> DataFrame:
     """Wide samples rebuilt from the long point form."""
     return store.pivot_fields(store.unpivot_fields(_samples(spark, root)))
+
+
+def refresh_snapshot(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
+    """The store read through a Parquet snapshot in the shared folder (written on first use)."""
+    from actilake.session import work_dir
+    return store.refresh_snapshot(spark, _samples(spark, root), work_dir(spark, "snapshot"), refresh)

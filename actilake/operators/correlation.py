@@ -41,7 +41,7 @@ def correlation_udf(n_channels: int):
             for j, i in enumerate(idx):
                 out[i] = [None if np.isnan(v) else float(v) for v in res[j]]
         return pd.Series(out)
-    return corr
+    return corr.asNondeterministic()
 
 
 def correlation_array(channels=CHANNELS):

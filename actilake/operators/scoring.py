@@ -50,7 +50,9 @@ def linear_logits_udf(spark, model: LinearModel):
         for i in set(range(size)) - set(ok):
             out[i] = None
         return pd.Series(out)
-    return logits
+    # Non-deterministic only so the optimizer does not copy the call into the argmax and
+    # label expressions that read the logits.
+    return logits.asNondeterministic()
 
 
 def score_segments(segments: DataFrame, model: LinearModel, keep=("segment_id",)) -> DataFrame:

@@ -40,10 +40,13 @@ def batch_rows(series: pd.Series, kernel: Callable[[np.ndarray], np.ndarray]) ->
 
 
 def _array_udf(kernel: Callable[[np.ndarray], np.ndarray]):
+    """An array-to-array pandas UDF. It is marked non-deterministic only so that the optimizer
+    never copies the call into every expression that reads its result (the kernels themselves
+    are deterministic)."""
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def apply(col: pd.Series) -> pd.Series:
         return batch_rows(col, kernel)
-    return apply
+    return apply.asNondeterministic()
 
 
 def butterworth_udf(order: int = 4, cutoff_hz: float = 6.0, rate_hz: float = 50.0):

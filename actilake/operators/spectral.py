@@ -25,17 +25,23 @@ SPECTRUM_TYPE = T.StructType([
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
-def magnitude_udf(col: pd.Series) -> pd.Series:
+def _magnitude(col: pd.Series) -> pd.Series:
     """|rfft| of each array."""
     return batch_rows(col, K.rfft_magnitude_rows)
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
-def rank_key_udf(col: pd.Series) -> pd.Series:
+def _rank_key(col: pd.Series) -> pd.Series:
     """Magnitudes rounded to 9 significant digits, for ranking bins without rounding noise."""
     return batch_rows(col, K.round_significant)
 
 
+# Marked non-deterministic only to keep the optimizer from copying the calls into every
+# feature expression that reads the spectrum; the kernels are deterministic.
+magnitude_udf = _magnitude.asNondeterministic()
+rank_key_udf = _rank_key.asNondeterministic()
+
+
 def band_power_udf(rate_hz: float = 50.0, low_hz: float = 0.5, high_hz: float = 5.0, block: int = 251):
     @F.pandas_udf(T.DoubleType())
     def band(col: pd.Series) -> pd.Series:
@@ -45,7 +51,7 @@ def band_power_udf(rate_hz: float = 50.0, low_hz: float = 0.5, high_hz: float =
             return dens[:, sel].sum(axis=1)
         res = batch_rows(col, lambda x: kernel(x)[:, None])
         return res.map(lambda v: None if v is None else float(v[0]))
-    return band
+    return band.asNondeterministic()
 
 
 def long_channels(segments: DataFrame, channels=CHANNELS, keep=("segment_id",)) -> DataFrame:

@@ -31,7 +31,8 @@ def allot(counts: DataFrame, count_col: str, fraction: float, out: str) -> DataF
     total = F.sum(count_col).over(everything)
     size = ceil_fraction(total, fraction)
     df = counts.withColumn("_size", size).withColumn("_total", total)
-    df = (df.withColumn("_q", F.floor(F.col("_size") * F.col(count_col) / F.col("_total")).cast("long"))
+    share = F.when(F.col("_total") > 0, F.floor(F.col("_size") * F.col(count_col) / F.col("_total"))).otherwise(0)
+    df = (df.withColumn("_q", share.cast("long"))
           .withColumn("_rem", F.col("_size") * F.col(count_col) - F.col("_q") * F.col("_total")))
     df = df.withColumn("_deficit", F.col("_size") - F.sum("_q").over(everything))
     df = df.withColumn("_r", F.row_number().over(Window.orderBy(F.col("_rem").desc(), F.col("stratum"))))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actilake.config import PrepConfig, SplitConfig
-from actilake.functions.joins import small_side
+from actilake.functions.joins import materialize, small_side
 from actilake.operators import scaling as sc
 from actilake.operators import splits as sp
 from actilake.operators.correlation import channel_correlations
@@ -93,7 +93,7 @@ def build(spark: SparkSession, samples: DataFrame, prep: PrepConfig = PrepConfig
     from actilake.session import checkpoint_root
     checkpoint_root(spark)
     p = prepare(samples, prep, channels=channels)
-    assigned = assignment(units(p), split).persist()
+    assigned, _ = materialize(assignment(units(p), split))
     member = small_side(memberships(assigned, split))
     segments, feats = with_features(p.capped_segments(), prep, channels)
     rows = segments.join(member, "session_id").select(
@@ -223,10 +223,8 @@ def load_scaler(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    from actilake.sources.fs import exists
+    return exists(spark, location)
 
 
 def build_dataset(spark: SparkSession, samples: DataFrame, target: str, prep: PrepConfig = PrepConfig(),

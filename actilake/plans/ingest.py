@@ -201,11 +201,9 @@ def store_paths(store_dir: str) -> dict[str, str]:
 
 
 def read_manifest(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    from actilake.sources.fs import exists
     path = store_paths(store_dir)["manifest"]
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return spark.read.parquet(path) if exists(spark, path) else None
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actilake.config import DEFAULT_STOP, PrepConfig
-from actilake.functions.joins import small_side
+from actilake.functions.joins import materialize, small_side
 from actilake.operators import timeseries as ts
 from actilake.operators.smoothing import smooth_segments
 from actilake.schema import CHANNELS
@@ -143,7 +143,7 @@ def preparation_report(prepared: Prepared) -> DataFrame:
         F.count("*").alias("sessions"),
         F.sum(F.when(F.col("status") == "segmented", F.coalesce("_segs", F.lit(0))).otherwise(0))
         .cast("long").alias("segments"))
-    report = report.persist()
+    report, _ = materialize(report)
     if report.where((F.col("status") == "segmented") & (F.col("segments") > 0)).isEmpty():
         raise ValueError("preparation produced no segment")
     return report

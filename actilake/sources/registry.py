@@ -85,7 +85,8 @@ def save_model(spark: SparkSession, model: LinearModel, store_dir: str) -> str:
 def load_model(spark: SparkSession, store_dir: str, model_name: str, version: int | None = None) -> LinearModel:
     """Load a saved model by name (and version, else the highest); unknown names raise."""
     folder = os.path.join(store_dir, model_name)
-    if not os.path.isdir(folder.removeprefix("file:")):
+    from actilake.sources.fs import exists
+    if not exists(spark, folder):
         raise KeyError(f"no saved model {model_name!r} in {store_dir}")
     table = spark.read.parquet(folder)
     return pick_model(table, model_name, version)

@@ -7,14 +7,13 @@ rows, which every reader here collapses.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actilake.config import DEFAULT_STOP
 from actilake.functions.timeutil import instant_ns
 from actilake.schema import CHANNELS
+from actilake.sources import fs
 
 
 def scan_measurements(samples: DataFrame, start=0, stop=DEFAULT_STOP) -> DataFrame:
@@ -40,31 +39,26 @@ def refresh_snapshot(spark: SparkSession, samples: DataFrame, snapshot_dir: str,
     """Return the store read through a Parquet snapshot.
 
     With `refresh` off and a snapshot present, the snapshot is returned as it is, even if the
-    store has changed since. Otherwise the store is read and written to a new version folder;
-    the `_CURRENT` pointer is switched only after the write committed, so readers never see a
-    half-written snapshot.
+    store has changed since. Otherwise the store is read and written to a new version folder.
+    The current snapshot is the newest version whose write committed (its `_SUCCESS` marker
+    exists), so switching versions is atomic for readers and no older version is deleted.
     """
-    current = _current_snapshot(snapshot_dir)
+    current = current_snapshot(spark, snapshot_dir)
     if current is not None and not refresh:
         return spark.read.parquet(current)
-    version = 0 if current is None else int(os.path.basename(current).split("-")[1]) + 1
-    target = os.path.join(snapshot_dir, f"version-{version:06d}")
+    versions = [int(n.split("-")[1]) for n in fs.child_dirs(spark, snapshot_dir) if n.startswith("version-")]
+    target = f"{snapshot_dir.rstrip('/')}/version-{(max(versions) + 1 if versions else 0):06d}"
     scan_measurements(samples, start, stop).write.mode("errorifexists").parquet(target)
-    pointer_tmp = os.path.join(snapshot_dir, f"_CURRENT.{version}.tmp")
-    with open(pointer_tmp, "w") as fh:
-        fh.write(os.path.basename(target))
-    os.replace(pointer_tmp, os.path.join(snapshot_dir, "_CURRENT"))
     return spark.read.parquet(target)
 
 
-def _current_snapshot(snapshot_dir: str) -> str | None:
-    pointer = os.path.join(snapshot_dir, "_CURRENT")
-    if not os.path.exists(pointer):
-        return None
-    with open(pointer) as fh:
-        name = fh.read().strip()
-    path = os.path.join(snapshot_dir, name)
-    return path if os.path.isdir(path) else None
+def current_snapshot(spark: SparkSession, snapshot_dir: str) -> str | None:
+    """The newest committed snapshot version folder, or None."""
+    for name in reversed(fs.child_dirs(spark, snapshot_dir)):
+        folder = f"{snapshot_dir.rstrip('/')}/{name}"
+        if name.startswith("version-") and fs.exists(spark, f"{folder}/_SUCCESS"):
+            return folder
+    return None
 
 
 def unpivot_fields(samples: DataFrame, channels=CHANNELS) -> DataFrame:
