@@ -6,9 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A per-session statistics row is well under 200 bytes; 200,000 rows stay far below the
-# memory a broadcast may take on the driver and on every executor.
-MAX_BROADCAST_ROWS = 200_000
+# A per-session statistics row is well under 200 bytes; 100,000 rows (under 20 MB) stay far
+# below the memory a broadcast may take on the driver and on every executor.
+MAX_BROADCAST_ROWS = 100_000
 
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
@@ -24,6 +24,27 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     return saved, rows
 
 
+def checked(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Compute `df` once and report whether it is proven small enough to broadcast.
+
+    At most max_rows + 1 rows are fetched; when that shows the whole table fits, it comes
+    back as a local relation (the same bounded trip through the driver a broadcast join
+    makes). A larger table is written to the shared checkpoint folder instead. Tables derived
+    from a small one by filters and projections are at most as large, so they can be
+    broadcast on the same proof (see `hint`).
+    """
+    head = df.limit(max_rows + 1).collect()
+    if len(head) <= max_rows:
+        return df.sparkSession.createDataFrame(head, df.schema), True
+    saved, _ = materialize(df)
+    return saved, False
+
+
+def hint(df: DataFrame, small: bool) -> DataFrame:
+    """Broadcast `df` when its source was proven small; otherwise leave the join to shuffle."""
+    return F.broadcast(df) if small else df
+
+
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Materialise a per-session table and mark it for broadcast only if its size is proven small.
 
@@ -31,5 +52,5 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     shuffled; above that the join stays a shuffle join, where adaptive execution splits
     skewed keys.
     """
-    saved, rows = materialize(df)
-    return F.broadcast(saved) if rows <= max_rows else saved
+    table, small = checked(df, max_rows)
+    return hint(table, small)

@@ -121,13 +121,13 @@ def sampling_rate_gate(spark: SparkSession, root: str) -> DataFrame:
 def resample_mean(spark: SparkSession, root: str) -> DataFrame:
     """20 ms bucket means of the sessions the gate sends to resampling."""
     p = prepare(_samples(spark, root), _cfg())
-    return ts.resample_mean(p.cropped, p.gate, p.cfg)
+    return ts.resample_mean(p.cropped, p.gate, p.cfg, small=p.small)
 
 
 def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
     """The complete 50 Hz grid of resampled sessions, empty buckets filled from the next one."""
     p = prepare(_samples(spark, root), _cfg())
-    means = ts.resample_mean(p.cropped, p.gate, p.cfg, keep_chunk=True)
+    means = ts.resample_mean(p.cropped, p.gate, p.cfg, keep_chunk=True, small=p.small)
     return ts.backfill_gaps(means, p.cfg).select("session_id", "time_ns", "filled", *CHANNELS)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actilake.config import PrepConfig
-from actilake.functions.joins import small_side
+from actilake.functions.joins import checked, hint, small_side
 from actilake.schema import CHANNELS
 
 
@@ -78,12 +78,12 @@ def rate_gate(cropped: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "se
     Output per session: period_ns (null under two samples), decision ('pass' at exactly the
     target period, 'resample' when faster, 'reject' when slower or unknown), and first_ns /
     last_ns, the first and last cropped times. With the gate switched off every session with
-    samples is resampled.
+    samples is resampled. Two partial aggregates: first/last, then the smallest later time.
     """
     times = cropped.select(key, "time_ns")
-    first = small_side(times.groupBy(key).agg(F.min("time_ns").alias("first_ns"),
-                                              F.max("time_ns").alias("last_ns")))
-    second = (times.join(first.select(key, "first_ns"), key)
+    first, small = checked(times.groupBy(key).agg(F.min("time_ns").alias("first_ns"),
+                                                  F.max("time_ns").alias("last_ns")))
+    second = (times.join(hint(first.select(key, "first_ns"), small), key)
               .where(F.col("time_ns") > F.col("first_ns"))
               .groupBy(key).agg(F.min("time_ns").alias("second_ns")))
     step = F.lit(cfg.step_ns)
@@ -99,10 +99,12 @@ def rate_gate(cropped: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "se
 
 
 def _bucketed(cropped: DataFrame, gate: DataFrame, decision: str, cfg: PrepConfig,
-              key: str) -> DataFrame:
+              key: str, small: bool | None = None) -> DataFrame:
     """Cropped rows of sessions with `decision`, with bucket and chunk, hash-partitioned by
-    (session, chunk) so de-duplication, bucket means and grid completion share one shuffle."""
-    sessions = small_side(gate.where(F.col("decision") == decision).select(key, "first_ns", "last_ns"))
+    (session, chunk) so de-duplication, bucket means and grid completion share one shuffle.
+    `small` says whether the gate table was proven small (None: check it here)."""
+    chosen = gate.where(F.col("decision") == decision).select(key, "first_ns", "last_ns")
+    sessions = small_side(chosen) if small is None else hint(chosen, small)
     rows = (cropped.join(sessions, key)
             .withColumn("bucket", F.expr(f"(time_ns - first_ns) div {cfg.step_ns}"))
             .withColumn("chunk", F.expr(f"bucket div {cfg.grid_chunk}")))
@@ -110,10 +112,11 @@ def _bucketed(cropped: DataFrame, gate: DataFrame, decision: str, cfg: PrepConfi
 
 
 def resample_mean(cropped: DataFrame, gate: DataFrame, cfg: PrepConfig = PrepConfig(),
-                  key: str = "session_id", channels=CHANNELS, keep_chunk: bool = False) -> DataFrame:
+                  key: str = "session_id", channels=CHANNELS, keep_chunk: bool = False,
+                  small: bool | None = None) -> DataFrame:
     """Mean of each channel per non-empty bucket of `step_ns`, anchored at the first cropped
     sample; left-closed, labelled by its start time. Repeated samples count once."""
-    rows = _bucketed(cropped, gate, "resample", cfg, key)
+    rows = _bucketed(cropped, gate, "resample", cfg, key, small)
     distinct = rows.dropDuplicates([key, "chunk", "bucket", "time_ns"])
     means = distinct.groupBy(key, "chunk", "bucket").agg(
         F.min("first_ns").alias("first_ns"), F.min("last_ns").alias("last_ns"),
@@ -152,24 +155,24 @@ def backfill_gaps(means: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "
 
 
 def pass_through(cropped: DataFrame, gate: DataFrame, cfg: PrepConfig = PrepConfig(),
-                 key: str = "session_id", channels=CHANNELS) -> DataFrame:
+                 key: str = "session_id", channels=CHANNELS, small: bool | None = None) -> DataFrame:
     """Distinct cropped samples of sessions already at the target rate, unchanged."""
-    rows = _bucketed(cropped, gate, "pass", cfg, key)
+    rows = _bucketed(cropped, gate, "pass", cfg, key, small)
     return (rows.dropDuplicates([key, "chunk", "bucket", "time_ns"])
             .select(key, "time_ns", F.lit(False).alias("filled"), *channels, "first_ns", "last_ns"))
 
 
 def session_grid(cropped: DataFrame, gate: DataFrame, cfg: PrepConfig = PrepConfig(),
-                 key: str = "session_id", channels=CHANNELS) -> DataFrame:
+                 key: str = "session_id", channels=CHANNELS, small: bool | None = None) -> DataFrame:
     """Each accepted session's 50 Hz grid: backfilled means, or pass-through samples.
 
     Carries first_ns (grid origin) and span_ns (largest offset on the grid) per row.
     """
-    filled = backfill_gaps(resample_mean(cropped, gate, cfg, key, channels, keep_chunk=True),
+    filled = backfill_gaps(resample_mean(cropped, gate, cfg, key, channels, keep_chunk=True, small=small),
                            cfg, key, channels)
     filled = filled.withColumn(
         "span_ns", F.expr(f"((last_ns - first_ns) div {cfg.step_ns}) * {cfg.step_ns}"))
-    passed = pass_through(cropped, gate, cfg, key, channels).withColumn(
+    passed = pass_through(cropped, gate, cfg, key, channels, small).withColumn(
         "span_ns", F.col("last_ns") - F.col("first_ns"))
     return filled.unionByName(passed).drop("last_ns")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actilake.config import DEFAULT_STOP, PrepConfig
-from actilake.functions.joins import materialize, small_side
+from actilake.functions.joins import checked, hint, materialize
 from actilake.operators import timeseries as ts
 from actilake.operators.smoothing import smooth_segments
 from actilake.schema import CHANNELS
@@ -35,6 +35,7 @@ class Prepared:
     windows: DataFrame      # unsmoothed segment rows
     cfg: PrepConfig
     channels: tuple
+    small: bool = True      # the per-session tables were proven small enough to broadcast
 
     @property
     def segments(self) -> DataFrame:
@@ -61,7 +62,8 @@ class Prepared:
         long_rows = ts.sliding_segments(self.grid, self.cfg, "session_id", self.channels)
         kept = long_rows.join(ids.select("session_id", "segment_index"), ["session_id", "segment_index"], "left_semi")
         win = ts.assemble_segments(kept, "session_id", self.channels)
-        labels = small_side(self.bounds.select("session_id", *(["label"] if "label" in self.bounds.columns else [])))
+        labels = hint(self.bounds.select("session_id", *(["label"] if "label" in self.bounds.columns else [])),
+                      self.small)
         win = win.join(labels, "session_id")
         if "label" not in win.columns:
             win = win.withColumn("label", F.lit(None).cast("string"))
@@ -91,26 +93,26 @@ def prepare(samples: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "file
     cfg.validate()
     channels = tuple(channels)
     rows = session_samples(samples, key, channels, with_label, start, stop)
-    bounds = small_side(ts.session_bounds(rows, "session_id", channels, with_label))
+    bounds, small = checked(ts.session_bounds(rows, "session_id", channels, with_label))
     span = cfg.crop_start_ns + cfg.crop_end_ns
-    keep = small_side(
+    keep = hint(
         bounds.where(~F.col("incomplete") & (F.col("t1") - F.col("t0") >= F.lit(span)))
         .select("session_id", (F.col("t0") + F.lit(cfg.crop_start_ns)).alias("_lo"),
-                (F.col("t1") - F.lit(cfg.crop_end_ns)).alias("_hi")))
+                (F.col("t1") - F.lit(cfg.crop_end_ns)).alias("_hi")), small)
     cropped = (rows.join(keep, "session_id")
                .where(F.col("time_ns").between(F.col("_lo"), F.col("_hi")))
                .drop("_lo", "_hi"))
-    gate = small_side(ts.rate_gate(cropped, cfg, "session_id"))
-    grid = ts.session_grid(cropped, gate, cfg, "session_id", channels)
+    gate, gate_small = checked(ts.rate_gate(cropped, cfg, "session_id"))
+    grid = ts.session_grid(cropped, gate, cfg, "session_id", channels, gate_small)
     windows = ts.assemble_segments(ts.sliding_segments(grid, cfg, "session_id", channels),
                                    "session_id", channels)
     if with_label:
-        labels = small_side(bounds.select("session_id", "label"))
+        labels = hint(bounds.select("session_id", "label"), small)
         windows = windows.join(labels, "session_id")
     else:
         windows = windows.withColumn("label", F.lit(None).cast("string"))
     windows = windows.select("session_id", "segment_index", "segment_id", "label", "time_ns", *channels)
-    return Prepared(cropped, bounds, gate, grid, windows, cfg, channels)
+    return Prepared(cropped, bounds, gate, grid, windows, cfg, channels, small)
 
 
 def session_status(bounds: DataFrame, gate: DataFrame, cfg: PrepConfig) -> DataFrame:
