@@ -110,7 +110,7 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
     ds = _holdout(spark, root)
     rows = T.with_features(ds.rows)
     train = rows.where(F.col("split") == "train")
-    model = T.fit_logistic(train)
+    model = T.fit_logistic(train, rows.where(F.col("split") == "validate"))
     linear = T.to_linear_model(model, "log_reg_trained", 1, _scaler_of(ds.stats))
     R.save_model(spark, linear, work_dir(spark, "models"))
     test = rows.where(F.col("split") == "test")

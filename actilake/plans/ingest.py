@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from actilake.functions import paths as P
 from actilake.functions.joins import small_side
-from actilake.schema import ANDROID_FLIPPED, CHANNELS, SENSOR_AXES, SENSORS, TAGS
+from pyspark.sql import types as T
+
+from actilake.schema import ANDROID_FLIPPED, CHANNELS, MANIFEST_SCHEMA, SENSOR_AXES, SENSORS, STORE_SCHEMA, TAGS
 from actilake.sources import archives as A
 
 REASONS = ("not_zip", "missing_metadata", "missing_sensor", "row_count_mismatch",
@@ -196,6 +198,16 @@ class IngestResult:
     batch: int
 
 
+SAMPLES_SCHEMA = T.StructType(list(STORE_SCHEMA.fields) + [T.StructField("ingest_batch", T.LongType())])
+QUARANTINE_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("label", T.StringType()),
+                                  T.StructField("reason", T.StringType()), T.StructField("ingest_batch", T.LongType())])
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a store folder with its known schema (a batch that wrote no rows is just empty)."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def store_paths(store_dir: str) -> dict[str, str]:
     return {name: os.path.join(store_dir, name) for name in ("samples", "manifest", "quarantine")}
 
@@ -203,7 +215,7 @@ def store_paths(store_dir: str) -> dict[str, str]:
 def read_manifest(spark: SparkSession, store_dir: str) -> DataFrame | None:
     from actilake.sources.fs import exists
     path = store_paths(store_dir)["manifest"]
-    return spark.read.parquet(path) if exists(spark, path) else None
+    return _read(spark, path, MANIFEST_SCHEMA) if exists(spark, path) else None
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -211,7 +223,7 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     commit is invisible)."""
     paths = store_paths(store_dir)
     manifest = read_manifest(spark, store_dir)
-    samples = spark.read.parquet(paths["samples"])
+    samples = _read(spark, paths["samples"], SAMPLES_SCHEMA)
     if manifest is None:
         return samples.limit(0)
     listed = manifest.select("ingest_batch").distinct()
@@ -245,14 +257,15 @@ def ingest(spark: SparkSession, files: DataFrame, store_dir: str,
      .partitionBy("ingest_batch").parquet(paths["quarantine"]))
     manifest = (d.fingerprints().join(chosen.select("path"), "path", "left_semi")
                 .select("file_hash", F.col("path").alias("source_path"), *TAGS,
-                        F.lit(batch).cast("long").alias("ingest_batch"),
-                        F.current_timestamp().alias("imported_at")))
+                        F.current_timestamp().alias("imported_at"),
+                        F.lit(batch).cast("long").alias("ingest_batch")))
     (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_batch").parquet(paths["manifest"]))
-    written = spark.read.parquet(paths["samples"]).where(F.col("ingest_batch") == batch)
+    written = _read(spark, paths["samples"], SAMPLES_SCHEMA).where(F.col("ingest_batch") == batch)
     out = written.select("file_hash", "time_ns", *TAGS, *CHANNELS)
-    return IngestResult(out, spark.read.parquet(paths["manifest"]).where(F.col("ingest_batch") == batch),
-                        spark.read.parquet(paths["quarantine"]).where(F.col("ingest_batch") == batch), batch)
+    return IngestResult(out, _read(spark, paths["manifest"], MANIFEST_SCHEMA).where(F.col("ingest_batch") == batch),
+                        _read(spark, paths["quarantine"], QUARANTINE_SCHEMA).where(F.col("ingest_batch") == batch),
+                        batch)
 
 
 def next_batch_id(manifests: list[DataFrame]) -> int:

@@ -35,18 +35,38 @@ def _constant(df: DataFrame, class_id: int | None) -> DataFrame:
     return df.withColumn("prediction_idx", F.lit(class_id).cast("double"))
 
 
-def fit_logistic(train: DataFrame, max_iter: int = 100):
-    """Unpenalised multinomial logistic regression; None when the training set is empty.
-    A training set of one class yields a constant classifier (class id as an int)."""
+# Iteration budgets tried for early stopping; without validation data the shortest budget
+# that still converges on separable data is used (unpenalised models overfit when run long).
+LOGISTIC_BUDGETS = (5, 10, 20, 50)
+DEFAULT_LOGISTIC_ITER = 10
+
+
+def _logistic(max_iter: int) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
+                              regParam=0.0, elasticNetParam=0.0, maxIter=max_iter, standardization=False,
+                              predictionCol="prediction_idx", probabilityCol="_prob", rawPredictionCol="_raw")
+
+
+def fit_logistic(train: DataFrame, validate: DataFrame | None = None, budgets=LOGISTIC_BUDGETS,
+                 max_iter: int = DEFAULT_LOGISTIC_ITER):
+    """Unpenalised multinomial logistic regression; None when the training set is empty and
+    a constant class id when it holds one class. With validation rows, the iteration budget
+    (the stopping point) with the best validation weighted F1 is kept; without, `max_iter`."""
     classes = _classes(train)
     if not classes:
         return None
     if len(classes) == 1:
         return classes[0]
-    lr = LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
-                            regParam=0.0, elasticNetParam=0.0, maxIter=max_iter, standardization=False,
-                            predictionCol="prediction_idx", probabilityCol="_prob", rawPredictionCol="_raw")
-    return lr.fit(train.where(F.col("label_idx").isNotNull()))
+    fit_rows = train.where(F.col("label_idx").isNotNull())
+    if validate is None or validate.isEmpty():
+        return _logistic(max_iter).fit(fit_rows)
+    best, best_f1 = None, None
+    for budget in budgets:
+        model = _logistic(budget).fit(fit_rows)
+        f1 = evaluate(model, validate).first()["weighted_f1"]
+        if best_f1 is None or (f1 is not None and f1 > best_f1):
+            best, best_f1 = model, f1
+    return best
 
 
 def fit_mlp(train: DataFrame, validate: DataFrame | None, n_features: int, hidden: int = 32,

@@ -14,7 +14,7 @@ T0 = 1_770_000_000_000_000_000  # 2026-02-02, inside the store's valid range
 
 def session_rows(name: str, label: str = "walking", seconds: float = 60.0, rate_hz: float = 100.0,
                  start_ns: int = T0, freq_hz: float = 2.0, device: str = "dev-1", noise: float = 0.0,
-                 seed: int = 0, jitter_ns: int = 0) -> pd.DataFrame:
+                 seed: int = 0, jitter_ns: int = 0, phase: float = 0.0) -> pd.DataFrame:
     """Samples from t0 to t0 + seconds inclusive at `rate_hz`; channel k carries a sine of
     `freq_hz` with phase k (plus optional noise)."""
     step = round(1e9 / rate_hz)
@@ -29,7 +29,7 @@ def session_rows(name: str, label: str = "walking", seconds: float = 60.0, rate_
             "measurement_group": "GRUPPE1", "device_name": "Phone", "platform": "ios", "app_version": "1.0",
             "recording_time": "2026-02-02_00-00-00", "device_id": device}
     for k, c in enumerate(CHANNELS):
-        data[c] = np.sin(2 * np.pi * freq_hz * secs + k) + noise * rng.standard_normal(n)
+        data[c] = np.sin(2 * np.pi * freq_hz * secs + k + phase) + noise * rng.standard_normal(n)
     return pd.DataFrame(data)
 
 
