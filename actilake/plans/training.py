@@ -1,15 +1,15 @@
 """Training and evaluating segment classifiers with Spark MLlib.
 
 Features are the time-major flattening of the scaled segment (t * C + c), the layout the
-saved linear models use. Multinomial logistic regression is fitted without a penalty; the
-non-linear classifier is a multilayer perceptron whose checkpoint (iteration budget) is
+saved linear models use. Multinomial logistic regression is fitted without a penalty by
+full-batch gradient descent (an MLlib perceptron with no hidden layer); the non-linear classifier is a multilayer perceptron whose checkpoint (iteration budget) is
 chosen by weighted F1 on the validation split only.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,20 +35,27 @@ def _constant(df: DataFrame, class_id: int | None) -> DataFrame:
     return df.withColumn("prediction_idx", F.lit(class_id).cast("double"))
 
 
-# Iteration budgets tried for early stopping; without validation data the shortest budget
-# that still converges on separable data is used (unpenalised models overfit when run long).
-LOGISTIC_BUDGETS = (5, 10, 20, 50)
-DEFAULT_LOGISTIC_ITER = 10
+# Softmax regression is trained by full-batch gradient descent: every iteration is one
+# distributed pass that sums the gradient over all training segments. Plain gradient steps
+# from small weights keep the model near the class-mean directions, as the original
+# stochastic training does; a quasi-Newton solver on thousands of raw features and few
+# segments without a penalty fits noise instead. The stopping point is chosen on the
+# validation split when there is one.
+LOGISTIC_STEP = 0.1
+LOGISTIC_BUDGETS = (10, 30, 100)
+DEFAULT_LOGISTIC_ITER = 100
 
 
-def _logistic(max_iter: int) -> LogisticRegression:
-    return LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
-                              regParam=0.0, elasticNetParam=0.0, maxIter=max_iter, standardization=False,
-                              predictionCol="prediction_idx", probabilityCol="_prob", rawPredictionCol="_raw")
+def _softmax_regression(n_features: int, max_iter: int, step: float, seed: int):
+    """An affine layer straight into softmax: multinomial logistic regression, unpenalised."""
+    return MultilayerPerceptronClassifier(featuresCol="features", labelCol="label_idx",
+                                          layers=[n_features, len(LABELS)], solver="gd", stepSize=step,
+                                          maxIter=max_iter, seed=seed, predictionCol="prediction_idx",
+                                          probabilityCol="_prob", rawPredictionCol="_raw")
 
 
 def fit_logistic(train: DataFrame, validate: DataFrame | None = None, budgets=LOGISTIC_BUDGETS,
-                 max_iter: int = DEFAULT_LOGISTIC_ITER):
+                 max_iter: int = DEFAULT_LOGISTIC_ITER, step: float = LOGISTIC_STEP, seed: int = 1337):
     """Unpenalised multinomial logistic regression; None when the training set is empty and
     a constant class id when it holds one class. With validation rows, the iteration budget
     (the stopping point) with the best validation weighted F1 is kept; without, `max_iter`."""
@@ -58,17 +65,27 @@ def fit_logistic(train: DataFrame, validate: DataFrame | None = None, budgets=LO
     if len(classes) == 1:
         return classes[0]
     fit_rows = train.where(F.col("label_idx").isNotNull())
+    n_features = len(fit_rows.select("features").first()[0])
     if validate is None or validate.isEmpty():
-        return _logistic(max_iter).fit(fit_rows)
+        return _softmax_regression(n_features, max_iter, step, seed).fit(fit_rows)
     best, best_f1 = None, None
     for budget in budgets:
-        model = _logistic(budget).fit(fit_rows)
+        model = _softmax_regression(n_features, budget, step, seed).fit(fit_rows)
         f1 = evaluate(model, validate).first()["weighted_f1"]
         if best_f1 is None or (f1 is not None and f1 > best_f1):
             best, best_f1 = model, f1
     return best
 
 
+def linear_weights(model) -> tuple[np.ndarray, np.ndarray]:
+    """(weights classes x features, bias) of a fitted softmax regression. The affine layer
+    stores its matrix column by column (outputs vary fastest), then the bias."""
+    n_in, n_out = model.getLayers()
+    flat = model.weights.toArray()
+    weights = flat[: n_in * n_out].reshape(n_in, n_out).T
+    return weights, flat[n_in * n_out: n_in * n_out + n_out]
+
+
 def fit_mlp(train: DataFrame, validate: DataFrame | None, n_features: int, hidden: int = 32,
             budgets=(25, 50, 100), seed: int = 1337):
     """Multilayer perceptron (features -> hidden -> classes), fitted by cross-entropy; of the
@@ -119,8 +136,7 @@ def to_linear_model(model, name: str, version: int, scaler: dict[str, tuple[floa
     if isinstance(model, int):
         bias[model] = 0.0
     elif model is not None:
-        coef = model.coefficientMatrix.toArray()
-        icpt = model.interceptVector.toArray()
+        coef, icpt = linear_weights(model)
         weights[: coef.shape[0]] = coef
         bias[: icpt.shape[0]] = icpt
     center = [scaler.get(c, (0.0, 1.0))[0] for c in channels]
