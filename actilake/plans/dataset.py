@@ -178,7 +178,9 @@ def write_partitions(rows: DataFrame, target: str) -> DataFrame:
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("fold", "split").parquet(target))
     spark = rows.sparkSession
-    written = spark.read.parquet(target)
+    # Read back with the known schema: no inference pass over the files, and an empty
+    # input (no data files) still reads as an empty table.
+    written = spark.read.schema(rows.schema).parquet(target)
     return written.groupBy("fold", "split").agg(F.count("*").alias("segments"),
                                                  F.countDistinct("session_id").alias("sessions"))
 
@@ -237,7 +239,7 @@ def build_dataset(spark: SparkSession, samples: DataFrame, target: str, prep: Pr
     parts = os.path.join(target, "partitions")
     write_partitions(ds.rows, parts)
     save_scaler(ds.stats, os.path.join(target, "scaler"))
-    written = spark.read.parquet(parts)
+    written = spark.read.schema(ds.rows.schema).parquet(parts)
     for r in label_distribution(written).collect():
         log.info("fold=%s split=%s label=%s share=%.4f", r["fold"], r["split"], r["label"], r["share"])
     return written.select("session_id", "segment_id", "label", "fold", "split", "time_ns",
