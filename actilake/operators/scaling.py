@@ -2,8 +2,10 @@
 
 Statistics are fitted per scope (for example one per fold's training set) in a single
 aggregation over the exploded samples: explode is a generator in the same stage and the
-aggregate is partial, so no sample is shuffled. The statistics table has one row per scope
-and channel, a size fixed by the number of scopes and channels, and is broadcast to apply it.
+aggregate is partial, so no sample is shuffled. Exact quartiles are the exception: they come
+from one range-partitioned sort of the values (see `exact_quantiles`), so no task ever holds
+all values of a channel. The statistics table has one row per scope and channel, a size fixed
+by the number of scopes and channels, and is broadcast to apply it.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actilake.operators.ordering import position_in_order
 from actilake.operators.timeseries import explode_segments
 from actilake.schema import CHANNELS
 
@@ -22,19 +25,63 @@ def _center_scale(kind: str, c: str, accuracy: int = 10_000) -> tuple[Column, Co
         return F.avg(c), F.stddev_pop(c)
     if kind == "minmax":
         return F.min(c), F.max(c) - F.min(c)
-    if kind == "robust":
-        q = F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        return q[1], q[2] - q[0]
     if kind == "approx_robust":
         q = F.percentile_approx(F.col(c), [0.25, 0.5, 0.75], accuracy)
         return q[1], q[2] - q[0]
     raise ValueError(f"unknown scaler {kind!r}; use one of {KINDS}")
 
 
+def exact_quantiles(samples: DataFrame, scope: list[str], channels, probabilities) -> DataFrame:
+    """(scope..., channel, quantiles): per scope and channel the exact quantiles of the values,
+    linearly interpolated between order statistics (NaN and null are ignored; no value gives
+    nulls).
+
+    The values are unpivoted to (group, value) and ordered by one range-partitioned sort, a
+    row id breaking ties so that a value repeated across a third of all rows still spreads
+    over many partitions. Each row's rank in its group comes from per-partition offsets; the
+    few wanted ranks (two per probability and group) are a small table joined by broadcast.
+    """
+    probabilities = [float(q) for q in probabilities]
+    group = [*scope, "channel"]
+    value = F.col("value")
+    long_df = (samples.withColumn("_row", F.monotonically_increasing_id())
+               .unpivot([*scope, "_row"], list(channels), "channel", "value")
+               .withColumn("value", F.when(F.isnan(value), F.lit(None)).otherwise(value).cast("double"))
+               # One non-null key per group: scope columns may be null (a holdout has no fold).
+               .withColumn("_gk", F.to_json(F.struct(*group))))
+    counts = long_df.groupBy("_gk", *group).agg(F.count("value").alias("_n"))
+    present = long_df.where(value.isNotNull()).select("_gk", "_row", "value")
+    ranked = position_in_order(present, ["_gk"], [value, F.col("_row")], "_rank")
+    wanted = counts.where(F.col("_n") > 0).select("_gk", "_n", F.posexplode(F.array(*[F.lit(q) for q in probabilities]))
+                                                  .alias("_qi", "_q"))
+    wanted = wanted.withColumn("_h", (F.col("_n") - 1) * F.col("_q"))
+    wanted = wanted.withColumn("_lo", F.floor("_h").cast("long")).withColumn("_hi", F.ceil("_h").cast("long"))
+    ends = wanted.select("_gk", "_qi", (F.col("_h") - F.col("_lo")).alias("_frac"),
+                         F.explode(F.array(F.struct(F.lit(0).alias("_end"), F.col("_lo").alias("_rank")),
+                                           F.struct(F.lit(1).alias("_end"), F.col("_hi").alias("_rank")))).alias("_e"))
+    ends = ends.select("_gk", "_qi", "_frac", "_e._end", "_e._rank")
+    # Two rows per probability and group: the group count is fixed by scopes and channels.
+    picked = ranked.join(F.broadcast(ends), ["_gk", "_rank"])
+    per_q = picked.groupBy("_gk", "_qi").agg(
+        F.first("_frac").alias("_frac"),
+        F.max(F.when(F.col("_end") == 0, value)).alias("_a"),
+        F.max(F.when(F.col("_end") == 1, value)).alias("_b"))
+    per_q = per_q.withColumn("_v", F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a")))
+    quantiles = per_q.groupBy("_gk").agg(
+        F.array(*[F.max(F.when(F.col("_qi") == i, F.col("_v"))) for i in range(len(probabilities))]).alias("quantiles"))
+    return counts.join(quantiles, "_gk", "left").select(*group, "quantiles")
+
+
 def fit_scaler(samples: DataFrame, kind: str = "standard", scope: list[str] | None = None,
                channels=CHANNELS) -> DataFrame:
     """Long statistics: (scope..., channel, kind, center, scale); a zero or missing scale is 1."""
     scope = scope or []
+    fixed = F.when(F.col("scale").isNull() | (F.col("scale") == 0), F.lit(1.0)).otherwise(F.col("scale"))
+    if kind == "robust":
+        q = exact_quantiles(samples, scope, channels, (0.25, 0.5, 0.75))
+        long_df = q.select(*scope, "channel", F.col("quantiles")[1].alias("center"),
+                           (F.col("quantiles")[2] - F.col("quantiles")[0]).alias("scale"))
+        return long_df.select(*scope, "channel", F.lit(kind).alias("kind"), "center", fixed.alias("scale"))
     aggs = []
     for c in channels:
         center, scale = _center_scale(kind, c)
@@ -42,7 +89,6 @@ def fit_scaler(samples: DataFrame, kind: str = "standard", scope: list[str] | No
                              scale.cast("double").alias("scale")).alias(c))
     wide = samples.groupBy(*scope).agg(*aggs) if scope else samples.agg(*aggs)
     long_df = wide.select(*scope, F.inline(F.array(*[F.col(c) for c in channels])))
-    fixed = F.when(F.col("scale").isNull() | (F.col("scale") == 0), F.lit(1.0)).otherwise(F.col("scale"))
     return long_df.select(*scope, "channel", F.lit(kind).alias("kind"), "center", fixed.alias("scale"))
 
 

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +111,29 @@ def test_label_codes(spark):
                                                            S.one_hot(S.label_id(F.col("label")), dtype="int").alias("h")).collect()}
     assert out["walking"] == (0, [1, 0, 0, 0, 0]) and out["climbing"] == (4, [0, 0, 0, 0, 1])
     assert out["dancing"] == (None, None)
+
+
+def test_exact_quantiles_match_numpy_with_ties_nulls_and_null_scope(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for fold, scope, n in ((None, "train_all", 301), (0, "train", 120), (1, "train", 1)):
+        # Heavy ties: a third of the values repeat one number; a few are missing or NaN.
+        vals = np.where(rng.random(n) < 0.34, 2.5, np.round(rng.normal(0, 3, n), 1))
+        for i, v in enumerate(vals):
+            a = None if i % 17 == 3 else (float("nan") if i % 23 == 5 else float(v))
+            rows.append((fold, scope, a, float(-v), None))
+    schema = "fold int, scope string, accelerometer_z double, accelerometer_y double, accelerometer_x double"
+    df = spark.createDataFrame(rows, schema).repartition(5)
+    chans = ("accelerometer_z", "accelerometer_y", "accelerometer_x")
+    got = {(r["fold"], r["scope"], r["channel"]): r["quantiles"]
+           for r in sc.exact_quantiles(df, ["fold", "scope"], chans, (0.25, 0.5, 0.75)).collect()}
+    assert len(got) == 9
+    for (fold, scope, ch), q in got.items():
+        idx = chans.index(ch)
+        xs = np.array([r[2 + idx] for r in rows if r[0] == fold and r[1] == scope and r[2 + idx] is not None],
+                      dtype=float)
+        xs = xs[~np.isnan(xs)]
+        if len(xs) == 0:
+            assert q is None
+        else:
+            assert q == pytest.approx(list(np.percentile(xs, [25, 50, 75])))
