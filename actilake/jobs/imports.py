@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actilake.functions import paths as P
+from actilake.functions.joins import small_side
 from actilake.plans import ingest as I
 from actilake.schema import CHANNELS, TAGS
 from actilake.session import work_dir
@@ -77,7 +78,7 @@ def align_sensors(spark: SparkSession, root: str) -> DataFrame:
     ok = (checks.where(~F.coalesce("not_zip", F.lit(False)) & (F.col("sensors") == 4)
                        & F.coalesce("columns_ok", F.lit(False)) & (F.col("min_rows") == F.col("max_rows")))
           .join(I.alignment_checks(aligned).where("sets_ok"), "path", "left_semi").select("path"))
-    return aligned.join(F.broadcast(ok), "path", "left_semi").select("path", "time_ns", *CHANNELS)
+    return aligned.join(small_side(ok), "path", "left_semi").select("path", "time_ns", *CHANNELS)
 
 
 def normalize_platform(spark: SparkSession, root: str) -> DataFrame:

@@ -227,7 +227,7 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     if manifest is None:
         return samples.limit(0)
     listed = manifest.select("ingest_batch").distinct()
-    return samples.join(F.broadcast(listed), "ingest_batch", "left_semi")
+    return samples.join(small_side(listed), "ingest_batch", "left_semi")
 
 
 def ingest(spark: SparkSession, files: DataFrame, store_dir: str,
