@@ -1,5 +1,5 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect) that state what several
-jobs return. They are used only to test the Spark jobs."""
+"""SQL fragments shared by the DuckDB statements that state what several jobs return.
+They are used only to test the Spark jobs."""
 
 # The 16 channels, comma separated, in tensor order.
 CHANNEL_LIST = ("accelerometer_z, accelerometer_y, accelerometer_x, gyroscope_z, gyroscope_y, gyroscope_x, "
