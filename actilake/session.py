@@ -47,8 +47,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    It is read from the session. Only when the session names none (a local run) is a
-    fresh local folder created and registered, so later jobs of the run share it.
+    It is read from the session. Only when a local session names none is a fresh local
+    folder created and registered, so later jobs of the run share it; on a cluster a
+    machine-local folder would be invisible to other executors, so a missing setting fails.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         configured = tempfile.mkdtemp(prefix="actilake-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
