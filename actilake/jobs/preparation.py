@@ -12,7 +12,7 @@ from actilake.operators import smoothing as sm
 from actilake.operators import timeseries as ts
 from actilake.operators.ordering import position_in_order
 from actilake.operators.ranking import cap_session_segments as cap_segments
-from actilake.plans.prepare import prepare, preparation_report as report
+from actilake.plans.prepare import prepare, preparation_report as report, session_quality
 from actilake.schema import CHANNELS
 from actilake.sources import store
 from actilake.tables import read_table
@@ -51,6 +51,27 @@ WITH q AS (SELECT DISTINCT ON (file_hash, time_ns) file_hash, time_ns, {S.CHANNE
 SELECT file_hash, time_ns, field, value FROM q UNPIVOT INCLUDE NULLS (value FOR field IN ({S.CHANNEL_LIST}))
 """
 
+SESSION_QUALITY_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (file_hash, time_ns) file_hash, time_ns FROM ({S.CROPPED_COMPLETE_SQL}) q),
+gaps AS (
+  SELECT file_hash, count(*) AS n, max(gap) AS largest
+  FROM (SELECT file_hash, time_ns - lag(time_ns) OVER (PARTITION BY file_hash ORDER BY time_ns) AS gap FROM c) x
+  GROUP BY file_hash),
+gate AS ({S.GATE_SQL}),
+bf AS (SELECT session_id, count(*) AS gb, count(*) FILTER (WHERE filled) AS fb FROM ({S.BACKFILL_SQL}) y
+       GROUP BY session_id),
+lab AS (SELECT file_hash, arg_min(label, time_ns) AS label FROM ({S.SCAN_SQL}) z GROUP BY file_hash),
+q AS (
+  SELECT gate.session_id, lab.label, gate.decision, gate.period_ns, gaps.n AS cropped_samples,
+    gaps.largest AS largest_gap_ns,
+    CASE gate.decision WHEN 'resample' THEN bf.gb WHEN 'pass' THEN gaps.n ELSE 0 END AS grid_buckets,
+    CASE gate.decision WHEN 'resample' THEN bf.fb ELSE 0 END AS filled_buckets
+  FROM gate JOIN gaps ON gate.session_id = gaps.file_hash
+  LEFT JOIN bf ON bf.session_id = gate.session_id
+  LEFT JOIN lab ON lab.file_hash = gate.session_id)
+SELECT *, CASE WHEN grid_buckets > 0 THEN filled_buckets / grid_buckets END AS filled_share FROM q
+"""
+
 SEGMENT_BOUNDS_SQL = f"""
 WITH w AS ({S.WINDOWS_SQL}),
 l AS (SELECT file_hash, min(label) AS label FROM sensor_samples GROUP BY file_hash)
@@ -183,6 +204,12 @@ def preparation_report(spark: SparkSession, root: str) -> DataFrame:
     return report(prepare(_samples(spark, root), _cfg()))
 
 
+def session_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per cropped session of the store: rate decision, largest clock gap and the share of its
+    50 Hz grid filled by backfilling, to find recordings whose grid is mostly invented."""
+    return session_quality(prepare(_samples(spark, root), _cfg()))
+
+
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
     """Start, end, duration, sample count and label of every segment."""
     w = _windows(spark, root)

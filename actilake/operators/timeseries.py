@@ -177,6 +177,32 @@ def session_grid(cropped: DataFrame, gate: DataFrame, cfg: PrepConfig = PrepConf
     return filled.unionByName(passed).drop("last_ns")
 
 
+def largest_gaps(cropped: DataFrame, gate: DataFrame, cfg: PrepConfig = PrepConfig(),
+                 key: str = "session_id", small: bool | None = None) -> DataFrame:
+    """Per session: distinct cropped samples and the longest time between consecutive ones
+    (null under two samples).
+
+    Rows are cut into (session, chunk of `grid_chunk` buckets) groups, hash-partitioned once:
+    gaps inside a chunk come from a window over the chunk, gaps across chunks from a table of
+    one row per chunk ordered per session.
+    """
+    sessions = gate.select(key, "first_ns")
+    sessions = small_side(sessions) if small is None else hint(sessions, small)
+    chunk_ns = cfg.step_ns * cfg.grid_chunk
+    rows = (cropped.select(key, "time_ns").join(sessions, key)
+            .withColumn("chunk", F.expr(f"(time_ns - first_ns) div {chunk_ns}"))
+            .repartition(key, "chunk")
+            .dropDuplicates([key, "chunk", "time_ns"]))
+    in_chunk = Window.partitionBy(key, "chunk").orderBy("time_ns")
+    per_chunk = (rows.withColumn("_gap", F.col("time_ns") - F.lag("time_ns").over(in_chunk))
+                 .groupBy(key, "chunk").agg(F.count("*").alias("_n"), F.min("time_ns").alias("_lo"),
+                                            F.max("time_ns").alias("_hi"), F.max("_gap").alias("_inner")))
+    across = per_chunk.withColumn(
+        "_cross", F.col("_lo") - F.lag("_hi").over(Window.partitionBy(key).orderBy("chunk")))
+    return across.groupBy(key).agg(F.sum("_n").cast("long").alias("cropped_samples"),
+                                   F.max(F.greatest("_inner", "_cross")).alias("largest_gap_ns"))
+
+
 def window_count(span: Column, cfg: PrepConfig) -> Column:
     """Number of whole windows of a session whose grid spans `span` ns (0 if too short)."""
     length, stride = cfg.segment_ns, cfg.stride_ns

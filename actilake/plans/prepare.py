@@ -155,3 +155,24 @@ def rejected_sessions(prepared: Prepared) -> DataFrame:
     """Every session dropped by preparation, with its reason."""
     return (prepared.sessions().where(F.col("status") != "segmented")
             .select("session_id", F.col("status").alias("reason")))
+
+
+def session_quality(prepared: Prepared) -> DataFrame:
+    """Per cropped session: label, rate decision and period, distinct cropped samples, the
+    largest clock gap, and how much of its 50 Hz grid was invented by backfilling.
+
+    A pass-through session's grid is its own samples (nothing filled); a rejected session has
+    no grid. Every input is a per-session table, so the joins are between small tables.
+    """
+    gate = prepared.gate.select("session_id", "decision", "period_ns")
+    gaps = ts.largest_gaps(prepared.cropped, prepared.gate, prepared.cfg, "session_id", prepared.small)
+    grid = prepared.grid.groupBy("session_id").agg(F.count("*").alias("grid_buckets"),
+                                                  F.count_if(F.col("filled")).alias("filled_buckets"))
+    labels = prepared.sessions().select("session_id", "label")
+    out = (gate.join(gaps, "session_id").join(grid, "session_id", "left")
+           .join(hint(labels, prepared.small), "session_id", "left"))
+    buckets = F.coalesce(F.col("grid_buckets"), F.lit(0)).cast("long")
+    filled = F.coalesce(F.col("filled_buckets"), F.lit(0)).cast("long")
+    return out.select("session_id", "label", "decision", "period_ns", "cropped_samples", "largest_gap_ns",
+                      buckets.alias("grid_buckets"), filled.alias("filled_buckets"),
+                      F.when(buckets > 0, filled / buckets).alias("filled_share"))

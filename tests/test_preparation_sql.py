@@ -16,6 +16,7 @@ CASES = [
     ("head_seconds", J.FIRST_TEN_SECONDS_SQL, 9),
     ("unpivot_fields", J.LONG_POINTS_SQL, 9),
     ("segment_summary", J.SEGMENT_BOUNDS_SQL, 9),
+    ("session_quality_report", J.SESSION_QUALITY_SQL, 9),
     ("distinct_segments", J.SEGMENTS_PER_SESSION_SQL, 9),
     ("cap_session_segments", J.CAPPED_SEGMENT_IDS_SQL, 9),
     ("unit_labels", J.EARLIEST_LABELS_SQL, 9),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from actilake.config import PrepConfig
 from actilake.operators import timeseries as ts
-from actilake.plans.prepare import prepare, preparation_report
+from actilake.plans.prepare import prepare, preparation_report, session_quality
 from tests.synth import session_rows, store_frame
 
 
@@ -134,3 +134,26 @@ def test_windows_match_brute_force_on_spark(spark):
     expect = sorted((i, t) for t in grid for i in _brute_windows(t - t0, D, 5_000_000_000, 3_000_000_000))
     assert sorted((r["segment_index"], r["time_ns"]) for r in rows) == expect
     assert np.all(np.diff(grid) > 0)
+
+
+def test_session_quality_finds_gaps_across_chunks(spark):
+    gap = session_rows("gap", seconds=40)
+    gap = gap[(gap["time_ns"] < gap["time_ns"].iloc[0] + 20 * 10**9)
+              | (gap["time_ns"] >= gap["time_ns"].iloc[0] + 22 * 10**9)]
+    tiny = session_rows("tiny", seconds=10)
+    frames = [gap, gap.iloc[:50], session_rows("even", seconds=30, rate_hz=50), tiny]
+    cfg = PrepConfig(grid_chunk=64)
+    q = {r["session_id"]: r for r in session_quality(prepare(store_frame(spark, frames), cfg)).collect()}
+    by_name = {n: session_rows(n, seconds=1)["file_hash"].iloc[0] for n in ("gap", "even", "tiny")}
+    g = q[by_name["gap"]]
+    # The gap is 2 s plus one 10 ms sample period; cropped samples are distinct (repeats count once).
+    times = np.sort(gap["time_ns"].to_numpy())
+    kept = times[(times >= times[0] + 5 * 10**9) & (times <= times[-1] - 5 * 10**9)]
+    assert g["decision"] == "resample" and g["cropped_samples"] == len(kept)
+    assert g["largest_gap_ns"] == int(np.diff(kept).max()) == 2_010_000_000
+    assert g["filled_buckets"] == 100 and g["grid_buckets"] == 1501
+    e = q[by_name["even"]]
+    assert e["decision"] == "pass" and e["largest_gap_ns"] == 20_000_000 and e["filled_share"] == 0.0
+    t = q[by_name["tiny"]]
+    assert t["cropped_samples"] == 1 and t["largest_gap_ns"] is None and t["decision"] == "reject"
+    assert t["grid_buckets"] == 0 and t["filled_share"] is None
