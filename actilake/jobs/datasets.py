@@ -16,6 +16,7 @@ from actilake.plans import dataset as D
 from actilake.plans.prepare import prepare
 from actilake.schema import CHANNELS
 from actilake.session import work_dir
+from actilake.sources.store import in_range
 from actilake.tables import read_table
 
 K_FOLDS = 5
@@ -67,6 +68,13 @@ def build_dataset(spark: SparkSession, root: str) -> DataFrame:
     return D.build_dataset(spark, read_table(spark, root, "sensor_samples"), target)
 
 
+def device_label_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Label shares per device, and device shares per label, in each split of the holdout
+    dataset: whether one dominant device decides a label."""
+    devices = D.session_devices(in_range(read_table(spark, root, "sensor_samples")))
+    return D.device_label_balance(dataset_index(spark, root), devices)
+
+
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Share of segments per label in each split and fold of the holdout dataset."""
     return D.label_distribution(dataset_index(spark, root))

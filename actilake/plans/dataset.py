@@ -140,6 +140,27 @@ def label_distribution(rows: DataFrame) -> DataFrame:
                          (F.col("segments") / F.col("_all")).alias("share"))
 
 
+def session_devices(samples: DataFrame, key: str = "file_hash") -> DataFrame:
+    """(session_id, device_id): the device of each stored session, from its earliest sample."""
+    return samples.groupBy(key).agg(F.min_by("device_id", "time_ns").alias("device_id")).withColumnRenamed(
+        key, "session_id")
+
+
+def device_label_balance(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per fold, split, device and label: segments, the label's share of that device's
+    segments, and the device's share of that label's segments (near 1 when one device
+    supplies almost all examples of a label). Both shares are windows over the small table
+    of cells (folds x splits x devices x labels)."""
+    from pyspark.sql import Window
+    cells = (rows.join(small_side(devices), "session_id", "left")
+             .groupBy("fold", "split", "device_id", "label").agg(F.count("*").alias("segments")))
+    per_device = Window.partitionBy("fold", "split", "device_id")
+    per_label = Window.partitionBy("fold", "split", "label")
+    return cells.select("fold", "split", "device_id", "label", "segments",
+                        (F.col("segments") / F.sum("segments").over(per_device)).alias("label_share"),
+                        (F.col("segments") / F.sum("segments").over(per_label)).alias("device_share"))
+
+
 def partition_sizes(rows: DataFrame) -> DataFrame:
     """Segments per split for every fold, with ratios to train_all. With folds, test and
     train_all are shared by all folds (stored under fold null) and train_all of a fold is its

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +138,28 @@ def test_exact_quantiles_match_numpy_with_ties_nulls_and_null_scope(spark):
             assert q is None
         else:
             assert q == pytest.approx(list(np.percentile(xs, [25, 50, 75])))
+
+
+def test_device_label_balance_matches_pandas(spark):
+    rng = np.random.default_rng(3)
+    sessions = [(f"s{i}", f"dev{i % 3}") for i in range(12)]
+    rows = []
+    for i, (sid, _) in enumerate(sessions + [("orphan", None)]):
+        fold, split = (None, "test") if i % 4 == 0 else (i % 2, "train")
+        label = LABELS[i % 2]
+        rows += [(sid, f"{sid}_{j}", label, fold, split) for j in range(int(rng.integers(1, 6)))]
+    idx = spark.createDataFrame(rows, "session_id string, segment_id string, label string, fold int, split string")
+    devices = spark.createDataFrame(sessions, "session_id string, device_id string")
+    got = {(r["fold"], r["split"], r["device_id"], r["label"]): (r["segments"], r["label_share"], r["device_share"])
+           for r in D.device_label_balance(idx, devices).collect()}
+    pdf = pd.DataFrame(rows, columns=["session_id", "segment_id", "label", "fold", "split"])
+    pdf = pdf.merge(pd.DataFrame(sessions, columns=["session_id", "device_id"]), on="session_id", how="left")
+    pdf["fold"] = pdf["fold"].fillna(-1).astype(int)
+    pdf["device_id"] = pdf["device_id"].fillna("-")
+    cells = pdf.groupby(["fold", "split", "device_id", "label"]).size()
+    assert len(got) == len(cells)
+    for (fold, split, dev, label), n in cells.items():
+        key = (None if fold == -1 else int(fold), split, None if dev == "-" else dev, label)
+        per_dev = cells.loc[(fold, split, dev)].sum()
+        per_lab = cells.xs((fold, split, label), level=("fold", "split", "label")).sum()
+        assert got[key] == pytest.approx((n, n / per_dev, n / per_lab))
