@@ -92,6 +92,12 @@ def quarantine_archives(spark: SparkSession, root: str) -> DataFrame:
     return I.quarantine_archives(spark, _files(spark, root))
 
 
+def archive_member_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Members, header columns and data rows of every labelled archive, beside its
+    quarantine reason."""
+    return I.archive_member_profile(spark, _files(spark, root))
+
+
 def load_recordings(spark: SparkSession, root: str) -> DataFrame:
     """Every labelled valid archive as wide corrected samples, without the store."""
     out = I.load_recordings(spark, _files(spark, root))

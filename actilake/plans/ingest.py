@@ -169,6 +169,18 @@ def quarantine_archives(spark: SparkSession, files: DataFrame) -> DataFrame:
     return d.rejects().select("path", "label", "reason")
 
 
+def archive_member_profile(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Per labelled archive and member: header columns and data row count, with the archive's
+    quarantine reason (null when it can be imported); an unreadable file gives its error.
+    These are the raw facts behind each reason. The archives are decoded once (checkpointed)
+    for both the member rows and the checks."""
+    d = decode(spark, filter_labelled(files).drop("label", "measurement_group"))
+    members = (d.decoded.where((F.col("row_index") == -1) | F.col("error").isNotNull())
+               .select("path", "member", "header", "rows", "error"))
+    return members.join(d.status.select("path", "label", "reason"), "path").select(
+        "path", "label", "member", "header", "rows", "error", "reason")
+
+
 def load_recordings(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Every labelled valid archive decoded to wide corrected samples, with its path."""
     d = decode(spark, filter_labelled(files).drop("label", "measurement_group"))

@@ -52,6 +52,26 @@ def test_quarantine_reasons(spark, drop):
         "raw/1/walking_nometa.zip": "missing_metadata"}
 
 
+def test_member_profile_explains_each_reason(spark, drop):
+    prof = I.archive_member_profile(spark, drop).collect()
+    by_path = {}
+    for r in prof:
+        by_path.setdefault(r["path"], {})[r["member"]] = r
+    assert "raw/1/recording_nolabel.zip" not in by_path
+    assert set(by_path["raw/1/walking_ok.zip"]) == {"Accelerometer", "Gyroscope", "Gravity", "Orientation", "Metadata"}
+    assert all(r["reason"] is None for r in by_path["raw/1/walking_ok.zip"].values())
+    assert by_path["raw/1/walking_not.zip"][None]["error"] == "not_zip"
+    assert "Gyroscope" not in by_path["raw/1/walking_nogyro.zip"]
+    short = by_path["raw/1/walking_short.zip"]
+    assert short["Gravity"]["rows"] < short["Accelerometer"]["rows"]
+    assert "qw" not in by_path["raw/1/walking_noqw.zip"]["Orientation"]["header"]
+    assert by_path["raw/1/walking_empty.zip"]["Accelerometer"]["rows"] == 0
+    assert "Metadata" not in by_path["raw/1/walking_nometa.zip"]
+    reasons = {p: {r["reason"] for r in m.values()} for p, m in by_path.items()}
+    expected = {r["path"]: r["reason"] for r in I.quarantine_archives(spark, drop).collect()}
+    assert all(reasons[p] == {expected.get(p)} for p in reasons)
+
+
 def test_android_signs_and_fingerprint(spark, drop):
     rows = I.load_recordings(spark, drop)
     android = rows.where(F.col("path") == "raw/2/sitting_android.zip").first()
