@@ -13,7 +13,9 @@ from actilake.operators import scoring as S
 from actilake.operators.scaling import apply_constants
 from actilake.plans import dataset as D
 from actilake.plans import training as T
+from actilake.plans.predict import prediction_agreement as agreement_of
 from actilake.plans.predict import predict_recordings as predict_files
+from actilake.plans.predict import vote_confusion as confusion_of
 from actilake.plans.prepare import prepare
 from actilake.schema import CHANNELS
 from actilake.session import work_dir
@@ -154,3 +156,14 @@ def predict_recordings(spark: SparkSession, root: str) -> DataFrame:
     """One activity per valid archive of the drop folder under the newest log_reg model."""
     model = R.pick_model(_registry(spark, root), "log_reg", None)
     return predict_files(spark, read_table(spark, root, "recording_files"), model)
+
+
+def prediction_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted activity against the path label for every labelled archive of the drop
+    folder, under the newest log_reg model."""
+    return agreement_of(predict_recordings(spark, root))
+
+
+def vote_confusion(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled archives per (path label, recording-level prediction)."""
+    return confusion_of(prediction_agreement(spark, root))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actilake.config import PrepConfig
+from actilake.functions import paths as P
 from actilake.operators.scoring import majority_vote, score_segments
 from actilake.plans import ingest as I
 from actilake.plans.prepare import prepare
@@ -38,3 +39,18 @@ def predict_recordings(spark: SparkSession, files: DataFrame, model: LinearModel
     per = counts.join(votes, "session_id", "left").withColumnRenamed("session_id", "path")
     return (valid.join(per, "path", "left")
             .select("path", F.coalesce("segments", F.lit(0)).cast("int").alias("segments"), "prediction"))
+
+
+def prediction_agreement(predictions: DataFrame) -> DataFrame:
+    """Recording-level predictions of labelled submissions beside the label their path
+    gives: path, label, prediction, segments, agrees (null when the archive yielded no
+    segment). Archives whose path names no activity are left out."""
+    labelled = predictions.withColumn("label", P.label_from_path(F.col("path"))).where(F.col("label").isNotNull())
+    return labelled.select("path", "label", "prediction", "segments",
+                           F.when(F.col("prediction").isNotNull(), F.col("prediction") == F.col("label")).alias("agrees"))
+
+
+def vote_confusion(agreement: DataFrame) -> DataFrame:
+    """Recordings per (path label, predicted label); prediction null counts recordings that
+    yielded no segment. One row per cell of a small label-by-label table."""
+    return agreement.groupBy("label", "prediction").agg(F.count("*").alias("recordings"))

@@ -163,3 +163,17 @@ def test_device_label_balance_matches_pandas(spark):
         per_dev = cells.loc[(fold, split, dev)].sum()
         per_lab = cells.xs((fold, split, label), level=("fold", "split", "label")).sum()
         assert got[key] == pytest.approx((n, n / per_dev, n / per_lab))
+
+
+def test_prediction_agreement_and_confusion(spark):
+    from actilake.plans.predict import prediction_agreement, vote_confusion
+    preds = spark.createDataFrame([
+        ("raw/1/walking_a.zip", 3, "walking"), ("raw/1/Walking_b.zip", 2, "running"),
+        ("raw/2/sitzen_c.zip", 0, None), ("raw/2/recording_d.zip", 4, "sitting"),
+        ("raw/3/Jogging_e.zip", 1, "running")], "path string, segments int, prediction string")
+    agree = {r["path"]: (r["label"], r["agrees"]) for r in prediction_agreement(preds).collect()}
+    assert agree == {"raw/1/walking_a.zip": ("walking", True), "raw/1/Walking_b.zip": ("walking", False),
+                     "raw/2/sitzen_c.zip": ("sitting", None), "raw/3/Jogging_e.zip": ("running", True)}
+    cells = {(r["label"], r["prediction"]): r["recordings"] for r in vote_confusion(prediction_agreement(preds)).collect()}
+    assert cells == {("walking", "walking"): 1, ("walking", "running"): 1, ("sitting", None): 1,
+                     ("running", "running"): 1}
