@@ -92,6 +92,11 @@ def quarantine_archives(spark: SparkSession, root: str) -> DataFrame:
     return I.quarantine_archives(spark, _files(spark, root))
 
 
+def validate_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Every labelled archive of the drop folder with its first failing check (null when valid)."""
+    return I.validate_recordings(spark, _files(spark, root))
+
+
 def archive_member_profile(spark: SparkSession, root: str) -> DataFrame:
     """Members, header columns and data rows of every labelled archive, beside its
     quarantine reason."""

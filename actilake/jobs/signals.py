@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from actilake.config import PrepConfig
 from actilake.operators import correlation as C
 from actilake.operators import spectral as SP
 from actilake.plans.prepare import prepare
+from actilake.schema import CHANNELS
 from actilake.tables import read_table
 
 
@@ -67,3 +69,16 @@ def spectral_flux(spark: SparkSession, root: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every ordered channel pair per segment, diagonal included."""
     return C.correlation_matrix(_segments(spark, root))
+
+
+def spectral_features(spark: SparkSession, root: str) -> DataFrame:
+    """The segment feature table: per segment, 13 spectral features of each channel as columns
+    `<channel>_<feature>` (208 for 16 channels), from one spectrum per channel."""
+    wide = SP.spectral_features(_segments(spark, root), float(PrepConfig().rate_hz))
+    return wide.drop("time_ns", *CHANNELS)
+
+
+def channel_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment, the Pearson correlation of every ordered pair of different channels as
+    columns `<a>_<b>_correlation` (240 for 16 channels)."""
+    return C.channel_correlations(_segments(spark, root)).drop("time_ns", *CHANNELS)

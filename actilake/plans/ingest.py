@@ -169,6 +169,13 @@ def quarantine_archives(spark: SparkSession, files: DataFrame) -> DataFrame:
     return d.rejects().select("path", "label", "reason")
 
 
+def validate_recordings(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Every labelled archive with the first check it fails, in the import's order of checks;
+    reason is null for an archive that can be imported."""
+    d = decode(spark, filter_labelled(files).drop("label", "measurement_group"), checkpoint=False)
+    return d.status.select("path", "label", "reason")
+
+
 def archive_member_profile(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Per labelled archive and member: header columns and data row count, with the archive's
     quarantine reason (null when it can be imported); an unreadable file gives its error.

@@ -52,6 +52,14 @@ def test_quarantine_reasons(spark, drop):
         "raw/1/walking_nometa.zip": "missing_metadata"}
 
 
+def test_validation_lists_every_labelled_archive(spark, drop):
+    status = {r["path"]: r["reason"] for r in I.validate_recordings(spark, drop).collect()}
+    rejected = {r["path"]: r["reason"] for r in I.quarantine_archives(spark, drop).collect()}
+    assert "raw/1/recording_nolabel.zip" not in status
+    assert {p: r for p, r in status.items() if r is not None} == rejected
+    assert status["raw/1/walking_ok.zip"] is None and status["raw/2/sitting_android.zip"] is None
+
+
 def test_member_profile_explains_each_reason(spark, drop):
     prof = I.archive_member_profile(spark, drop).collect()
     by_path = {}

@@ -104,3 +104,28 @@ def test_unknown_smoother_raises():
     from actilake.config import PrepConfig
     with pytest.raises(ValueError):
         SM.smoother(PrepConfig(smoothing="median"))
+
+
+def test_wide_features_and_correlations_agree_with_long_forms(spark):
+    rng = np.random.default_rng(11)
+    chans = ("a", "b", "c")
+    rows = [(f"s{i}", *[[float(x) for x in rng.normal(0, 1, N) + (SINE if j == 0 else 0)] for j in range(3)])
+            for i in range(3)]
+    rows.append(("flat", *[[1.0] * N for _ in range(3)]))
+    df = spark.createDataFrame(rows, "segment_id string, a array<double>, b array<double>, c array<double>")
+    wide = {r["segment_id"]: r.asDict() for r in SP.spectral_features(df, 50.0, channels=chans).collect()}
+    long_rows = SP.spectral_table(df, 50.0, channels=chans).collect()
+    for r in long_rows:
+        w = wide[r["segment_id"]]
+        names = {"spectral_energy": "energy", "band_power": "band_power", "spectral_flux": "flux",
+                 "peak_2_magnitude": "peak_2_magnitude", "spectral_entropy": "entropy",
+                 "dominant_frequency": "dominant_hz", "spectral_spread": "spread_hz"}
+        for wide_name, long_name in names.items():
+            assert w[f"{r['channel']}_{wide_name}"] == pytest.approx(r[long_name], nan_ok=True)
+    corr = {r["segment_id"]: r.asDict() for r in C.channel_correlations(df, channels=chans).collect()}
+    pairs = C.correlation_matrix(df, channels=chans).collect()
+    for p in pairs:
+        if p["channel_a"] != p["channel_b"]:
+            assert corr[p["segment_id"]][f"{p['channel_a']}_{p['channel_b']}_correlation"] == pytest.approx(
+                p["r"], nan_ok=True)
+    assert len(corr["s0"]) == 1 + 3 + 6
