@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from actilake.llm.words import Words, as_bytes, gram_hashes, mix, text_blocks
 
 WINDOW = 13
-BLOCK_BYTES = 8 << 20  # text whose windows are compared before any are sent on
+BLOCK_BYTES = 4 << 20  # text whose windows are compared before any are sent on
 LONGEST_RUN = 1024
 HASH_BYTES = 5  # of a window, beside the 8 of its part
 
