@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,11 +156,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, keep_text: bool = True
     joined by single spaces. A null or empty text has no words. Rows that share a doc_id count as one
     document; rows without one are kept whole.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
         for batch in text_blocks(batches, "text"):
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([compress(t or b"") for t in as_bytes(batch["text"])])], ["doc_id", "packed"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
+        for batch in text_blocks(batches, "packed"):
             out = []
-            for text, ranges in zip(as_bytes(batch["text"]), batch["ranges"]):
-                words = total = (text or b"").split()
+            for packed, ranges in zip(batch["packed"].to_pylist(), batch["ranges"]):
+                words = total = expand(packed).split()
                 if ranges.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
                     first, n = np.asarray(ranges.values).reshape(-1, 2).T.astype(np.int64)
@@ -172,5 +179,5 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, keep_text: bool = True
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_words", "n_removed", "kept_sha256", "text"][: 4 + keep_text])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return (rows.join(repeated_windows(rows, window), "doc_id", "left")
+    return (rows.mapInArrow(shrink, "doc_id long, packed binary").join(repeated_windows(rows, window), "doc_id", "left")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * keep_text))
