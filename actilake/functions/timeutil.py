@@ -25,3 +25,13 @@ def instant_ns(value) -> int:
 def ns_to_timestamp(col: Column) -> Column:
     """Epoch nanoseconds to a microsecond TIMESTAMP (sub-microsecond digits dropped)."""
     return F.timestamp_micros(F.floor(col / F.lit(1000)).cast("long"))
+
+
+def utc_timestamp(text: Column, pattern: str) -> Column:
+    """The instant that a text without a zone names in UTC, whatever the session's zone; null if it is none."""
+    return F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{pattern} XXX"))
+
+
+def utc_text(instant: Column, pattern: str) -> Column:
+    """The instant as text in UTC, whatever the session's zone."""
+    return F.date_format(F.to_utc_timestamp(instant, F.current_timezone()), pattern)

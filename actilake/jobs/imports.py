@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from actilake.functions.timeutil import utc_timestamp
 from actilake.functions import paths as P
 from actilake.functions.joins import small_side
 from actilake.plans import ingest as I
@@ -127,7 +128,7 @@ def late_arrivals(spark: SparkSession, root: str, threshold_hours: float = 24.0)
     files = _files(spark, root)
     meta = A.metadata_rows(A.archive_rows(files))
     rows = (files.select("path", "modification_time").join(meta, "path")
-            .select("path", F.try_to_timestamp(F.col("recording_time"), F.lit("yyyy-MM-dd_HH-mm-ss")).alias("recorded"),
+            .select("path", utc_timestamp(F.col("recording_time"), "yyyy-MM-dd_HH-mm-ss").alias("recorded"),
                     "modification_time"))
     lag = (F.unix_micros("modification_time") - F.unix_micros("recorded")) / F.lit(3.6e9)
     return (rows.where(F.col("recorded").isNotNull())

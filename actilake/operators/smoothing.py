@@ -49,6 +49,11 @@ def _array_udf(kernel: Callable[[np.ndarray], np.ndarray]):
     return apply.asNondeterministic()
 
 
+def keep_constant(x: np.ndarray, smooth: np.ndarray) -> np.ndarray:
+    """Smoothed rows, but constant ones as they were: rounding must not make them vary."""
+    return np.where((x == x[:, :1]).all(axis=1, keepdims=True), x, smooth)
+
+
 def butterworth_udf(order: int = 4, cutoff_hz: float = 6.0, rate_hz: float = 50.0):
     """Zero-phase Butterworth low-pass of an array column; arrays of 3*(order+1) or fewer
     samples are rejected with an error."""
@@ -56,7 +61,8 @@ def butterworth_udf(order: int = 4, cutoff_hz: float = 6.0, rate_hz: float = 50.
         pad = 3 * (order + 1)
         if x.shape[1] <= pad:
             raise ValueError(f"Butterworth smoothing needs more than {pad} samples, got {x.shape[1]}")
-        return x @ K.butterworth_matrix(x.shape[1], order, float(cutoff_hz), float(rate_hz)).T
+        smooth = x @ K.butterworth_matrix(x.shape[1], order, float(cutoff_hz), float(rate_hz)).T
+        return keep_constant(x, smooth)
     return _array_udf(kernel)
 
 

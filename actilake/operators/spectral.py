@@ -81,6 +81,11 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
 
 
+def _once(value: Column, then) -> Column:
+    """then(value), with value computed once and not again in every bin."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def feature_columns(rate_hz: float = 50.0, m: str = "m", n: str = "n",
                     mkey: str = "mkey") -> dict[str, Column]:
     """Spectral features from a magnitude array column `m`, its rounded copy `mkey` and the
@@ -93,12 +98,12 @@ def feature_columns(rate_hz: float = 50.0, m: str = "m", n: str = "n",
         F.aggregate(F.zip_with(m, F.sequence(F.lit(0), F.size(m) - 1), lambda v, k: v * fk(k)),
                     F.lit(0.0), lambda a, v: a + v), total)
     centroid = F.when(total != 0, centroid)
-    spread_num = F.aggregate(
-        F.zip_with(m, F.sequence(F.lit(0), F.size(m) - 1), lambda v, k: (fk(k) - centroid) * (fk(k) - centroid) * v),
-        F.lit(0.0), lambda a, v: a + v)
+    spread_num = _once(centroid, lambda mid: F.aggregate(
+        F.zip_with(m, F.sequence(F.lit(0), F.size(m) - 1), lambda v, k: (fk(k) - mid) * (fk(k) - mid) * v),
+        F.lit(0.0), lambda a, v: a + v))
     spread = F.when(total != 0, F.sqrt(spread_num / total))
-    entropy = F.when(total != 0, -F.aggregate(
-        F.transform(m, lambda v: (v / total) * F.log2(v / total + F.lit(1e-10))), F.lit(0.0), lambda a, v: a + v))
+    entropy = _once(total, lambda t: F.when(t != 0, -F.aggregate(
+        F.transform(m, lambda v: (v / t) * F.log2(v / t + F.lit(1e-10))), F.lit(0.0), lambda a, v: a + v)))
     energy = F.aggregate(m, F.lit(0.0), lambda a, v: a + v * v)
     flux = F.sqrt(F.aggregate(
         F.zip_with(F.slice(m, 2, F.size(m) - 1), F.slice(m, 1, F.size(m) - 1), lambda a, b: (a - b) * (a - b)),

@@ -113,7 +113,8 @@ def fit_dataset_scaler(fit_rows: DataFrame, kind: str, channels, feats) -> DataF
 
 
 def apply_dataset_scaler(rows: DataFrame, stats: DataFrame, channels, feats) -> DataFrame:
-    """Scale each row with its scope's statistics (null-safe on fold)."""
+    """Scale each row with its scope's statistics (null-safe on fold). A scope without training rows
+    has none; its values stay as they are (center 0, scale 1)."""
     key = F.concat_ws(":", F.coalesce(F.col("fold").cast("string"), F.lit("-")), F.col("scope"))
     keyed_stats = stats.withColumn("_scope", key).drop("fold", "scope")
     names = list(channels) + list(feats)
@@ -122,11 +123,12 @@ def apply_dataset_scaler(rows: DataFrame, stats: DataFrame, channels, feats) ->
         for c in names])
     df = rows.withColumn("scope", scope_of()).withColumn("_scope", key)
     df = df.join(F.broadcast(wide), "_scope", "left")
+    factors = lambda c: (F.coalesce(f"_s_{c}.center", F.lit(0.0)), F.coalesce(f"_s_{c}.scale", F.lit(1.0)))
     cols = {}
     for c in channels:
-        cols[c] = F.transform(F.col(c), sc.affine(F.col(f"_s_{c}.center"), F.col(f"_s_{c}.scale")))
+        cols[c] = F.transform(F.col(c), sc.affine(*factors(c)))
     for c in feats:
-        cols[c] = (F.col(c) - F.col(f"_s_{c}.center")) / F.col(f"_s_{c}.scale")
+        cols[c] = sc.affine(*factors(c))(F.col(c))
     return df.withColumns(cols).drop("_scope", "scope", *[f"_s_{c}" for c in names])
 
 
@@ -176,9 +178,9 @@ def partition_sizes(rows: DataFrame) -> DataFrame:
         (F.col("train") + F.col("validate")).alias("train_all"))
     out = holdout.unionByName(folds)
     return out.select("fold", "train", "validate", "test", "train_all",
-                      (F.col("train") / F.col("train_all")).alias("train_ratio"),
-                      (F.col("validate") / F.col("train_all")).alias("validate_ratio"),
-                      (F.col("test") / F.col("train_all")).alias("test_ratio"))
+                      F.try_divide("train", "train_all").alias("train_ratio"),
+                      F.try_divide("validate", "train_all").alias("validate_ratio"),
+                      F.try_divide("test", "train_all").alias("test_ratio"))
 
 
 def leakage_check(rows: DataFrame) -> DataFrame:
@@ -210,19 +212,19 @@ PARTITION_SCHEMA_HINT = T.StructType([T.StructField("segment_id", T.StringType()
                                       T.StructField("split", T.StringType())])
 
 
-def read_partitions(spark: SparkSession, target: str, stage: str, fold: int | None = None,
-                    k_folds: int | None = None) -> DataFrame:
+def read_partitions(spark: SparkSession, target: str, stage: str, fold: int | None = None) -> DataFrame:
     """The rows a training stage needs, by partition pruning: ('fit', fold) gives that fold's
     train and validate (fold None for holdout), 'refit' gives train_all, 'test' gives test.
-    A fold outside 0..k-1 raises; a partition that is missing gives no rows."""
-    if stage == "fit" and fold is not None and k_folds is not None and not 0 <= fold < k_folds:
-        raise IndexError(f"fold {fold} is outside 0..{k_folds - 1}")
+    A fold that was not written raises; a dataset that is missing gives no rows."""
     if stage not in ("fit", "refit", "test"):
         raise ValueError(f"unknown stage {stage!r}")
-    try:
-        df = spark.read.parquet(target)
-    except Exception:
+    if not _exists(spark, target):
         return spark.createDataFrame([], PARTITION_SCHEMA_HINT)
+    df = spark.read.parquet(target)
+    if stage == "fit" and fold is not None:
+        last = df.agg(F.max(F.col("fold").cast("int"))).first()[0]
+        if last is None or not 0 <= fold <= last:
+            raise IndexError(f"fold {fold} is outside the {0 if last is None else last + 1} written folds")
     if stage == "fit":
         fold_match = F.col("fold").isNull() if fold is None else (F.col("fold") == fold)
         return df.where(F.col("split").isin("train", "validate") & fold_match)

@@ -43,14 +43,27 @@ class Prepared:
         return smooth_segments(self.windows, self.cfg, self.channels)
 
     def segment_ids(self) -> DataFrame:
-        """(session_id, segment_index, segment_id) of every window, from the per-session gate
-        table alone: a window count per session, exploded. No sample is read."""
+        """(session_id, segment_index, segment_id) of every whole window, from the per-session gate
+        table: a window count per session, exploded. Only times of partial windows are read."""
         status = self.sessions().where(F.col("windows") > 0)
         ids = status.select("session_id", "label",
                             F.explode(F.sequence(F.lit(0), (F.col("windows") - 1).cast("int"))).alias("segment_index"))
+        ids = ids.join(self.partial_windows(), ["session_id", "segment_index"], "left_anti")
         return ids.withColumn("segment_id", F.concat(F.col("session_id"), F.lit("_"),
                                                      F.col("segment_index").cast("string")))
 
+    def partial_windows(self) -> DataFrame:
+        """Windows that are no segments because the clock has a hole in them, with their number of
+        samples and the reason. Only sessions used at their own rate can have any: the others are
+        completed on the grid. Windows without a single sample are listed too."""
+        own_rate = self.sessions().join(self.gate.where("decision = 'pass'").select("session_id"), "session_id", "left_semi")
+        every = own_rate.where("windows > 0").select(
+            "session_id", F.explode(F.sequence(F.lit(0), (F.col("windows") - 1).cast("int"))).alias("segment_index"))
+        samples = ts.sliding_segments(self.grid, self.cfg, "session_id", ()).groupBy("session_id", "segment_index").count()
+        return (every.join(samples, ["session_id", "segment_index"], "left")
+                .select("session_id", "segment_index", F.coalesce("count", F.lit(0)).alias("samples"), F.lit("clock_gap").alias("reason"))
+                .where(F.col("samples") != self.cfg.window_samples))
+
     def capped_ids(self) -> DataFrame:
         """The segment ids kept by the seeded per-session cap."""
         from actilake.operators.ranking import cap_session_segments
@@ -61,7 +74,7 @@ class Prepared:
         collected or smoothed. The id table is joined on the assembly keys."""
         long_rows = ts.sliding_segments(self.grid, self.cfg, "session_id", self.channels)
         kept = long_rows.join(ids.select("session_id", "segment_index"), ["session_id", "segment_index"], "left_semi")
-        win = ts.assemble_segments(kept, "session_id", self.channels)
+        win = whole(ts.assemble_segments(kept, "session_id", self.channels), self.cfg)
         labels = hint(self.bounds.select("session_id", *(["label"] if "label" in self.bounds.columns else [])),
                       self.small)
         win = win.join(labels, "session_id")
@@ -87,6 +100,11 @@ def session_samples(samples: DataFrame, key: str = "file_hash", channels=CHANNEL
     return in_range(samples, start, stop).select(*cols, *channels)
 
 
+def whole(windows: DataFrame, cfg: PrepConfig) -> DataFrame:
+    """Windows with every sample. Smoothing and models need all segments to be equally long."""
+    return windows.where(F.size("time_ns") == cfg.window_samples)
+
+
 def prepare(samples: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "file_hash",
             channels=CHANNELS, with_label: bool = True, start=0, stop=DEFAULT_STOP) -> Prepared:
     """Run preparation on raw store rows (repeats allowed). See the module docstring."""
@@ -104,8 +122,8 @@ def prepare(samples: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "file
                .drop("_lo", "_hi"))
     gate, gate_small = checked(ts.rate_gate(cropped, cfg, "session_id"))
     grid = ts.session_grid(cropped, gate, cfg, "session_id", channels, gate_small)
-    windows = ts.assemble_segments(ts.sliding_segments(grid, cfg, "session_id", channels),
-                                   "session_id", channels)
+    windows = whole(ts.assemble_segments(ts.sliding_segments(grid, cfg, "session_id", channels),
+                                         "session_id", channels), cfg)
     if with_label:
         labels = hint(bounds.select("session_id", "label"), small)
         windows = windows.join(labels, "session_id")

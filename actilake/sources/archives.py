@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from typing import Iterator
 
 import numpy as np
@@ -65,6 +66,15 @@ def _parse_csv(raw: bytes) -> pd.DataFrame:
     return pd.read_csv(io.StringIO(text), dtype=str, keep_default_na=False)
 
 
+def _parsed(kind: type, text: str) -> float | int | None:
+    """The number exactly as written; null for anything else, such as a blank or a fractional time."""
+    try:
+        number = kind(text)
+    except ValueError:
+        return None
+    return number if kind is float or abs(number) < 2**63 else None
+
+
 def decode_archive(path: str, content: bytes) -> list[pd.DataFrame]:
     """Long rows of one archive: a summary row per member (row_index -1: header, data row
     count and, for Metadata.csv, its first value row) and one row per sensor data row."""
@@ -82,7 +92,7 @@ def decode_archive(path: str, content: bytes) -> list[pd.DataFrame]:
             continue
         try:
             table = _parse_csv(archive.read(name))
-        except (zipfile.BadZipFile, OSError, ValueError, pd.errors.ParserError):
+        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError, pd.errors.ParserError):
             row = _empty_row(path)
             row.update(member=member, row_index=-1, error="unreadable_member")
             frames.append(pd.DataFrame([row]))
@@ -101,11 +111,10 @@ def decode_archive(path: str, content: bytes) -> list[pd.DataFrame]:
             continue
         body = pd.DataFrame({"path": path, "member": member,
                              "row_index": np.arange(len(table), dtype=np.int32)})
-        body["time_ns"] = (pd.to_numeric(table["time"], errors="coerce").astype("Int64")
-                           if "time" in table.columns else pd.Series([None] * len(table), dtype="Int64"))
+        times = [_parsed(int, v) for v in table["time"]] if "time" in table.columns else [None] * len(table)
+        body["time_ns"] = pd.array(times, dtype="Int64")
         for axis in AXIS_COLUMNS:
-            body[axis] = (pd.to_numeric(table[axis], errors="coerce").astype("float64")
-                          if axis in table.columns else np.nan)
+            body[axis] = [_parsed(float, v) for v in table[axis]] if axis in table.columns else np.nan
         frames.append(body)
     return frames
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actilake.functions.joins import small_side
+from actilake.functions.timeutil import utc_text, utc_timestamp
 from actilake.schema import FLAT_CHANNELS
 
 # Export column -> channel name (orientation z, y, x carry yaw, qx and qz).
@@ -42,13 +43,13 @@ def read_flat_csv(spark: SparkSession, path: str) -> DataFrame:
 def convert_flat_export(flat: DataFrame) -> DataFrame:
     """Distinct (filename, time) rows with a parseable timestamp after the epoch, channels
     renamed, activity trimmed, and per file the first time as recording_time."""
-    ts = F.try_to_timestamp(F.col("timestamp"), F.lit(TIMESTAMP_FORMAT))
+    ts = utc_timestamp(F.col("timestamp"), TIMESTAMP_FORMAT)
     rows = (flat.withColumn("_ts", ts)
             .where(F.col("_ts").isNotNull() & (F.unix_micros("_ts") > 0))
             .withColumn("time_ns", F.unix_micros("_ts") * F.lit(1000))
             .dropDuplicates(["filename", "time_ns"]))
     firsts = small_side(rows.groupBy("filename").agg(
-        F.date_format(F.min("_ts"), "yyyy-MM-dd_HH-mm-ss").alias("recording_time")))
+        utc_text(F.min("_ts"), "yyyy-MM-dd_HH-mm-ss").alias("recording_time")))
     return rows.join(firsts, "filename").select(
         "filename", "time_ns", F.trim("activity").alias("activity"), "person", "recording_time",
         *[F.col(src).alias(dst) for src, dst in FLAT_COLUMNS.items()])
