@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actilake.llm import decontamination, language_model, licenses, packing, pii, quality, rules, simhash, substrings, toxicity
-from actilake.session import checkpoint_root
+from actilake.session import checkpoint_root, configure
 from actilake.tables import read_table
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    checkpoint_root(spark)
+    checkpoint_root(configure(spark))
     return read_table(spark, folder, name)
 
 
