@@ -33,6 +33,7 @@ _TOKEN = r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{8,}+"
 #: Words that announce a secret.
 _ANNOUNCED = r"(?i)(pass|pwd|secret|token|key|auth|credential)[a-z_ -]{0,12}[ ]?[:=][ ]?[\"']?$"
 CONTEXT = 32
+NUMBERS = 8  # that describe a proposed secret
 
 
 def _digits(match: Column) -> Column:
@@ -99,7 +100,7 @@ def train_secret_model(docs: DataFrame, sample: int = 4000) -> BoostedTrees:
     """
     found = docs.select("doc_id", F.explode(candidates(F.col("text").cast("string"))).alias("c"))
     drawn = (found.select("c.announced", "c.x", F.xxhash64("doc_id", "c.start").alias("draw")).orderBy("draw", "x").limit(sample).collect())
-    x = np.array([r.x for r in drawn], float).reshape(len(drawn), -1)
+    x = np.array([r.x for r in drawn], float).reshape(-1, NUMBERS)
     return BoostedTrees.fit(x, np.array([r.announced for r in drawn], bool))
 
 

@@ -134,7 +134,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Dat
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     labelled = text_statistics(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi")).join(F.broadcast(drawn), "doc_id")
     rows = sorted(labelled.select("doc_id", "quality", *(F.expr(e).cast("double").alias(n) for n, e in FEATURES.items())).collect())
-    data = np.array([r[1:] for r in rows], float).reshape(len(rows), -1)
+    data = np.array([r[1:] for r in rows], float).reshape(-1, 1 + len(FEATURES))
     rules = learn_rules(data[:, 1:], data[:, 0] == 0) if len(rows) else []
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     first = F.coalesce(*(F.when(rule.holds(), i) for i, rule in enumerate(rules)), F.lit(None).cast("int"))
