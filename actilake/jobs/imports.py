@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from actilake.functions.timeutil import utc_timestamp
 from actilake.functions import paths as P
-from actilake.functions.joins import small_side
 from actilake.plans import ingest as I
 from actilake.schema import CHANNELS, TAGS
 from actilake.session import work_dir
@@ -46,7 +45,7 @@ def decode_recordings(spark: SparkSession, root: str) -> DataFrame:
 
 def recording_metadata(spark: SparkSession, root: str) -> DataFrame:
     """The five metadata attributes of every archive that has them, as written."""
-    return A.metadata_rows(A.archive_rows(_files(spark, root)))
+    return A.archive_metadata(_files(spark, root))
 
 
 def label_from_path(spark: SparkSession, root: str) -> DataFrame:
@@ -66,20 +65,12 @@ def filter_labelled(spark: SparkSession, root: str) -> DataFrame:
 
 def recording_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     """Content-independent fingerprint of every readable archive with metadata."""
-    d = I.decode(spark, _files(spark, root), checkpoint=False)
-    return d.fingerprints().select("path", "file_hash")
+    return I.recording_fingerprints(_files(spark, root)).select("path", "file_hash")
 
 
 def align_sensors(spark: SparkSession, root: str) -> DataFrame:
     """Wide raw samples of archives whose four sensors share exactly the same times."""
-    files = _files(spark, root)
-    decoded = A.archive_rows(files)
-    checks = I.member_checks(decoded)
-    aligned = I.aligned_rows(decoded)
-    ok = (checks.where(~F.coalesce("not_zip", F.lit(False)) & (F.col("sensors") == 4)
-                       & F.coalesce("columns_ok", F.lit(False)) & (F.col("min_rows") == F.col("max_rows")))
-          .join(I.alignment_checks(aligned).where("sets_ok"), "path", "left_semi").select("path"))
-    return aligned.join(small_side(ok), "path", "left_semi").select("path", "time_ns", *CHANNELS)
+    return I.align_sensors(spark, _files(spark, root))
 
 
 def normalize_platform(spark: SparkSession, root: str) -> DataFrame:
@@ -90,18 +81,18 @@ def normalize_platform(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_archives(spark: SparkSession, root: str) -> DataFrame:
     """Labelled archives that cannot be imported, with the first reason."""
-    return I.quarantine_archives(spark, _files(spark, root))
+    return I.quarantine_archives(_files(spark, root))
 
 
 def validate_recordings(spark: SparkSession, root: str) -> DataFrame:
     """Every labelled archive of the drop folder with its first failing check (null when valid)."""
-    return I.validate_recordings(spark, _files(spark, root))
+    return I.validate_recordings(_files(spark, root))
 
 
 def archive_member_profile(spark: SparkSession, root: str) -> DataFrame:
     """Members, header columns and data rows of every labelled archive, beside its
     quarantine reason."""
-    return I.archive_member_profile(spark, _files(spark, root))
+    return I.archive_member_profile(_files(spark, root))
 
 
 def load_recordings(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +103,7 @@ def load_recordings(spark: SparkSession, root: str) -> DataFrame:
 
 def skip_imported(spark: SparkSession, root: str) -> DataFrame:
     """New fingerprints not yet in the manifest, one archive each."""
-    return I.skip_imported(spark, _files(spark, root), read_table(spark, root, "imported_recordings"))
+    return I.skip_imported(_files(spark, root), read_table(spark, root, "imported_recordings"))
 
 
 def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +117,7 @@ def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, root: str, threshold_hours: float = 24.0) -> DataFrame:
     """Archives that landed more than a day after their recording time."""
     files = _files(spark, root)
-    meta = A.metadata_rows(A.archive_rows(files))
+    meta = A.archive_metadata(files)
     rows = (files.select("path", "modification_time").join(meta, "path")
             .select("path", utc_timestamp(F.col("recording_time"), "yyyy-MM-dd_HH-mm-ss").alias("recorded"),
                     "modification_time"))

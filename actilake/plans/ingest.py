@@ -2,7 +2,7 @@
 
 Plan: label and group from the path (unlabelled files are skipped before any decoding);
 decode each archive into long member rows in the task holding it; validate every archive
-with per-archive aggregates, the first failing check giving its quarantine reason; align the
+from its member summaries, the first failing check giving its quarantine reason; align the
 four sensors by one group-by on (path, time); fingerprint from metadata; skip fingerprints
 already in the manifest and keep one archive per new fingerprint; correct Android signs;
 append the samples as the batch's own store partition, then the manifest rows.
@@ -40,7 +40,7 @@ def filter_labelled(files: DataFrame) -> DataFrame:
 
 def member_checks(decoded: DataFrame) -> DataFrame:
     """Per archive, from the member summary rows: readable, metadata present, sensors present,
-    equal row counts, required columns present, any data rows."""
+    equal row counts, required columns present, any data rows, equal times at every row."""
     summary = decoded.where((F.col("row_index") == -1) | F.col("error").isNotNull())
     required_ok = None
     for sensor, axes in SENSOR_AXES.items():
@@ -57,64 +57,73 @@ def member_checks(decoded: DataFrame) -> DataFrame:
         F.min(F.when(is_sensor, F.col("rows"))).alias("min_rows"),
         F.max(F.when(is_sensor, F.col("rows"))).alias("max_rows"),
         F.bool_and(F.when(is_sensor, required_ok)).alias("columns_ok"),
+        ((F.count(F.when(is_sensor, F.col("times_digest"))) == len(SENSORS))
+         & (F.count_distinct(F.when(is_sensor, F.col("times_digest"))) == 1)).alias("times_ok"),
     )
 
 
 def aligned_rows(decoded: DataFrame) -> DataFrame:
-    """One row per (path, time) with the 16 channels, and the facts alignment needs: how many
-    rows of each sensor share that time and whether they sit at the same row position."""
-    data = decoded.where(F.col("member").isin(*SENSORS) & (F.col("row_index") >= 0))
-    aggs = []
+    """One row per (path, time) with the 16 channels; `_complete` tells whether every sensor has
+    that time. Where a sensor repeats a time, its last row counts, as a later write to the store
+    replaces an earlier one."""
+    data = decoded.where(F.col("member").isin(*SENSORS) & F.col("time_ns").isNotNull())
+    aggs, complete = [], F.lit(True)
     for sensor, axes in SENSOR_AXES.items():
-        here = F.col("member") == sensor
-        aggs.append(F.count(F.when(here, 1)).alias(f"_n_{sensor}"))
-        for axis in axes:
-            aggs.append(F.max(F.when(here, F.col(axis))).alias(f"{sensor.lower()}_{axis}"))
-    aggs += [F.min("row_index").alias("_r0"), F.max("row_index").alias("_r1")]
-    grouped = data.groupBy("path", "time_ns").agg(*aggs)
-    one_each = None
-    for sensor in SENSORS:
-        cond = F.col(f"_n_{sensor}") == 1
-        one_each = cond if one_each is None else one_each & cond
-    return grouped.withColumn("_aligned", one_each & (F.col("_r0") == F.col("_r1")))
-
-
-def alignment_checks(aligned: DataFrame) -> DataFrame:
-    """Per archive: times_ok when every time has exactly one row of each sensor at one row
-    position; sets_ok when every sensor has the same set of distinct times (no row added by a
-    join on time)."""
-    one_each = None
-    for sensor in SENSORS:
-        cond = F.col(f"_n_{sensor}") == 1
-        one_each = cond if one_each is None else one_each & cond
-    return aligned.groupBy("path").agg(F.bool_and("_aligned").alias("times_ok"),
-                                       F.bool_and(one_each).alias("sets_ok"))
-
-
-def archive_status(files: DataFrame, decoded: DataFrame, aligned: DataFrame) -> DataFrame:
+        position = F.when(F.col("member") == sensor, F.col("row_index"))
+        complete = complete & (F.count(position) > 0)
+        aggs += [F.max_by(axis, position).alias(f"{sensor.lower()}_{axis}") for axis in axes]
+    return data.groupBy("path", "time_ns").agg(*aggs, complete.alias("_complete"))
+
+
+def archive_status(files: DataFrame, decoded: DataFrame) -> DataFrame:
     """First failing check per archive (null reason when it can be imported)."""
-    checks = member_checks(decoded).join(alignment_checks(aligned), "path", "left")
     reason = (F.when(F.col("not_zip"), "not_zip")
               .when(~F.coalesce(F.col("has_metadata"), F.lit(False)), "missing_metadata")
               .when(F.col("sensors") < len(SENSORS), "missing_sensor")
               .when(F.col("min_rows") != F.col("max_rows"), "row_count_mismatch")
               .when(~F.coalesce(F.col("columns_ok"), F.lit(False)), "missing_column")
               .when(F.col("max_rows") == 0, "empty")
-              .when(~F.coalesce(F.col("times_ok"), F.lit(False)), "time_mismatch"))
-    return files.select("path", "label").join(checks.select("path", reason.alias("reason")), "path", "left")
+              .when(~F.col("times_ok"), "time_mismatch"))
+    return files.select("path", "label").join(
+        member_checks(decoded).select("path", reason.alias("reason")), "path", "left")
+
+
+def align_sensors(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Raw wide samples (path, time_ns, channels) of the archives whose four sensors have equally
+    many rows and the same set of times, labelled or not."""
+    d = decode(spark, files)
+    readable = member_checks(d.decoded).where(
+        ~F.coalesce("not_zip", F.lit(False)) & (F.col("sensors") == len(SENSORS))
+        & F.coalesce("columns_ok", F.lit(False)) & (F.col("min_rows") == F.col("max_rows")))
+    same_times = d.aligned.groupBy("path").agg(F.bool_and("_complete").alias("same")).where("same")
+    ok = readable.join(same_times, "path", "left_semi").select("path")
+    return d.aligned.join(small_side(ok), "path", "left_semi").select("path", "time_ns", *CHANNELS)
 
 
 def nan_to_null(col: str):
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(F.col(col)).alias(col)
 
 
+def fingerprints(tagged: DataFrame, metadata: DataFrame) -> DataFrame:
+    """path, landing time, tags and file_hash of every archive with metadata."""
+    m = tagged.select("path", "modification_time", "label", "measurement_group").join(metadata, "path")
+    fp = P.fingerprint(F.col("label"), F.col("device_name"), F.col("platform"), F.col("app_version"),
+                       F.col("recording_time"), F.col("device_id"), F.col("measurement_group"))
+    return m.withColumn("file_hash", fp)
+
+
+def recording_fingerprints(files: DataFrame) -> DataFrame:
+    """Fingerprints from the metadata member alone; no sensor data is unpacked."""
+    return fingerprints(with_path_tags(files), A.archive_metadata(files))
+
+
 @dataclass
 class Decoded:
     """An archive batch decoded once and reused by every check and output."""
 
     files: DataFrame       # path, modification_time, length, label, measurement_group
     decoded: DataFrame     # long member rows (checkpointed)
-    aligned: DataFrame     # per (path, time) channels and alignment facts
+    aligned: DataFrame     # per (path, time) channels
     status: DataFrame      # path, label, reason
     metadata: DataFrame    # path and the five metadata attributes
 
@@ -126,10 +135,7 @@ class Decoded:
 
     def fingerprints(self) -> DataFrame:
         """path, tags and file_hash of every archive with metadata."""
-        m = self.files.select("path", "modification_time", "label", "measurement_group").join(self.metadata, "path")
-        fp = P.fingerprint(F.col("label"), F.col("device_name"), F.col("platform"), F.col("app_version"),
-                           F.col("recording_time"), F.col("device_id"), F.col("measurement_group"))
-        return m.withColumn("file_hash", fp)
+        return fingerprints(self.files, self.metadata)
 
     def samples(self, paths: DataFrame | None = None, correct_signs: bool = True) -> DataFrame:
         """Wide samples (path, file_hash, time_ns, tags, channels) of valid archives."""
@@ -143,18 +149,15 @@ class Decoded:
         return rows
 
 
-def decode(spark: SparkSession, files: DataFrame, checkpoint: bool = True) -> Decoded:
+def decode(spark: SparkSession, files: DataFrame) -> Decoded:
     """Decode the archives of `files` once (checkpointed, so the checks and the outputs do
     not unzip them again and a lost executor does not recompute the whole batch)."""
+    from actilake.session import checkpoint_root
+    checkpoint_root(spark)
     tagged = with_path_tags(files)
-    decoded = A.archive_rows(tagged)
-    if checkpoint:
-        from actilake.session import checkpoint_root
-        checkpoint_root(spark)
-        decoded = decoded.checkpoint(eager=True)
-    aligned = aligned_rows(decoded)
-    status = archive_status(tagged, decoded, aligned)
-    return Decoded(tagged.drop("content"), decoded, aligned, status, A.metadata_rows(decoded))
+    decoded = A.archive_rows(tagged).checkpoint(eager=True)
+    return Decoded(tagged.drop("content"), decoded, aligned_rows(decoded), archive_status(tagged, decoded),
+                   A.metadata_rows(decoded))
 
 
 def normalize_platform(rows: DataFrame, platform_col: str = "platform") -> DataFrame:
@@ -163,28 +166,24 @@ def normalize_platform(rows: DataFrame, platform_col: str = "platform") -> DataF
     return rows.withColumns({c: F.when(android, -F.col(c)).otherwise(F.col(c)) for c in ANDROID_FLIPPED})
 
 
-def quarantine_archives(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Labelled archives that cannot be imported, with the first failing check."""
-    d = decode(spark, filter_labelled(files).drop("label", "measurement_group"), checkpoint=False)
-    return d.rejects().select("path", "label", "reason")
+def validate_recordings(files: DataFrame) -> DataFrame:
+    """Every labelled archive with the first check it fails, in the import's order of checks;
+    reason is null for an archive that can be imported. Only member summaries leave the decoder."""
+    labelled = filter_labelled(files)
+    return archive_status(labelled, A.archive_rows(labelled, samples=False)).select("path", "label", "reason")
 
 
-def validate_recordings(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Every labelled archive with the first check it fails, in the import's order of checks;
-    reason is null for an archive that can be imported."""
-    d = decode(spark, filter_labelled(files).drop("label", "measurement_group"), checkpoint=False)
-    return d.status.select("path", "label", "reason")
+def quarantine_archives(files: DataFrame) -> DataFrame:
+    """Labelled archives that cannot be imported, with the first failing check."""
+    return validate_recordings(files).where(F.col("reason").isNotNull())
 
 
-def archive_member_profile(spark: SparkSession, files: DataFrame) -> DataFrame:
+def archive_member_profile(files: DataFrame) -> DataFrame:
     """Per labelled archive and member: header columns and data row count, with the archive's
     quarantine reason (null when it can be imported); an unreadable file gives its error.
-    These are the raw facts behind each reason. The archives are decoded once (checkpointed)
-    for both the member rows and the checks."""
-    d = decode(spark, filter_labelled(files).drop("label", "measurement_group"))
-    members = (d.decoded.where((F.col("row_index") == -1) | F.col("error").isNotNull())
-               .select("path", "member", "header", "rows", "error"))
-    return members.join(d.status.select("path", "label", "reason"), "path").select(
+    These are the raw facts behind each reason."""
+    members = A.archive_rows(filter_labelled(files), samples=False).select("path", "member", "header", "rows", "error")
+    return members.join(validate_recordings(files), "path").select(
         "path", "label", "member", "header", "rows", "error", "reason")
 
 
@@ -203,10 +202,9 @@ def pick_new(candidates: DataFrame, manifests: list[DataFrame]) -> DataFrame:
     return best.select("file_hash", F.col("_b.path").alias("path"), F.col("_b.modification_time").alias("modification_time"))
 
 
-def skip_imported(spark: SparkSession, files: DataFrame, manifest: DataFrame) -> DataFrame:
+def skip_imported(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """New labelled archives with metadata whose fingerprint the manifest lacks, one each."""
-    d = decode(spark, filter_labelled(files).drop("label", "measurement_group"), checkpoint=False)
-    return pick_new(d.fingerprints(), [manifest]).select("file_hash", "path")
+    return pick_new(recording_fingerprints(filter_labelled(files)), [manifest]).select("file_hash", "path")
 
 
 @dataclass

@@ -8,6 +8,7 @@ Spark aggregations over those rows (see `actilake.plans.ingest`).
 
 from __future__ import annotations
 
+import hashlib
 import io
 import zipfile
 import zlib
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from actilake.schema import AXIS_COLUMNS, BINARY_FILE_SCHEMA, SENSORS
+from actilake.schema import AXIS_COLUMNS, SENSORS
 
 METADATA_MEMBER = "Metadata"
+MEMBERS = SENSORS + (METADATA_MEMBER,)
 
 ARCHIVE_ROWS_SCHEMA = T.StructType(
     [
@@ -34,6 +36,7 @@ ARCHIVE_ROWS_SCHEMA = T.StructType(
     + [
         T.StructField("header", T.ArrayType(T.StringType())),
         T.StructField("rows", T.IntegerType()),
+        T.StructField("times_digest", T.StringType()),
         T.StructField("meta", T.MapType(T.StringType(), T.StringType())),
         T.StructField("error", T.StringType()),
     ]
@@ -75,9 +78,17 @@ def _parsed(kind: type, text: str) -> float | int | None:
     return number if kind is float or abs(number) < 2**63 else None
 
 
-def decode_archive(path: str, content: bytes) -> list[pd.DataFrame]:
-    """Long rows of one archive: a summary row per member (row_index -1: header, data row
-    count and, for Metadata.csv, its first value row) and one row per sensor data row."""
+def _times_digest(times: pd.Series) -> str | None:
+    """SHA-256 of a sensor's times in row order; null when any of them is missing."""
+    if times.isna().any():
+        return None
+    return hashlib.sha256(times.to_numpy("int64").tobytes()).hexdigest()
+
+
+def decode_archive(path: str, content: bytes, members: tuple = MEMBERS, samples: bool = True) -> list[pd.DataFrame]:
+    """Long rows of one archive: a summary row per member (row_index -1: header, data row count, for
+    a sensor the digest of its times and for Metadata.csv its first value row) and, with `samples`,
+    one row per sensor data row. Only the named members are unpacked."""
     frames = []
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
@@ -86,61 +97,66 @@ def decode_archive(path: str, content: bytes) -> list[pd.DataFrame]:
         row = _empty_row(path)
         row["error"] = "not_zip"
         return [pd.DataFrame([row])]
-    for member in SENSORS + (METADATA_MEMBER,):
+    for member in members:
         name = names.get(f"{member}.csv")
         if name is None:
             continue
+        summary = _empty_row(path)
+        summary.update(member=member, row_index=-1)
         try:
             table = _parse_csv(archive.read(name))
         except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError, pd.errors.ParserError):
-            row = _empty_row(path)
-            row.update(member=member, row_index=-1, error="unreadable_member")
-            frames.append(pd.DataFrame([row]))
+            summary["error"] = "unreadable_member"
+            frames.append(pd.DataFrame([summary]))
             continue
-        summary = _empty_row(path)
-        summary.update(member=member, row_index=-1, header=[str(c) for c in table.columns],
-                       rows=int(len(table)))
+        summary.update(header=[str(c) for c in table.columns], rows=int(len(table)))
         if member == METADATA_MEMBER:
             if len(table):
-                first = table.iloc[0]
-                summary["meta"] = {str(k): str(v) for k, v in first.items()}
+                summary["meta"] = {str(k): str(v) for k, v in table.iloc[0].items()}
             frames.append(pd.DataFrame([summary]))
             continue
+        times = [_parsed(int, v) for v in table["time"]] if "time" in table.columns else [None] * len(table)
+        times = pd.Series(times, dtype="Int64")
+        summary["times_digest"] = _times_digest(times)
         frames.append(pd.DataFrame([summary]))
-        if not len(table):
+        if not samples or not len(table):
             continue
         body = pd.DataFrame({"path": path, "member": member,
-                             "row_index": np.arange(len(table), dtype=np.int32)})
-        times = [_parsed(int, v) for v in table["time"]] if "time" in table.columns else [None] * len(table)
-        body["time_ns"] = pd.array(times, dtype="Int64")
+                             "row_index": np.arange(len(table), dtype=np.int32), "time_ns": times})
         for axis in AXIS_COLUMNS:
             body[axis] = [_parsed(float, v) for v in table[axis]] if axis in table.columns else np.nan
         frames.append(body)
     return frames
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [c.name for c in ARCHIVE_ROWS_SCHEMA]
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for frame in decode_archive(path, bytes(content) if content is not None else b""):
-                out = frame.reindex(columns=columns)
-                for axis in AXIS_COLUMNS:
-                    out[axis] = out[axis].astype("float64")
-                for col in ("member", "header", "meta", "error"):
-                    values = out[col].astype(object)
-                    out[col] = values.where(values.notna(), None)
-                yield out
-
-
-def archive_rows(files: DataFrame) -> DataFrame:
+def archive_rows(files: DataFrame, members: tuple = MEMBERS, samples: bool = True) -> DataFrame:
     """Decode every archive of a (path, content) table into long member rows.
 
     A ZIP cannot be split, so each archive is decoded whole by the task that holds its row;
     Arrow batches hand archives to Python a batch at a time, and axis values absent from a
     member stay null. A file that is not a readable ZIP gives one row with error 'not_zip'.
+    Jobs that need only some members, or no sensor data rows, say so and skip that parsing.
     """
-    return files.select("path", "content").mapInPandas(_decode_batches, ARCHIVE_ROWS_SCHEMA)
+    columns = [c.name for c in ARCHIVE_ROWS_SCHEMA]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                for frame in decode_archive(path, bytes(content) if content is not None else b"", members, samples):
+                    out = frame.reindex(columns=columns)
+                    for axis in AXIS_COLUMNS:
+                        out[axis] = out[axis].astype("float64")
+                    for col in ("member", "header", "times_digest", "meta", "error"):
+                        values = out[col].astype(object)
+                        out[col] = values.where(values.notna(), None)
+                    yield out
+
+    return files.select("path", "content").mapInPandas(decode, ARCHIVE_ROWS_SCHEMA)
+
+
+def archive_metadata(files: DataFrame) -> DataFrame:
+    """The five metadata attributes of every archive that has them; sensor members stay packed."""
+    return metadata_rows(archive_rows(files, members=(METADATA_MEMBER,)))
 
 
 def sensor_rows(decoded: DataFrame) -> DataFrame:
@@ -157,7 +173,3 @@ def metadata_rows(decoded: DataFrame) -> DataFrame:
     fields = {"device_name": "device name", "platform": "platform", "app_version": "appVersion",
               "recording_time": "recording time", "device_id": "device id"}
     return meta.select("path", *[F.col("meta").getItem(src).alias(dst) for dst, src in fields.items()])
-
-
-def file_source_schema() -> T.StructType:
-    return BINARY_FILE_SCHEMA

@@ -22,9 +22,11 @@ def sensor_csv(t, cols: dict) -> str:
 
 def archive(seconds: float = 2.0, platform: str = "iOS", device: str = "Phone A", version: str = "1.20",
             rec_time: str = "2026-02-02_00-00-00", drop=(), short=None, no_qw=False, empty=False,
-            shift=False, no_meta=False, value: float | None = None, start_ns: int = 1_770_000_000_000_000_000) -> bytes:
+            shift=False, no_meta=False, repeat: int | None = None, value: float | None = None, start_ns: int = 1_770_000_000_000_000_000) -> bytes:
     n = 0 if empty else int(seconds * 100) + 1
     t = start_ns + np.arange(n, dtype=np.int64) * 10_000_000
+    if repeat:
+        t[repeat] = t[repeat - 1]
     members = {}
     for sensor in ("Accelerometer", "Gyroscope", "Gravity"):
         tt = t[:-1] if short == sensor else t

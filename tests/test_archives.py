@@ -1,6 +1,7 @@
 """Archive import: labels, groups, validation reasons, sign fixes, fingerprints and re-runs."""
 
 import hashlib
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def drop(spark):
 
 
 def test_quarantine_reasons(spark, drop):
-    out = {r["path"]: r["reason"] for r in I.quarantine_archives(spark, drop).collect()}
+    out = {r["path"]: r["reason"] for r in I.quarantine_archives(drop).collect()}
     assert out == {
         "raw/1/walking_not.zip": "not_zip", "raw/1/walking_nogyro.zip": "missing_sensor",
         "raw/1/walking_short.zip": "row_count_mismatch", "raw/1/walking_noqw.zip": "missing_column",
@@ -53,15 +54,15 @@ def test_quarantine_reasons(spark, drop):
 
 
 def test_validation_lists_every_labelled_archive(spark, drop):
-    status = {r["path"]: r["reason"] for r in I.validate_recordings(spark, drop).collect()}
-    rejected = {r["path"]: r["reason"] for r in I.quarantine_archives(spark, drop).collect()}
+    status = {r["path"]: r["reason"] for r in I.validate_recordings(drop).collect()}
+    rejected = {r["path"]: r["reason"] for r in I.quarantine_archives(drop).collect()}
     assert "raw/1/recording_nolabel.zip" not in status
     assert {p: r for p, r in status.items() if r is not None} == rejected
     assert status["raw/1/walking_ok.zip"] is None and status["raw/2/sitting_android.zip"] is None
 
 
 def test_member_profile_explains_each_reason(spark, drop):
-    prof = I.archive_member_profile(spark, drop).collect()
+    prof = I.archive_member_profile(drop).collect()
     by_path = {}
     for r in prof:
         by_path.setdefault(r["path"], {})[r["member"]] = r
@@ -76,7 +77,7 @@ def test_member_profile_explains_each_reason(spark, drop):
     assert by_path["raw/1/walking_empty.zip"]["Accelerometer"]["rows"] == 0
     assert "Metadata" not in by_path["raw/1/walking_nometa.zip"]
     reasons = {p: {r["reason"] for r in m.values()} for p, m in by_path.items()}
-    expected = {r["path"]: r["reason"] for r in I.quarantine_archives(spark, drop).collect()}
+    expected = {r["path"]: r["reason"] for r in I.quarantine_archives(drop).collect()}
     assert all(reasons[p] == {expected.get(p)} for p in reasons)
 
 
@@ -117,7 +118,25 @@ def test_skip_imported_uses_manifest(spark, drop, tmp_path):
     store = str(tmp_path / "store2")
     first = I.ingest(spark, drop, store)
     # every labelled archive with metadata shares a fingerprint with one of the two imported
-    assert I.skip_imported(spark, drop, first.manifest).count() == 0
+    assert I.skip_imported(drop, first.manifest).count() == 0
     empty = first.manifest.limit(0)
-    fresh = {r["path"] for r in I.skip_imported(spark, drop, empty).collect()}
+    fresh = {r["path"] for r in I.skip_imported(drop, empty).collect()}
     assert fresh == {"raw/1/walking_ok.zip", "raw/2/sitting_android.zip"}
+
+
+def test_repeated_times_are_imported_once(spark, tmp_path):
+    """All sensors repeat the time of row 3 at row 4: the archive is valid and row 4 is kept."""
+    files = files_frame(spark, [("raw/1/walking_twice.zip", archive(repeat=4), "2026-02-03T00:00:00")])
+    assert I.quarantine_archives(files).count() == 0
+    start = 1_770_000_000_000_000_000
+    for rows in (I.align_sensors(spark, files), I.ingest(spark, files, str(tmp_path / "store")).samples):
+        got = {r.time_ns: r for r in rows.collect()}
+        assert len(got) == rows.count() == 200 and start + 4 * 10_000_000 not in got
+        kept = got[start + 3 * 10_000_000]
+        assert kept.gravity_z == math.sin(0.4) and kept.orientation_qz == math.cos(4 / 9)
+
+
+def test_alignment_needs_the_same_times(spark, drop):
+    paths = {r.path for r in I.align_sensors(spark, drop).select("path").distinct().collect()}
+    assert paths == {"raw/1/walking_ok.zip", "raw/1/walking_nometa.zip", "raw/2/sitting_android.zip",
+                     "raw/2/Sitting_android (1).zip"}
