@@ -123,8 +123,10 @@ def read_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scale_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Scaler statistics of every scope of the five-fold dataset (standard)."""
+    """Write the scaled partitions of the five-fold dataset; returns the (standard) scaler statistics
+    of every scope."""
     ds = D.build(spark, read_table(spark, root, "sensor_samples"), split=SplitConfig(k_folds=K_FOLDS))
+    D.write_partitions(ds.rows, os.path.join(work_dir(spark, "scaled"), "partitions"))
     return ds.stats.select("fold", "scope", "channel", "kind", "center", "scale")
 
 

@@ -153,9 +153,12 @@ def refit_and_test(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_recordings(spark: SparkSession, root: str) -> DataFrame:
-    """One activity per valid archive of the drop folder under the newest log_reg model."""
+    """One activity per valid archive of the drop folder under the newest log_reg model. The other
+    archives are written with their reasons as the table `rejects` of the job's folder."""
     model = R.pick_model(_registry(spark, root), "log_reg", None)
-    return predict_files(spark, read_table(spark, root, "recording_files"), model)
+    found = predict_files(spark, read_table(spark, root, "recording_files"), model)
+    found.rejects.write.parquet(os.path.join(work_dir(spark, "predictions"), "rejects"))
+    return found.rows
 
 
 def prediction_agreement(spark: SparkSession, root: str) -> DataFrame:

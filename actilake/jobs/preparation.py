@@ -3,19 +3,23 @@ completion, windows, smoothing and the prepared segment table."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actilake.config import PrepConfig
+from actilake.functions.joins import checked
 from actilake.jobs import sql_common as S
 from actilake.operators import smoothing as sm
 from actilake.operators import timeseries as ts
 from actilake.operators.ordering import position_in_order
 from actilake.operators.ranking import cap_session_segments as cap_segments
-from actilake.plans.prepare import prepare, preparation_report as report, session_quality
+from actilake.plans.prepare import dropped_data, prepare, preparation_report as report, session_quality
 from actilake.schema import CHANNELS
+from actilake.session import checkpoint_root, work_dir
 from actilake.sources import store
-from actilake.tables import read_table
+from actilake.tables import read_table, table_path
 
 # ---- SQL statements of what the jobs return (DuckDB dialect, views named as the tables) ----
 
@@ -123,9 +127,12 @@ def scan_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_incomplete_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct samples of sessions with no missing channel value anywhere."""
+    """Distinct samples of sessions with no missing channel value anywhere. The other sessions are
+    written with their reason as the table `dropped` of the job's folder."""
     rows = store.in_range(_samples(spark, root)).select("file_hash", "time_ns", "label", *CHANNELS)
-    return ts.drop_incomplete_sessions(rows, "file_hash")
+    bounds, _ = checked(ts.session_bounds(rows, "file_hash", with_label=False))
+    ts.incomplete_sessions(bounds).write.parquet(f"{work_dir(spark, 'complete-sessions')}/dropped")
+    return ts.drop_incomplete_sessions(rows, "file_hash", bounds=bounds)
 
 
 def crop_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -159,8 +166,11 @@ def sliding_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Smoothed, labelled 5 s segments at 50 Hz, one row per segment."""
-    return prepare(_samples(spark, root), _cfg()).segments
+    """Smoothed, labelled 5 s segments at 50 Hz, one row per segment. Dropped sessions and windows are
+    written with their reasons as the table `dropped` of the job's folder."""
+    prepared = prepare(_samples(spark, root), _cfg())
+    dropped_data(prepared).write.parquet(f"{work_dir(spark, 'segments')}/dropped")
+    return prepared.segments
 
 
 def _windows(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +272,10 @@ def pivot_fields(spark: SparkSession, root: str) -> DataFrame:
     return store.pivot_fields(store.unpivot_fields(_samples(spark, root)))
 
 
-def refresh_snapshot(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
-    """The store read through a Parquet snapshot in the shared folder (written on first use)."""
-    from actilake.session import work_dir
-    return store.refresh_snapshot(spark, _samples(spark, root), work_dir(spark, "snapshot"), refresh)
+def refresh_snapshot(spark: SparkSession, root: str, refresh: bool = False, folder: str | None = None) -> DataFrame:
+    """The store read through a Parquet snapshot, written on first use and reused until `refresh`.
+    Without a `folder` of its own, the snapshot of each store is shared by the jobs of one application."""
+    if folder is None:
+        store_name = hashlib.sha256(table_path(root, "sensor_samples").encode()).hexdigest()[:12]
+        folder = f"{checkpoint_root(spark)}/snapshots/{store_name}"
+    return store.refresh_snapshot(spark, _samples(spark, root), folder, refresh)

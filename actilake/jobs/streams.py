@@ -49,9 +49,9 @@ def stream_deduplicate(spark: SparkSession, root: str) -> DataFrame:
 def stream_predict(spark: SparkSession, root: str) -> DataFrame:
     """One prediction per archive landing in the drop folder (newest log_reg model)."""
     base = work_dir(spark, "stream-predict")
-    out = os.path.join(base, "predictions")
+    out = os.path.join(base, "scored")
     model = pick_model(read_table(spark, root, "model_registry"), "log_reg", None)
     query = DF.start_predict(spark, _files_stream(spark, root), model, out, os.path.join(base, "checkpoint"))
     query.awaitTermination()
-    return DF.read_output(spark, out, "path string, segments int, prediction string").select(
+    return DF.read_output(spark, os.path.join(out, "predictions"), "path string, segments int, prediction string").select(
         "path", F.col("segments").cast("int"), "prediction")

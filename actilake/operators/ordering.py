@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 
 def position_in_order(df: DataFrame, group: list[str], order: list, name: str) -> DataFrame:
-    """0-based position of each row within its group, ordered by `order`.
+    """0-based position of each row within its group, ordered by `order`, then by all other columns.
 
     The rows are sorted by (group, order) with range partitioning; a row's place inside its
     partition comes from the monotonically increasing id (partition index in the upper bits,
     position in the lower). A table of one row per (partition, group) gives how many rows of
     the group sit in earlier partitions and where the group starts in this partition. Only
     that small table is ordered with a window.
+
+    The sorted rows are used twice, and positions agree only if both uses read one and the same
+    range exchange. So every column takes part in the sort: then neither use can drop a column
+    before the exchange, and Spark plans it once.
     """
     g = [F.col(c) for c in group]
-    sorted_df = (df.sort(*g, *order).withColumn("_mid", F.monotonically_increasing_id())
+    sorted_df = (df.sort(*g, *order, *[F.col(c) for c in df.columns if c not in group]).withColumn("_mid", F.monotonically_increasing_id())
                  .withColumn("_pid", F.shiftright("_mid", 33))
                  .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
     blocks = sorted_df.groupBy("_pid", *group).agg(F.count("*").alias("_n"), F.min("_pos").alias("_start"))

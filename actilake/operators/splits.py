@@ -4,7 +4,7 @@ Units (sessions) are ordered inside their stratum by a seeded md5 key, so member
 reproducible and independent of partitioning. Sizes are exact: ceil(fraction * n) units
 (exact rational arithmetic), shared between labels by largest remainder of size * n_label / n,
 ties to the alphabetically smaller label. The label table has one row per label, so its
-windows are tiny; units are ranked within their label.
+windows are tiny; units are ranked within their label by a distributed sort.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actilake.config import SplitConfig
+from actilake.operators.ordering import position_in_order
 from actilake.operators.ranking import rank_key
 
 
@@ -40,16 +41,20 @@ def allot(counts: DataFrame, count_col: str, fraction: float, out: str) -> DataF
     return df.drop("_size", "_total", "_q", "_rem", "_deficit", "_r")
 
 
-def _ranked(units: DataFrame, cfg: SplitConfig, stratify: bool) -> DataFrame:
+def _strata(units: DataFrame, cfg: SplitConfig, stratify: bool) -> DataFrame:
     stratum = F.col("label") if stratify else F.lit("*")
-    df = units.withColumn("stratum", F.coalesce(stratum.cast("string"), F.lit("")))
-    key = rank_key(cfg.unit, cfg.seed, "split")
-    return df.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("stratum").orderBy(key, F.col(cfg.unit))))
+    return units.select(cfg.unit, "label", F.coalesce(stratum.cast("string"), F.lit("")).alias("stratum"))
 
 
-def _test_quota(ranked: DataFrame, cfg: SplitConfig) -> DataFrame:
-    counts = ranked.groupBy("stratum").agg(F.count("*").alias("n_label"))
+def _ranked(strata: DataFrame, cfg: SplitConfig) -> DataFrame:
+    """Add `_rank`, the unit's place from 1 in its stratum's seeded order."""
+    keyed = strata.withColumn("_key", rank_key(cfg.unit, cfg.seed, "split"))
+    placed = position_in_order(keyed, ["stratum"], [F.col("_key"), F.col(cfg.unit)], "_rank")
+    return placed.withColumn("_rank", F.col("_rank") + 1).drop("_key")
+
+
+def _test_quota(strata: DataFrame, cfg: SplitConfig) -> DataFrame:
+    counts = strata.groupBy("stratum").agg(F.count("*").alias("n_label"))
     counts = allot(counts, "n_label", cfg.test_size, "q_test")
     return counts.withColumn("n_rest", F.col("n_label") - F.col("q_test"))
 
@@ -57,9 +62,9 @@ def _test_quota(ranked: DataFrame, cfg: SplitConfig) -> DataFrame:
 def holdout_split(units: DataFrame, cfg: SplitConfig = SplitConfig(), stratify: bool | None = None) -> DataFrame:
     """units(<unit>, label) -> (<unit>, label, split) with exact sizes per split and label."""
     stratify = cfg.stratify if stratify is None else stratify
-    ranked = _ranked(units, cfg, stratify)
-    quotas = allot(_test_quota(ranked, cfg), "n_rest", cfg.validation_size, "q_val")
-    joined = ranked.join(F.broadcast(quotas.select("stratum", "q_test", "q_val")), "stratum")
+    strata = _strata(units, cfg, stratify)
+    quotas = allot(_test_quota(strata, cfg), "n_rest", cfg.validation_size, "q_val")
+    joined = _ranked(strata, cfg).join(F.broadcast(quotas.select("stratum", "q_test", "q_val")), "stratum")
     split = (F.when(F.col("_rank") <= F.col("q_test"), "test")
              .when(F.col("_rank") <= F.col("q_test") + F.col("q_val"), "validate")
              .otherwise("train"))
@@ -72,12 +77,12 @@ def kfold_split(units: DataFrame, k: int = 5, cfg: SplitConfig = SplitConfig(),
     dealt round-robin over k folds in rank order, continuing across labels so fold sizes differ
     by at most one within each label and overall."""
     stratify = cfg.stratify if stratify is None else stratify
-    ranked = _ranked(units, cfg, stratify)
-    quotas = _test_quota(ranked, cfg)
+    strata = _strata(units, cfg, stratify)
+    quotas = _test_quota(strata, cfg)
     quotas = quotas.withColumn(
         "_before", F.coalesce(F.sum("n_rest").over(
             Window.orderBy("stratum").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = ranked.join(F.broadcast(quotas.select("stratum", "q_test", "_before")), "stratum")
+    joined = _ranked(strata, cfg).join(F.broadcast(quotas.select("stratum", "q_test", "_before")), "stratum")
     is_test = F.col("_rank") <= F.col("q_test")
     fold = F.when(~is_test, F.pmod(F.col("_before") + F.col("_rank") - F.col("q_test") - 1, F.lit(k)))
     return joined.select(cfg.unit, "label", fold.cast("int").alias("fold"), is_test.alias("test"))

@@ -151,16 +151,19 @@ def session_devices(samples: DataFrame, key: str = "file_hash") -> DataFrame:
 def device_label_balance(rows: DataFrame, devices: DataFrame) -> DataFrame:
     """Per fold, split, device and label: segments, the label's share of that device's
     segments, and the device's share of that label's segments (near 1 when one device
-    supplies almost all examples of a label). Both shares are windows over the small table
-    of cells (folds x splits x devices x labels)."""
+    supplies almost all examples of a label). A device has few labels, so its total is a window;
+    a label may have very many devices, so its total is an aggregate, one row per label and split."""
     from pyspark.sql import Window
     cells = (rows.join(small_side(devices), "session_id", "left")
              .groupBy("fold", "split", "device_id", "label").agg(F.count("*").alias("segments")))
     per_device = Window.partitionBy("fold", "split", "device_id")
-    per_label = Window.partitionBy("fold", "split", "label")
-    return cells.select("fold", "split", "device_id", "label", "segments",
-                        (F.col("segments") / F.sum("segments").over(per_device)).alias("label_share"),
-                        (F.col("segments") / F.sum("segments").over(per_label)).alias("device_share"))
+    per_label = cells.groupBy("fold", "split", "label").agg(F.sum("segments").alias("of_label")).alias("l")
+    same = (F.col("c.fold").eqNullSafe(F.col("l.fold")) & (F.col("c.split") == F.col("l.split"))
+            & F.col("c.label").eqNullSafe(F.col("l.label")))
+    shares = cells.withColumn("label_share", F.col("segments") / F.sum("segments").over(per_device)).alias("c")
+    return shares.join(F.broadcast(per_label), same).select(
+        "c.fold", "c.split", "device_id", "c.label", "segments", "label_share",
+        (F.col("segments") / F.col("of_label")).alias("device_share"))
 
 
 def partition_sizes(rows: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ session key, so renamed copies are scored separately.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actilake.config import PrepConfig
+from actilake.config import DEFAULT_STOP, PrepConfig
 from actilake.functions import paths as P
 from actilake.operators.scoring import majority_vote, score_segments
 from actilake.plans import ingest as I
@@ -26,19 +28,26 @@ def model_config(model: LinearModel, base: PrepConfig = PrepConfig()) -> PrepCon
     return cfg.with_(rate_hz=model.rate_hz, segment_s=(model.window_samples - 1) / model.rate_hz)
 
 
-def predict_recordings(spark: SparkSession, files: DataFrame, model: LinearModel) -> DataFrame:
-    """One row per valid archive: path, segments scored, prediction (null with none)."""
+@dataclass
+class Predictions:
+    rows: DataFrame       # per valid archive: path, segments scored, prediction (null with none)
+    rejects: DataFrame    # per other archive: path, label, reason
+
+
+def predict_recordings(spark: SparkSession, files: DataFrame, model: LinearModel, stop=DEFAULT_STOP) -> Predictions:
+    """Label every valid archive from its samples before `stop`; the others are listed with a reason."""
     d = I.decode(spark, files)
     valid = d.valid_paths()
     samples = d.samples(valid, correct_signs=True)
     cfg = model_config(model)
-    p = prepare(samples, cfg, key="path", channels=tuple(model.channels), with_label=False)
+    p = prepare(samples, cfg, key="path", channels=tuple(model.channels), with_label=False, stop=stop)
     scored = score_segments(p.capped_segments(), model, keep=("session_id",))
     counts = scored.groupBy("session_id").agg(F.count("*").cast("int").alias("segments"))
     votes = majority_vote(scored, "session_id")
     per = counts.join(votes, "session_id", "left").withColumnRenamed("session_id", "path")
-    return (valid.join(per, "path", "left")
-            .select("path", F.coalesce("segments", F.lit(0)).cast("int").alias("segments"), "prediction"))
+    rows = valid.join(per, "path", "left").select(
+        "path", F.coalesce("segments", F.lit(0)).cast("int").alias("segments"), "prediction")
+    return Predictions(rows, d.rejects())
 
 
 def prediction_agreement(predictions: DataFrame) -> DataFrame:

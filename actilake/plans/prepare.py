@@ -175,6 +175,12 @@ def rejected_sessions(prepared: Prepared) -> DataFrame:
             .select("session_id", F.col("status").alias("reason")))
 
 
+def dropped_data(prepared: Prepared) -> DataFrame:
+    """Every dropped session (segment_index null) and every dropped window of the others, with the reason."""
+    sessions = rejected_sessions(prepared).select("session_id", F.lit(None).cast("int").alias("segment_index"), "reason")
+    return sessions.unionByName(prepared.partial_windows().select("session_id", "segment_index", "reason"))
+
+
 def session_quality(prepared: Prepared) -> DataFrame:
     """Per cropped session: label, rate decision and period, distinct cropped samples, the
     largest clock gap, and how much of its 50 Hz grid was invented by backfilling.

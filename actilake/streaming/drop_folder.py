@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from actilake.config import DEFAULT_STOP
 from actilake.plans import ingest as I
 from actilake.plans.predict import predict_recordings
 from actilake.schema import BINARY_FILE_SCHEMA
@@ -89,15 +90,20 @@ def start_deduplicate(spark: SparkSession, files: DataFrame, out_dir: str, check
 
 
 def start_predict(spark: SparkSession, files: DataFrame, model: LinearModel, out_dir: str, checkpoint: str,
-                  interval: str | None = None) -> StreamingQuery:
-    """Score each new archive path once and append its prediction."""
+                  interval: str | None = None, stop=DEFAULT_STOP) -> StreamingQuery:
+    """Score each new archive path once and append its prediction to `<out_dir>/predictions`; archives
+    that cannot be read go to `<out_dir>/rejects` with a reason."""
+    scored, rejected = f"{out_dir}/predictions", f"{out_dir}/rejects"
+
     def handle(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        done = _epoch_output(out_dir, int(epoch), session)
+        done = _epoch_output(scored, int(epoch), session)
         todo = batch.dropDuplicates(["path"])
         if done is not None:
             todo = todo.join(done.select("path"), "path", "left_anti")
-        _write_epoch(predict_recordings(session, todo, model), out_dir, int(epoch))
+        found = predict_recordings(session, todo, model, stop)
+        _write_epoch(found.rejects, rejected, int(epoch))
+        _write_epoch(found.rows, scored, int(epoch))
 
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, interval).start()
