@@ -120,11 +120,13 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_neural(spark: SparkSession, root: str) -> DataFrame:
-    """Multilayer perceptron on train, checkpoint by validation F1; labels test segments."""
+    """Multilayer perceptron on train, checkpoint by validation F1, saved with its scaler; labels test
+    segments."""
     ds = _holdout(spark, root)
     rows = T.with_features(ds.rows)
     model = T.fit_mlp(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validate"),
                       n_features=PrepConfig().window_samples * len(CHANNELS))
+    R.save_model(spark, T.to_network_model(model, "perceptron_trained", 1, _scaler_of(ds.stats)), work_dir(spark, "models"))
     return T.predict(model, rows.where(F.col("split") == "test")).select("segment_id", "label", "prediction")
 
 

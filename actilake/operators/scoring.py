@@ -1,9 +1,10 @@
-"""Scoring segments with linear classifiers, majority votes and evaluation metrics."""
+"""Scoring segments with saved classifiers, majority votes and evaluation metrics."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,12 +56,23 @@ def linear_logits_udf(spark, model: LinearModel):
     return logits.asNondeterministic()
 
 
+def segment_vector(channels=CHANNELS) -> Column:
+    """A segment's channel arrays as one vector, time-major (t * C + c)."""
+    zipped = F.arrays_zip(*[F.col(c) for c in channels])
+    return array_to_vector(F.flatten(F.transform(zipped, lambda s: F.array(*[s[c].cast("double") for c in channels]))))
+
+
 def score_segments(segments: DataFrame, model: LinearModel, keep=("segment_id",)) -> DataFrame:
     """Scale by the model's statistics (matched by channel name), then logits, class id
     (argmax, lowest id on ties) and the decoded prediction."""
     scaled = apply_constants(segments, model.scaler_values(), model.channels)
-    fn = linear_logits_udf(segments.sparkSession, model)
-    scored = scaled.select(*keep, fn(*[F.col(c) for c in model.channels]).alias("logits"))
+    if model.network is not None:
+        inputs = scaled.select(*keep, segment_vector(model.channels).alias(model.network.getFeaturesCol()))
+        scored = model.network.transform(inputs).select(
+            *keep, vector_to_array(model.network.getRawPredictionCol()).alias("logits"))
+    else:
+        fn = linear_logits_udf(segments.sparkSession, model)
+        scored = scaled.select(*keep, fn(*[F.col(c) for c in model.channels]).alias("logits"))
     cls = (F.array_position(F.col("logits"), F.array_max("logits")) - 1).cast("int")
     return scored.select(*keep, "logits", cls.alias("class_id"),
                          decode_label(cls, model.labels).alias("prediction"))

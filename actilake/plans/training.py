@@ -2,28 +2,26 @@
 
 Features are the time-major flattening of the scaled segment (t * C + c), the layout the
 saved linear models use. Multinomial logistic regression is fitted without a penalty by
-full-batch gradient descent (an MLlib perceptron with no hidden layer); the non-linear classifier is a multilayer perceptron whose checkpoint (iteration budget) is
-chosen by weighted F1 on the validation split only.
+full-batch gradient descent (an MLlib perceptron with no hidden layer); the non-linear classifier
+is a multilayer perceptron whose checkpoint (iteration budget) is chosen by weighted F1 on the
+validation split only.
 """
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actilake.operators.scoring import accuracy_and_f1, decode_label, label_id
+from actilake.operators.scoring import accuracy_and_f1, decode_label, label_id, segment_vector
 from actilake.schema import CHANNELS, LABELS
 from actilake.sources.registry import LinearModel
 
 
 def with_features(rows: DataFrame, channels=CHANNELS) -> DataFrame:
     """Add `features` (flattened segment as a vector) and `label_idx` (class id as double)."""
-    zipped = F.arrays_zip(*[F.col(c) for c in channels])
-    flat = F.flatten(F.transform(zipped, lambda s: F.array(*[s[c].cast("double") for c in channels])))
-    return rows.withColumn("features", array_to_vector(flat)).withColumn(
+    return rows.withColumn("features", segment_vector(channels)).withColumn(
         "label_idx", label_id(F.col("label")).cast("double"))
 
 
@@ -37,8 +35,7 @@ def _constant(df: DataFrame, class_id: int | None) -> DataFrame:
 
 # Softmax regression is trained by full-batch gradient descent: every iteration is one
 # distributed pass that sums the gradient over all training segments. Plain gradient steps
-# from small weights keep the model near the class-mean directions, as the original
-# stochastic training does; a quasi-Newton solver on thousands of raw features and few
+# from small weights keep the model near the class-mean directions; a quasi-Newton solver on thousands of raw features and few
 # segments without a penalty fits noise instead. The stopping point is chosen on the
 # validation split when there is one.
 LOGISTIC_STEP = 0.1
@@ -143,3 +140,12 @@ def to_linear_model(model, name: str, version: int, scaler: dict[str, tuple[floa
     scale = [scaler.get(c, (0.0, 1.0))[1] for c in channels]
     return LinearModel(name, version, list(channels), list(LABELS), center, scale, weights, bias,
                        rate_hz, window, "linear", dict(preprocessing or {}))
+
+
+def to_network_model(model, name: str, version: int, scaler: dict[str, tuple[float, float]], **settings) -> LinearModel:
+    """A fitted perceptron as a saved model with its scaler and channel order. A training set without
+    two classes gives no network but a constant answer, which a linear model states as well."""
+    saved = to_linear_model(model if isinstance(model, int) else None, name, version, scaler, **settings)
+    if model is not None and not isinstance(model, int):
+        saved.kind, saved.network, saved.weights, saved.bias = "perceptron", model, np.zeros((0, 0)), np.zeros(0)
+    return saved

@@ -1,9 +1,10 @@
-"""Saved linear activity classifiers: the registry table and a model store on Parquet.
+"""Saved activity classifiers: the registry table and a model store on Parquet.
 
 A model row carries everything scoring needs: channel order, class labels, scaler center and
 scale per channel, the time-major weight matrix, bias, and the rate and window it was
 trained on. A model is a fixed-size parameter set, so it is read to the driver and shipped
-to tasks as a broadcast value.
+to tasks as a broadcast value. A multilayer perceptron has no such weights: its row refers to
+the network that MLlib saved beside it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import os
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ class LinearModel:
     window_samples: int = 251
     kind: str = "linear"
     preprocessing: dict = field(default_factory=dict)
+    network: MultilayerPerceptronClassificationModel | None = None    # takes the place of weights and bias
 
     def scaler_values(self) -> dict[str, tuple[float, float]]:
         out = {}
@@ -64,8 +67,10 @@ def pick_model(registry: DataFrame, model_name: str, version: int | None = None)
 
 def save_model(spark: SparkSession, model: LinearModel, store_dir: str) -> str:
     """Save a model with its scaler, preprocessing, rate, window and channel order as one row
-    in `<store_dir>/<name>/version=<v>`."""
+    in `<store_dir>/<name>/version=<v>`. A network must have a version of its own: none is replaced."""
     target = os.path.join(store_dir, model.model_name, f"version={model.version}")
+    if model.network is not None:
+        model.network.save(_network_path(store_dir, model))
     row = {
         "model_name": model.model_name, "kind": model.kind, "rate_hz": model.rate_hz,
         "window_samples": model.window_samples, "channels": list(model.channels),
@@ -82,6 +87,10 @@ def save_model(spark: SparkSession, model: LinearModel, store_dir: str) -> str:
     return target
 
 
+def _network_path(store_dir: str, model: LinearModel) -> str:
+    return os.path.join(store_dir, "networks", model.model_name, str(model.version))
+
+
 def load_model(spark: SparkSession, store_dir: str, model_name: str, version: int | None = None) -> LinearModel:
     """Load a saved model by name (and version, else the highest); unknown names raise."""
     folder = os.path.join(store_dir, model_name)
@@ -89,4 +98,7 @@ def load_model(spark: SparkSession, store_dir: str, model_name: str, version: in
     if not exists(spark, folder):
         raise KeyError(f"no saved model {model_name!r} in {store_dir}")
     table = spark.read.parquet(folder)
-    return pick_model(table, model_name, version)
+    model = pick_model(table, model_name, version)
+    if model.kind == "perceptron":
+        model.network = MultilayerPerceptronClassificationModel.load(_network_path(store_dir, model))
+    return model

@@ -58,8 +58,17 @@ def test_fixed_budget_without_validation(dataset):
     assert T.evaluate(model, rows.where(F.col("split") == "test")).first()["accuracy"] >= 0.8
 
 
-def test_mlp_learns(dataset):
+def test_mlp_learns_and_round_trips(spark, dataset, tmp_path):
     rows = T.with_features(dataset.rows)
     model = T.fit_mlp(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validate"),
                       n_features=251 * 16, budgets=(30, 60))
-    assert T.evaluate(model, rows.where(F.col("split") == "test")).first()["accuracy"] >= 0.85
+    test = rows.where(F.col("split") == "test")
+    assert T.evaluate(model, test).first()["accuracy"] >= 0.85
+    scaler = {r["channel"]: (r["center"], r["scale"]) for r in
+              dataset.stats.where("scope = 'train' and fold is null").collect()}
+    R.save_model(spark, T.to_network_model(model, "network", 1, scaler), str(tmp_path))
+    loaded = R.load_model(spark, str(tmp_path), "network")
+    scored = score_segments(dataset.unscaled.where(F.col("split") == "test"), loaded)
+    saved = {r["segment_id"]: r["prediction"] for r in scored.collect()}
+    fitted = {r["segment_id"]: r["prediction"] for r in T.predict(model, test).collect()}
+    assert np.mean([saved[k] == fitted[k] for k in fitted]) >= 0.95
