@@ -32,7 +32,6 @@ class PrepConfig:
     seed: int = 1337
     # Buckets per chunk when completing the grid; bounds the rows one window task sees.
     grid_chunk: int = 4096
-    # A session whose grid would exceed this many buckets is rejected as a clock error.
 
     def with_(self, **kw) -> "PrepConfig":
         return replace(self, **kw)

@@ -1,56 +1,20 @@
-"""Joins of large sample tables with small per-session tables."""
+"""Tables that several steps of a job use, such as per-session statistics."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A per-session statistics row is well under 200 bytes; 100,000 rows (under 20 MB) stay far
-# below the memory a broadcast may take on the driver and on every executor.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Compute `df` once, write it to the shared checkpoint folder and return it with its row
-    count. Lineage is cut (a lost executor re-reads the files instead of recomputing the
-    upstream aggregates) and nothing stays cached."""
-    from actilake.session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = kept.count()
-    saved = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return saved, rows
-
+import os
 
-def checked(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Compute `df` once and report whether it is proven small enough to broadcast.
-
-    At most max_rows + 1 rows are fetched; when that shows the whole table fits, it comes
-    back as a local relation (the same bounded trip through the driver a broadcast join
-    makes). A larger table is written to the shared checkpoint folder instead. Tables derived
-    from a small one by filters and projections are at most as large, so they can be
-    broadcast on the same proof (see `hint`).
-    """
-    head = df.limit(max_rows + 1).collect()
-    if len(head) <= max_rows:
-        return df.sparkSession.createDataFrame(head, df.schema), True
-    saved, _ = materialize(df)
-    return saved, False
-
-
-def hint(df: DataFrame, small: bool) -> DataFrame:
-    """Broadcast `df` when its source was proven small; otherwise leave the join to shuffle."""
-    return F.broadcast(df) if small else df
+from pyspark.sql import DataFrame
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a per-session table and mark it for broadcast only if its size is proven small.
+def stored(df: DataFrame) -> DataFrame:
+    """Compute `df` once, write it to the shared folder and read it back.
 
-    At or below `max_rows` rows it is broadcast, so the large side of the join is not
-    shuffled; above that the join stays a shuffle join, where adaptive execution splits
-    skewed keys.
+    A lost executor re-reads the files instead of repeating what is behind them. The planner then knows the
+    table's size in bytes: it broadcasts the table in a join only below Spark's own threshold
+    (`spark.sql.autoBroadcastJoinThreshold`), and shuffles both sides otherwise.
     """
-    table, small = checked(df, max_rows)
-    return hint(table, small)
+    from actilake.session import work_dir
+    path = os.path.join(work_dir(df.sparkSession, "table"), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actilake.config import PrepConfig, SplitConfig
-from actilake.functions.joins import materialize
+from actilake.functions.joins import stored
 from actilake.operators import scoring as S
 from actilake.operators.scaling import apply_constants
 from actilake.plans import dataset as D
@@ -87,7 +87,7 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
     store = work_dir(spark, "models")
     registry = _registry(spark, root)
     keys = [(r["model_name"], int(r["version"])) for r in registry.select("model_name", "version").distinct().collect()]
-    segs, _ = materialize(_segments(spark, root))
+    segs = stored(_segments(spark, root))
     out = None
     for name, version in sorted(keys):
         R.save_model(spark, R.pick_model(registry, name, version), store)

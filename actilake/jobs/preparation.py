@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actilake.config import PrepConfig
-from actilake.functions.joins import checked
+from actilake.functions.joins import stored
 from actilake.jobs import sql_common as S
 from actilake.operators import smoothing as sm
 from actilake.operators import timeseries as ts
@@ -130,7 +130,7 @@ def drop_incomplete_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct samples of sessions with no missing channel value anywhere. The other sessions are
     written with their reason as the table `dropped` of the job's folder."""
     rows = store.in_range(_samples(spark, root)).select("file_hash", "time_ns", "label", *CHANNELS)
-    bounds, _ = checked(ts.session_bounds(rows, "file_hash", with_label=False))
+    bounds = stored(ts.session_bounds(rows, "file_hash", with_label=False))
     ts.incomplete_sessions(bounds).write.parquet(f"{work_dir(spark, 'complete-sessions')}/dropped")
     return ts.drop_incomplete_sessions(rows, "file_hash", bounds=bounds)
 
@@ -149,13 +149,13 @@ def sampling_rate_gate(spark: SparkSession, root: str) -> DataFrame:
 def resample_mean(spark: SparkSession, root: str) -> DataFrame:
     """20 ms bucket means of the sessions the gate sends to resampling."""
     p = prepare(_samples(spark, root), _cfg())
-    return ts.resample_mean(p.cropped, p.gate, p.cfg, small=p.small)
+    return ts.resample_mean(p.cropped, p.gate, p.cfg)
 
 
 def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
     """The complete 50 Hz grid of resampled sessions, empty buckets filled from the next one."""
     p = prepare(_samples(spark, root), _cfg())
-    means = ts.resample_mean(p.cropped, p.gate, p.cfg, keep_chunk=True, small=p.small)
+    means = ts.resample_mean(p.cropped, p.gate, p.cfg, keep_chunk=True)
     return ts.backfill_gaps(means, p.cfg).select("session_id", "time_ns", "filled", *CHANNELS)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actilake.config import PrepConfig
-from actilake.functions.joins import checked, hint, small_side
+from actilake.functions.joins import stored
 from actilake.schema import CHANNELS
 
 
@@ -39,7 +39,7 @@ def drop_incomplete_sessions(samples: DataFrame, key: str = "file_hash", channel
                              bounds: DataFrame | None = None) -> DataFrame:
     """Distinct rows of the sessions in which no row has a null or NaN channel."""
     bounds = bounds if bounds is not None else session_bounds(samples, key, channels, False)
-    complete = small_side(bounds.where(~F.col("incomplete")).select(key))
+    complete = stored(bounds.where(~F.col("incomplete")).select(key))
     return samples.join(complete, key, "left_semi").dropDuplicates([key, "time_ns"])
 
 
@@ -53,7 +53,7 @@ def crop_sessions(samples: DataFrame, cfg: PrepConfig = PrepConfig(), key: str =
     """Keep t0 + start <= time <= t1 - end per session; shorter sessions give no rows."""
     bounds = bounds if bounds is not None else session_bounds(samples, key, with_label=False)
     span = cfg.crop_start_ns + cfg.crop_end_ns
-    keep = small_side(
+    keep = stored(
         bounds.where(F.col("t1") - F.col("t0") >= F.lit(span))
         .select(key, (F.col("t0") + F.lit(cfg.crop_start_ns)).alias("_lo"),
                 (F.col("t1") - F.lit(cfg.crop_end_ns)).alias("_hi")))
@@ -64,7 +64,7 @@ def crop_sessions(samples: DataFrame, cfg: PrepConfig = PrepConfig(), key: str =
 
 def head_seconds(samples: DataFrame, seconds: float = 10.0, key: str = "file_hash") -> DataFrame:
     """Distinct samples within the first `seconds` of each session, both ends inclusive."""
-    starts = small_side(samples.groupBy(key).agg(F.min("time_ns").alias("_t0")))
+    starts = stored(samples.groupBy(key).agg(F.min("time_ns").alias("_t0")))
     limit = round(seconds * 1_000_000_000)
     return (samples.join(starts, key)
             .where(F.col("time_ns") <= F.col("_t0") + F.lit(limit))
@@ -81,9 +81,8 @@ def rate_gate(cropped: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "se
     samples is resampled. Two partial aggregates: first/last, then the smallest later time.
     """
     times = cropped.select(key, "time_ns")
-    first, small = checked(times.groupBy(key).agg(F.min("time_ns").alias("first_ns"),
-                                                  F.max("time_ns").alias("last_ns")))
-    second = (times.join(hint(first.select(key, "first_ns"), small), key)
+    first = stored(times.groupBy(key).agg(F.min("time_ns").alias("first_ns"), F.max("time_ns").alias("last_ns")))
+    second = (times.join(first.select(key, "first_ns"), key)
               .where(F.col("time_ns") > F.col("first_ns"))
               .groupBy(key).agg(F.min("time_ns").alias("second_ns")))
     step = F.lit(cfg.step_ns)
@@ -98,14 +97,13 @@ def rate_gate(cropped: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "se
                     "first_ns", "last_ns"))
 
 
-def _bucketed(cropped: DataFrame, gate: DataFrame, decision: str, cfg: PrepConfig,
-              key: str, small: bool | None = None) -> DataFrame:
-    """Cropped rows of sessions with `decision`, with bucket and chunk, hash-partitioned by
+def _bucketed(cropped: DataFrame, gate: DataFrame, decisions: tuple[str, ...], cfg: PrepConfig, key: str) -> DataFrame:
+    """Cropped rows of sessions with one of the decisions, with bucket and chunk, hash-partitioned by
     (session, chunk) so de-duplication, bucket means and grid completion share one shuffle.
-    `small` says whether the gate table was proven small (None: check it here)."""
-    chosen = gate.where(F.col("decision") == decision).select(key, "first_ns", "last_ns")
-    sessions = small_side(chosen) if small is None else hint(chosen, small)
-    rows = (cropped.join(sessions, key)
+    `own_rate` marks sessions that are used at their own rate."""
+    chosen = gate.where(F.col("decision").isin(*decisions)).select(
+        key, "first_ns", "last_ns", (F.col("decision") == "pass").alias("own_rate"))
+    rows = (cropped.join(chosen, key)
             .withColumn("bucket", F.expr(f"(time_ns - first_ns) div {cfg.step_ns}"))
             .withColumn("chunk", F.expr(f"bucket div {cfg.grid_chunk}")))
     return rows.repartition(key, "chunk")
@@ -113,15 +111,16 @@ def _bucketed(cropped: DataFrame, gate: DataFrame, decision: str, cfg: PrepConfi
 
 def resample_mean(cropped: DataFrame, gate: DataFrame, cfg: PrepConfig = PrepConfig(),
                   key: str = "session_id", channels=CHANNELS, keep_chunk: bool = False,
-                  small: bool | None = None) -> DataFrame:
+                  decisions: tuple[str, ...] = ("resample",)) -> DataFrame:
     """Mean of each channel per non-empty bucket of `step_ns`, anchored at the first cropped
-    sample; left-closed, labelled by its start time. Repeated samples count once."""
-    rows = _bucketed(cropped, gate, "resample", cfg, key, small)
-    distinct = rows.dropDuplicates([key, "chunk", "bucket", "time_ns"])
-    means = distinct.groupBy(key, "chunk", "bucket").agg(
-        F.min("first_ns").alias("first_ns"), F.min("last_ns").alias("last_ns"),
+    sample; left-closed, labelled by its start time. Repeated samples count once. Sessions used at
+    their own rate (if `decisions` has "pass") keep each sample and its time."""
+    rows = _bucketed(cropped, gate, decisions, cfg, key)
+    slot = F.when(F.col("own_rate"), F.col("time_ns")).otherwise(F.col("first_ns") + F.col("bucket") * F.lit(cfg.step_ns))
+    distinct = rows.dropDuplicates([key, "chunk", "bucket", "time_ns"]).withColumn("time_ns", slot)
+    means = distinct.groupBy(key, "chunk", "bucket", "time_ns").agg(
+        F.min("first_ns").alias("first_ns"), F.min("last_ns").alias("last_ns"), F.first("own_rate").alias("own_rate"),
         *[F.avg(c).alias(c) for c in channels])
-    means = means.withColumn("time_ns", F.col("first_ns") + F.col("bucket") * F.lit(cfg.step_ns))
     if keep_chunk:
         return means
     return means.select(key, "time_ns", *channels)
@@ -132,10 +131,13 @@ def backfill_gaps(means: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "
     """Complete the grid 0..last bucket: an empty bucket takes the next present bucket's values.
 
     Input is `resample_mean(..., keep_chunk=True)`. Each present bucket emits itself and the
-    empty buckets since the previous present one. The previous present bucket comes from a
-    window over (session, chunk), or for a chunk's first row from a per-chunk table of last
-    buckets ordered per session (one row per chunk).
+    empty buckets since the previous present one, at most `grid_chunk` of them from one array. The
+    previous present bucket comes from a window over (session, chunk), or for a chunk's first row from
+    a per-chunk table of last buckets ordered per session (one row per chunk). Samples of sessions used
+    at their own rate pass unchanged.
     """
+    if "own_rate" not in means.columns:
+        means = means.withColumn("own_rate", F.lit(False)).withColumn("time_ns", F.lit(None).cast("long"))
     in_chunk = Window.partitionBy(key, "chunk").orderBy("bucket")
     chunk_last = means.groupBy(key, "chunk").agg(F.max("bucket").alias("chunk_last"))
     before = (chunk_last
@@ -143,42 +145,34 @@ def backfill_gaps(means: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "
               .select(key, "chunk", "before_chunk"))
     prev = F.coalesce(F.lag("bucket").over(in_chunk), F.col("before_chunk"), F.lit(-1).cast("long"))
     spans = (means.join(before, [key, "chunk"])
-             .withColumn("_from", prev + F.lit(1)))
-    grid = spans.select(
-        key, "chunk", "bucket", "first_ns", "last_ns", *channels,
-        F.explode(F.sequence(F.col("_from"), F.col("bucket"))).alias("grid_bucket"))
+             .withColumn("_from", F.when(F.col("own_rate"), F.col("bucket")).otherwise(prev + F.lit(1))))
+    carried = [key, "time_ns", "own_rate", "bucket", "first_ns", "last_ns", *channels]
+    size = F.lit(cfg.grid_chunk).cast("long")
+    parts = spans.select(*carried, F.explode(F.sequence("_from", "bucket", size)).alias("_from"))
+    grid = parts.select(*carried, F.explode(F.sequence("_from", F.least("bucket", F.col("_from") + size - 1))).alias("grid_bucket"))
     return grid.select(
         key,
-        (F.col("first_ns") + F.col("grid_bucket") * F.lit(cfg.step_ns)).alias("time_ns"),
+        F.when(F.col("own_rate"), F.col("time_ns"))
+        .otherwise(F.col("first_ns") + F.col("grid_bucket") * F.lit(cfg.step_ns)).alias("time_ns"),
         (F.col("grid_bucket") != F.col("bucket")).alias("filled"),
-        *channels, "first_ns", "last_ns")
-
-
-def pass_through(cropped: DataFrame, gate: DataFrame, cfg: PrepConfig = PrepConfig(),
-                 key: str = "session_id", channels=CHANNELS, small: bool | None = None) -> DataFrame:
-    """Distinct cropped samples of sessions already at the target rate, unchanged."""
-    rows = _bucketed(cropped, gate, "pass", cfg, key, small)
-    return (rows.dropDuplicates([key, "chunk", "bucket", "time_ns"])
-            .select(key, "time_ns", F.lit(False).alias("filled"), *channels, "first_ns", "last_ns"))
+        *channels, "first_ns", "last_ns", "own_rate")
 
 
 def session_grid(cropped: DataFrame, gate: DataFrame, cfg: PrepConfig = PrepConfig(),
-                 key: str = "session_id", channels=CHANNELS, small: bool | None = None) -> DataFrame:
+                 key: str = "session_id", channels=CHANNELS) -> DataFrame:
     """Each accepted session's 50 Hz grid: backfilled means, or pass-through samples.
 
     Carries first_ns (grid origin) and span_ns (largest offset on the grid) per row.
     """
-    filled = backfill_gaps(resample_mean(cropped, gate, cfg, key, channels, keep_chunk=True, small=small),
-                           cfg, key, channels)
-    filled = filled.withColumn(
-        "span_ns", F.expr(f"((last_ns - first_ns) div {cfg.step_ns}) * {cfg.step_ns}"))
-    passed = pass_through(cropped, gate, cfg, key, channels, small).withColumn(
-        "span_ns", F.col("last_ns") - F.col("first_ns"))
-    return filled.unionByName(passed).drop("last_ns")
+    means = resample_mean(cropped, gate, cfg, key, channels, keep_chunk=True, decisions=("pass", "resample"))
+    span = F.col("last_ns") - F.col("first_ns")
+    whole_steps = F.expr(f"((last_ns - first_ns) div {cfg.step_ns}) * {cfg.step_ns}")
+    return (backfill_gaps(means, cfg, key, channels)
+            .withColumn("span_ns", F.when(F.col("own_rate"), span).otherwise(whole_steps)).drop("last_ns", "own_rate"))
 
 
 def largest_gaps(cropped: DataFrame, gate: DataFrame, cfg: PrepConfig = PrepConfig(),
-                 key: str = "session_id", small: bool | None = None) -> DataFrame:
+                 key: str = "session_id") -> DataFrame:
     """Per session: distinct cropped samples and the longest time between consecutive ones
     (null under two samples).
 
@@ -186,10 +180,8 @@ def largest_gaps(cropped: DataFrame, gate: DataFrame, cfg: PrepConfig = PrepConf
     gaps inside a chunk come from a window over the chunk, gaps across chunks from a table of
     one row per chunk ordered per session.
     """
-    sessions = gate.select(key, "first_ns")
-    sessions = small_side(sessions) if small is None else hint(sessions, small)
     chunk_ns = cfg.step_ns * cfg.grid_chunk
-    rows = (cropped.select(key, "time_ns").join(sessions, key)
+    rows = (cropped.select(key, "time_ns").join(gate.select(key, "first_ns"), key)
             .withColumn("chunk", F.expr(f"(time_ns - first_ns) div {chunk_ns}"))
             .repartition(key, "chunk")
             .dropDuplicates([key, "chunk", "time_ns"]))
@@ -211,8 +203,9 @@ def window_count(span: Column, cfg: PrepConfig) -> Column:
 
 
 def sliding_segments(grid: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "session_id",
-                     channels=CHANNELS) -> DataFrame:
+                     channels=CHANNELS, only: str | None = None) -> DataFrame:
     """One row per window and sample: windows closed at both ends, anchored at the grid start.
+    `only` names an array column with the window numbers to make; by default all are made.
 
     With length L, stride S and offset d, a sample belongs to windows lo..hi where
     lo = 0 if d <= L else ceil((d - L) / S) and hi = min(n - 1, d div S). The partial tail
@@ -227,8 +220,10 @@ def sliding_segments(grid: DataFrame, cfg: PrepConfig = PrepConfig(), key: str =
     hi = F.least(n - F.lit(1), F.expr(f"(time_ns - first_ns) div {stride}"))
     members = (grid.withColumn("_lo", lo).withColumn("_hi", hi)
                .where((d >= 0) & (F.col("_lo") <= F.col("_hi"))))
-    out = members.select(
-        key, F.explode(F.sequence("_lo", "_hi")).alias("segment_index"), "time_ns", *channels)
+    windows = F.sequence("_lo", "_hi")
+    if only:
+        windows = F.filter(windows, lambda i: F.array_contains(only, i))
+    out = members.select(key, F.explode(windows).alias("segment_index"), "time_ns", *channels)
     return out.select(
         key, F.col("segment_index").cast("int").alias("segment_index"),
         F.concat(F.col(key), F.lit("_"), F.col("segment_index").cast("string")).alias("segment_id"),

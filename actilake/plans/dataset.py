@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actilake.config import PrepConfig, SplitConfig
-from actilake.functions.joins import materialize, small_side
+from actilake.functions.joins import stored
 from actilake.operators import scaling as sc
 from actilake.operators import splits as sp
 from actilake.operators.correlation import channel_correlations
@@ -93,8 +93,8 @@ def build(spark: SparkSession, samples: DataFrame, prep: PrepConfig = PrepConfig
     from actilake.session import checkpoint_root
     checkpoint_root(spark)
     p = prepare(samples, prep, channels=channels)
-    assigned, _ = materialize(assignment(units(p), split))
-    member = small_side(memberships(assigned, split))
+    assigned = stored(assignment(units(p), split))
+    member = stored(memberships(assigned, split))
     segments, feats = with_features(p.capped_segments(), prep, channels)
     rows = segments.join(member, "session_id").select(
         "session_id", "segment_id", "label", "fold", "split", "time_ns", *channels, *feats)
@@ -154,7 +154,7 @@ def device_label_balance(rows: DataFrame, devices: DataFrame) -> DataFrame:
     supplies almost all examples of a label). A device has few labels, so its total is a window;
     a label may have very many devices, so its total is an aggregate, one row per label and split."""
     from pyspark.sql import Window
-    cells = (rows.join(small_side(devices), "session_id", "left")
+    cells = (rows.join(stored(devices), "session_id", "left")
              .groupBy("fold", "split", "device_id", "label").agg(F.count("*").alias("segments")))
     per_device = Window.partitionBy("fold", "split", "device_id")
     per_label = cells.groupBy("fold", "split", "label").agg(F.sum("segments").alias("of_label")).alias("l")

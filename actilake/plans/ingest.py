@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actilake.functions import paths as P
-from actilake.functions.joins import small_side
+from actilake.functions.joins import stored
 from pyspark.sql import types as T
 
 from actilake.schema import ANDROID_FLIPPED, CHANNELS, MANIFEST_SCHEMA, SENSOR_AXES, SENSORS, STORE_SCHEMA, TAGS
@@ -97,7 +97,7 @@ def align_sensors(spark: SparkSession, files: DataFrame) -> DataFrame:
         & F.coalesce("columns_ok", F.lit(False)) & (F.col("min_rows") == F.col("max_rows")))
     same_times = d.aligned.groupBy("path").agg(F.bool_and("_complete").alias("same")).where("same")
     ok = readable.join(same_times, "path", "left_semi").select("path")
-    return d.aligned.join(small_side(ok), "path", "left_semi").select("path", "time_ns", *CHANNELS)
+    return d.aligned.join(stored(ok), "path", "left_semi").select("path", "time_ns", *CHANNELS)
 
 
 def nan_to_null(col: str):
@@ -139,8 +139,8 @@ class Decoded:
 
     def samples(self, paths: DataFrame | None = None, correct_signs: bool = True) -> DataFrame:
         """Wide samples (path, file_hash, time_ns, tags, channels) of valid archives."""
-        keep = small_side(self.valid_paths() if paths is None else paths)
-        tags = small_side(self.fingerprints().join(keep, "path", "left_semi")
+        keep = stored(self.valid_paths() if paths is None else paths)
+        tags = stored(self.fingerprints().join(keep, "path", "left_semi")
                           .select("path", "file_hash", *TAGS))
         rows = self.aligned.join(tags, "path").select(
             "path", "file_hash", "time_ns", *TAGS, *[nan_to_null(c) for c in CHANNELS])
@@ -244,7 +244,7 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     if manifest is None:
         return samples.limit(0)
     listed = manifest.select("ingest_batch").distinct()
-    return samples.join(small_side(listed), "ingest_batch", "left_semi")
+    return samples.join(stored(listed), "ingest_batch", "left_semi")
 
 
 def ingest(spark: SparkSession, files: DataFrame, store_dir: str,
@@ -264,7 +264,7 @@ def ingest(spark: SparkSession, files: DataFrame, store_dir: str,
         batch = next_batch_id(manifests)
     d = decode(spark, filter_labelled(files).drop("label", "measurement_group"))
     valid = d.fingerprints().join(d.valid_paths(), "path", "left_semi")
-    chosen = small_side(pick_new(valid, manifests))
+    chosen = stored(pick_new(valid, manifests))
     samples = d.samples(chosen.select("path"))
     rows = samples.drop("path").withColumn("ingest_batch", F.lit(batch).cast("long"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actilake.config import DEFAULT_STOP, PrepConfig
-from actilake.functions.joins import checked, hint, materialize
+from actilake.functions.joins import stored
 from actilake.operators import timeseries as ts
 from actilake.operators.smoothing import smooth_segments
 from actilake.schema import CHANNELS
@@ -35,7 +35,6 @@ class Prepared:
     windows: DataFrame      # unsmoothed segment rows
     cfg: PrepConfig
     channels: tuple
-    small: bool = True      # the per-session tables were proven small enough to broadcast
 
     @property
     def segments(self) -> DataFrame:
@@ -70,14 +69,12 @@ class Prepared:
         return cap_session_segments(self.segment_ids(), self.cfg.segment_cap, self.cfg.seed)
 
     def windows_of(self, ids: DataFrame) -> DataFrame:
-        """Unsmoothed segments restricted to `ids` before assembly, so dropped windows are never
-        collected or smoothed. The id table is joined on the assembly keys."""
-        long_rows = ts.sliding_segments(self.grid, self.cfg, "session_id", self.channels)
-        kept = long_rows.join(ids.select("session_id", "segment_index"), ["session_id", "segment_index"], "left_semi")
+        """Unsmoothed segments restricted to `ids`. Samples get the window numbers that their session
+        keeps, so the rows of dropped windows are never made."""
+        chosen = stored(ids.groupBy("session_id").agg(F.collect_set(F.col("segment_index").cast("long")).alias("_kept")))
+        kept = ts.sliding_segments(self.grid.join(chosen, "session_id"), self.cfg, "session_id", self.channels, only="_kept")
         win = whole(ts.assemble_segments(kept, "session_id", self.channels), self.cfg)
-        labels = hint(self.bounds.select("session_id", *(["label"] if "label" in self.bounds.columns else [])),
-                      self.small)
-        win = win.join(labels, "session_id")
+        win = win.join(self.bounds.select("session_id", *(["label"] if "label" in self.bounds.columns else [])), "session_id")
         if "label" not in win.columns:
             win = win.withColumn("label", F.lit(None).cast("string"))
         return win.select("session_id", "segment_index", "segment_id", "label", "time_ns", *self.channels)
@@ -111,26 +108,25 @@ def prepare(samples: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "file
     cfg.validate()
     channels = tuple(channels)
     rows = session_samples(samples, key, channels, with_label, start, stop)
-    bounds, small = checked(ts.session_bounds(rows, "session_id", channels, with_label))
+    bounds = stored(ts.session_bounds(rows, "session_id", channels, with_label))
     span = cfg.crop_start_ns + cfg.crop_end_ns
-    keep = hint(
+    keep = (
         bounds.where(~F.col("incomplete") & (F.col("t1") - F.col("t0") >= F.lit(span)))
         .select("session_id", (F.col("t0") + F.lit(cfg.crop_start_ns)).alias("_lo"),
-                (F.col("t1") - F.lit(cfg.crop_end_ns)).alias("_hi")), small)
+                (F.col("t1") - F.lit(cfg.crop_end_ns)).alias("_hi")))
     cropped = (rows.join(keep, "session_id")
                .where(F.col("time_ns").between(F.col("_lo"), F.col("_hi")))
                .drop("_lo", "_hi"))
-    gate, gate_small = checked(ts.rate_gate(cropped, cfg, "session_id"))
-    grid = ts.session_grid(cropped, gate, cfg, "session_id", channels, gate_small)
+    gate = stored(ts.rate_gate(cropped, cfg, "session_id"))
+    grid = ts.session_grid(cropped, gate, cfg, "session_id", channels)
     windows = whole(ts.assemble_segments(ts.sliding_segments(grid, cfg, "session_id", channels),
                                          "session_id", channels), cfg)
     if with_label:
-        labels = hint(bounds.select("session_id", "label"), small)
-        windows = windows.join(labels, "session_id")
+        windows = windows.join(bounds.select("session_id", "label"), "session_id")
     else:
         windows = windows.withColumn("label", F.lit(None).cast("string"))
     windows = windows.select("session_id", "segment_index", "segment_id", "label", "time_ns", *channels)
-    return Prepared(cropped, bounds, gate, grid, windows, cfg, channels, small)
+    return Prepared(cropped, bounds, gate, grid, windows, cfg, channels)
 
 
 def session_status(bounds: DataFrame, gate: DataFrame, cfg: PrepConfig) -> DataFrame:
@@ -163,7 +159,7 @@ def preparation_report(prepared: Prepared) -> DataFrame:
         F.count("*").alias("sessions"),
         F.sum(F.when(F.col("status") == "segmented", F.coalesce("_segs", F.lit(0))).otherwise(0))
         .cast("long").alias("segments"))
-    report, _ = materialize(report)
+    report = stored(report)
     if report.where((F.col("status") == "segmented") & (F.col("segments") > 0)).isEmpty():
         raise ValueError("preparation produced no segment")
     return report
@@ -189,12 +185,12 @@ def session_quality(prepared: Prepared) -> DataFrame:
     no grid. Every input is a per-session table, so the joins are between small tables.
     """
     gate = prepared.gate.select("session_id", "decision", "period_ns")
-    gaps = ts.largest_gaps(prepared.cropped, prepared.gate, prepared.cfg, "session_id", prepared.small)
+    gaps = ts.largest_gaps(prepared.cropped, prepared.gate, prepared.cfg, "session_id")
     grid = prepared.grid.groupBy("session_id").agg(F.count("*").alias("grid_buckets"),
                                                   F.count_if(F.col("filled")).alias("filled_buckets"))
     labels = prepared.sessions().select("session_id", "label")
     out = (gate.join(gaps, "session_id").join(grid, "session_id", "left")
-           .join(hint(labels, prepared.small), "session_id", "left"))
+           .join(labels, "session_id", "left"))
     buckets = F.coalesce(F.col("grid_buckets"), F.lit(0)).cast("long")
     filled = F.coalesce(F.col("filled_buckets"), F.lit(0)).cast("long")
     return out.select("session_id", "label", "decision", "period_ns", "cropped_samples", "largest_gap_ns",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from actilake.functions.joins import small_side
+from actilake.functions.joins import stored
 from actilake.functions.timeutil import utc_text, utc_timestamp
 from actilake.schema import FLAT_CHANNELS
 
@@ -48,7 +48,7 @@ def convert_flat_export(flat: DataFrame) -> DataFrame:
             .where(F.col("_ts").isNotNull() & (F.unix_micros("_ts") > 0))
             .withColumn("time_ns", F.unix_micros("_ts") * F.lit(1000))
             .dropDuplicates(["filename", "time_ns"]))
-    firsts = small_side(rows.groupBy("filename").agg(
+    firsts = stored(rows.groupBy("filename").agg(
         utc_text(F.min("_ts"), "yyyy-MM-dd_HH-mm-ss").alias("recording_time")))
     return rows.join(firsts, "filename").select(
         "filename", "time_ns", F.trim("activity").alias("activity"), "person", "recording_time",
