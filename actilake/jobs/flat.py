@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actilake.config import PrepConfig
+from actilake.config import DEFAULT_STOP, PrepConfig
 from actilake.functions.paths import label_from_text
 from actilake.plans.prepare import prepare
 from actilake.schema import FLAT_CHANNELS
@@ -27,10 +27,10 @@ def export_recordings(spark: SparkSession, root: str) -> DataFrame:
     return FE.check_unique_names(FE.export_recordings(FE.convert_flat_export(_flat(spark, root))))
 
 
-def flat_export_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled, smoothed 5 s segments of the twelve exported channels, straight from the export."""
+def flat_export_segments(spark: SparkSession, root: str, stop=DEFAULT_STOP) -> DataFrame:
+    """Labelled, smoothed 5 s segments of the twelve exported channels, straight from the export, up to `stop`."""
     rows = FE.convert_flat_export(_flat(spark, root))
     labelled = rows.withColumn("label", label_from_text(F.trim(F.col("activity")))).where(F.col("label").isNotNull())
     p = prepare(labelled.select("filename", "time_ns", "label", *FLAT_CHANNELS), PrepConfig(),
-                key="filename", channels=FLAT_CHANNELS)
+                key="filename", channels=FLAT_CHANNELS, stop=stop)
     return p.segments

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actilake.config import PrepConfig, SplitConfig
+from actilake.config import DEFAULT_STOP, PrepConfig, SplitConfig
 from actilake.functions.joins import stored
 from actilake.operators import scoring as S
 from actilake.operators.scaling import apply_constants
@@ -98,8 +99,13 @@ def model_store(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def _holdout(spark: SparkSession, root: str, split: SplitConfig = SplitConfig()):
-    return D.build(spark, read_table(spark, root, "sensor_samples"), PrepConfig(), split)
+def _holdout(spark: SparkSession, root: str, split: SplitConfig = SplitConfig(), prep: PrepConfig = PrepConfig()):
+    return D.build(spark, read_table(spark, root, "sensor_samples"), prep, split)
+
+
+def _settings(prep: PrepConfig, features: tuple) -> dict:
+    """What a saved model keeps, so that prediction prepares recordings in the same way."""
+    return {"preprocessing": asdict(prep), "rate_hz": prep.rate_hz, "window": prep.window_samples, "features": features}
 
 
 def _scaler_of(stats: DataFrame, fold=None, scope: str = "train") -> dict:
@@ -107,26 +113,27 @@ def _scaler_of(stats: DataFrame, fold=None, scope: str = "train") -> dict:
     return {r["channel"]: (r["center"], r["scale"]) for r in rows.collect()}
 
 
-def train_logistic(spark: SparkSession, root: str) -> DataFrame:
-    """Multinomial logistic regression on train, saved with its scaler; labels test segments."""
-    ds = _holdout(spark, root)
-    rows = T.with_features(ds.rows)
+def train_logistic(spark: SparkSession, root: str, prep: PrepConfig = PrepConfig()) -> DataFrame:
+    """Multinomial logistic regression on train, saved with its scaler and preparation; labels test segments."""
+    ds = _holdout(spark, root, prep=prep)
+    rows = T.with_features(ds.rows, features=ds.features)
     train = rows.where(F.col("split") == "train")
     model = T.fit_logistic(train, rows.where(F.col("split") == "validate"))
-    linear = T.to_linear_model(model, "log_reg_trained", 1, _scaler_of(ds.stats))
+    linear = T.to_linear_model(model, "log_reg_trained", 1, _scaler_of(ds.stats), **_settings(prep, ds.features))
     R.save_model(spark, linear, work_dir(spark, "models"))
     test = rows.where(F.col("split") == "test")
     return T.predict(model, test).select("segment_id", "label", "prediction")
 
 
-def train_neural(spark: SparkSession, root: str) -> DataFrame:
+def train_neural(spark: SparkSession, root: str, prep: PrepConfig = PrepConfig()) -> DataFrame:
     """Multilayer perceptron on train, checkpoint by validation F1, saved with its scaler; labels test
     segments."""
-    ds = _holdout(spark, root)
-    rows = T.with_features(ds.rows)
+    ds = _holdout(spark, root, prep=prep)
+    rows = T.with_features(ds.rows, features=ds.features)
     model = T.fit_mlp(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validate"),
-                      n_features=PrepConfig().window_samples * len(CHANNELS))
-    R.save_model(spark, T.to_network_model(model, "perceptron_trained", 1, _scaler_of(ds.stats)), work_dir(spark, "models"))
+                      n_features=prep.window_samples * len(CHANNELS) + len(ds.features))
+    network = T.to_network_model(model, "perceptron_trained", 1, _scaler_of(ds.stats), **_settings(prep, ds.features))
+    R.save_model(spark, network, work_dir(spark, "models"))
     return T.predict(model, rows.where(F.col("split") == "test")).select("segment_id", "label", "prediction")
 
 
@@ -144,21 +151,21 @@ def cross_validate(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return spark.createDataFrame(results, "fold int, segments bigint, accuracy double, weighted_f1 double")
 
 
-def refit_and_test(spark: SparkSession, root: str) -> DataFrame:
+def refit_and_test(spark: SparkSession, root: str, prep: PrepConfig = PrepConfig()) -> DataFrame:
     """Fit on train_all with the train_all scaler, save it, evaluate once on test."""
-    ds = _holdout(spark, root)
-    rows = T.with_features(ds.rows)
+    ds = _holdout(spark, root, prep=prep)
+    rows = T.with_features(ds.rows, features=ds.features)
     model = T.fit_logistic(rows.where(F.col("split") == "train_all"))
-    linear = T.to_linear_model(model, "log_reg_refit", 1, _scaler_of(ds.stats, scope="train_all"))
+    linear = T.to_linear_model(model, "log_reg_refit", 1, _scaler_of(ds.stats, scope="train_all"), **_settings(prep, ds.features))
     R.save_model(spark, linear, work_dir(spark, "models"))
     return T.evaluate(model, rows.where(F.col("split") == "test"))
 
 
-def predict_recordings(spark: SparkSession, root: str) -> DataFrame:
-    """One activity per valid archive of the drop folder under the newest log_reg model. The other
-    archives are written with their reasons as the table `rejects` of the job's folder."""
+def predict_recordings(spark: SparkSession, root: str, stop=DEFAULT_STOP) -> DataFrame:
+    """One activity per valid archive of the drop folder under the newest log_reg model, from its samples
+    before `stop`. The other archives are written with their reasons as the table `rejects` of the job's folder."""
     model = R.pick_model(_registry(spark, root), "log_reg", None)
-    found = predict_files(spark, read_table(spark, root, "recording_files"), model)
+    found = predict_files(spark, read_table(spark, root, "recording_files"), model, stop)
     found.rejects.write.parquet(os.path.join(work_dir(spark, "predictions"), "rejects"))
     return found.rows
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from actilake.operators.scaling import apply_constants
+from actilake.operators.scaling import affine, apply_constants
 from actilake.schema import CHANNELS, LABELS
 from actilake.sources.registry import LinearModel
 
@@ -31,20 +31,23 @@ def one_hot(idx: Column, width: int = len(LABELS), dtype: str = "float") -> Colu
 
 def linear_logits_udf(spark, model: LinearModel):
     """Arrow-batched logits of a linear model over the segment channel arrays, in the model's
-    channel order: bias + W @ x, x the time-major flattening (t * C + c) of the segment."""
+    channel order: bias + W @ x, x the time-major flattening (t * C + c) of the segment, followed by the
+    model's features if it has any (an array column after those of the channels)."""
+    n_channels = len(model.channels)
     params = spark.sparkContext.broadcast((np.asarray(model.weights, dtype=float),
                                            np.asarray(model.bias, dtype=float), int(model.window_samples)))
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def logits(*cols: pd.Series) -> pd.Series:
         w, b, window = params.value
+        extra, cols = cols[n_channels:], cols[:n_channels]
         size = len(cols[0])
         out = np.empty(size, dtype=object)
         ok = [i for i in range(size)
               if all(col.iat[i] is not None and len(col.iat[i]) == window for col in cols)]
         if ok:
             x = np.stack([np.vstack([np.asarray(col.iat[i], dtype=float) for i in ok]) for col in cols], axis=2)
-            flat = x.reshape(len(ok), -1)
+            flat = np.hstack([x.reshape(len(ok), -1), *(np.vstack([f.iat[i] for i in ok]) for f in extra)])
             res = flat @ w.T + b
             for j, i in enumerate(ok):
                 out[i] = res[j].tolist()
@@ -56,23 +59,33 @@ def linear_logits_udf(spark, model: LinearModel):
     return logits.asNondeterministic()
 
 
-def segment_vector(channels=CHANNELS) -> Column:
-    """A segment's channel arrays as one vector, time-major (t * C + c)."""
+def feature_array(features) -> Column:
+    """Scaled features of a segment as an array. One without a value, such as the correlation of a constant
+    channel, counts as 0."""
+    return F.array(*[F.coalesce(F.nanvl(F.col(f).cast("double"), F.lit(0.0)), F.lit(0.0)) for f in features])
+
+
+def segment_vector(channels=CHANNELS, features=()) -> Column:
+    """A segment's channel arrays as one vector, time-major (t * C + c), followed by its features."""
     zipped = F.arrays_zip(*[F.col(c) for c in channels])
-    return array_to_vector(F.flatten(F.transform(zipped, lambda s: F.array(*[s[c].cast("double") for c in channels]))))
+    samples = F.flatten(F.transform(zipped, lambda s: F.array(*[s[c].cast("double") for c in channels])))
+    return array_to_vector(F.concat(samples, feature_array(features)) if features else samples)
 
 
 def score_segments(segments: DataFrame, model: LinearModel, keep=("segment_id",)) -> DataFrame:
-    """Scale by the model's statistics (matched by channel name), then logits, class id
-    (argmax, lowest id on ties) and the decoded prediction."""
-    scaled = apply_constants(segments, model.scaler_values(), model.channels)
+    """Scale by the model's statistics (matched by name), then logits, class id (argmax, lowest id on ties)
+    and the decoded prediction. The segments must have the columns of the model's features."""
+    values = model.scaler_values()
+    scaled = apply_constants(segments, values, model.channels).withColumns(
+        {f: affine(*map(F.lit, values[f]))(F.col(f)) for f in model.features})
     if model.network is not None:
-        inputs = scaled.select(*keep, segment_vector(model.channels).alias(model.network.getFeaturesCol()))
+        inputs = scaled.select(*keep, segment_vector(model.channels, model.features).alias(model.network.getFeaturesCol()))
         scored = model.network.transform(inputs).select(
             *keep, vector_to_array(model.network.getRawPredictionCol()).alias("logits"))
     else:
         fn = linear_logits_udf(segments.sparkSession, model)
-        scored = scaled.select(*keep, fn(*[F.col(c) for c in model.channels]).alias("logits"))
+        inputs = [*map(F.col, model.channels), *([feature_array(model.features)] if model.features else [])]
+        scored = scaled.select(*keep, fn(*inputs).alias("logits"))
     cls = (F.array_position(F.col("logits"), F.array_max("logits")) - 1).cast("int")
     return scored.select(*keep, "logits", cls.alias("class_id"),
                          decode_label(cls, model.labels).alias("prediction"))

@@ -70,7 +70,7 @@ class Dataset:
     unscaled: DataFrame    # the same rows before scaling
     stats: DataFrame       # fold, scope, channel, kind, center, scale
     assigned: DataFrame    # per session split or fold
-    value_columns: tuple   # array channels followed by scalar feature columns
+    features: tuple        # names of the scalar feature columns after the channel arrays
 
 
 def with_features(segments: DataFrame, prep: PrepConfig, channels=CHANNELS) -> tuple[DataFrame, list[str]]:
@@ -102,7 +102,7 @@ def build(spark: SparkSession, samples: DataFrame, prep: PrepConfig = PrepConfig
     fit_rows = unscaled.where(F.col("split").isin("train", "train_all")).withColumn("scope", scope_of())
     stats = fit_dataset_scaler(fit_rows, split.scaler, channels, feats)
     scaled = apply_dataset_scaler(unscaled, stats, channels, feats)
-    return Dataset(scaled, unscaled, stats, assigned, tuple(channels) + tuple(feats))
+    return Dataset(scaled, unscaled, stats, assigned, tuple(feats))
 
 
 def fit_dataset_scaler(fit_rows: DataFrame, kind: str, channels, feats) -> DataFrame:

@@ -17,6 +17,7 @@ from actilake.config import DEFAULT_STOP, PrepConfig
 from actilake.functions import paths as P
 from actilake.operators.scoring import majority_vote, score_segments
 from actilake.plans import ingest as I
+from actilake.plans.dataset import with_features
 from actilake.plans.prepare import prepare
 from actilake.sources.registry import LinearModel
 
@@ -41,7 +42,8 @@ def predict_recordings(spark: SparkSession, files: DataFrame, model: LinearModel
     samples = d.samples(valid, correct_signs=True)
     cfg = model_config(model)
     p = prepare(samples, cfg, key="path", channels=tuple(model.channels), with_label=False, stop=stop)
-    scored = score_segments(p.capped_segments(), model, keep=("session_id",))
+    segments, _ = with_features(p.capped_segments(), cfg, tuple(model.channels))
+    scored = score_segments(segments, model, keep=("session_id",))
     counts = scored.groupBy("session_id").agg(F.count("*").cast("int").alias("segments"))
     votes = majority_vote(scored, "session_id")
     per = counts.join(votes, "session_id", "left").withColumnRenamed("session_id", "path")

@@ -19,9 +19,9 @@ from actilake.schema import CHANNELS, LABELS
 from actilake.sources.registry import LinearModel
 
 
-def with_features(rows: DataFrame, channels=CHANNELS) -> DataFrame:
-    """Add `features` (flattened segment as a vector) and `label_idx` (class id as double)."""
-    return rows.withColumn("features", segment_vector(channels)).withColumn(
+def with_features(rows: DataFrame, channels=CHANNELS, features=()) -> DataFrame:
+    """Add `features` (flattened segment and its feature columns as a vector) and `label_idx` (class id as double)."""
+    return rows.withColumn("features", segment_vector(channels, features)).withColumn(
         "label_idx", label_id(F.col("label")).cast("double"))
 
 
@@ -124,10 +124,10 @@ def evaluate(model, rows: DataFrame) -> DataFrame:
 
 
 def to_linear_model(model, name: str, version: int, scaler: dict[str, tuple[float, float]],
-                    channels=CHANNELS, rate_hz: int = 50, window: int = 251, preprocessing=None) -> LinearModel:
+                    channels=CHANNELS, rate_hz: int = 50, window: int = 251, preprocessing=None, features=()) -> LinearModel:
     """A fitted logistic regression as a saved linear model: weights padded to all classes
-    (absent classes get a bias that never wins), with its scaler and channel order."""
-    n_in = window * len(channels)
+    (absent classes get a bias that never wins), with its scaler and the order of channels and features."""
+    n_in = window * len(channels) + len(features)
     weights = np.zeros((len(LABELS), n_in))
     bias = np.full(len(LABELS), -1e9)
     if isinstance(model, int):
@@ -136,10 +136,10 @@ def to_linear_model(model, name: str, version: int, scaler: dict[str, tuple[floa
         coef, icpt = linear_weights(model)
         weights[: coef.shape[0]] = coef
         bias[: icpt.shape[0]] = icpt
-    center = [scaler.get(c, (0.0, 1.0))[0] for c in channels]
-    scale = [scaler.get(c, (0.0, 1.0))[1] for c in channels]
+    center = [scaler.get(c, (0.0, 1.0))[0] or 0.0 for c in (*channels, *features)]  # none for a column without values
+    scale = [scaler.get(c, (0.0, 1.0))[1] for c in (*channels, *features)]
     return LinearModel(name, version, list(channels), list(LABELS), center, scale, weights, bias,
-                       rate_hz, window, "linear", dict(preprocessing or {}))
+                       rate_hz, window, "linear", dict(preprocessing or {}), list(features))
 
 
 def to_network_model(model, name: str, version: int, scaler: dict[str, tuple[float, float]], **settings) -> LinearModel:

@@ -33,11 +33,12 @@ class LinearModel:
     window_samples: int = 251
     kind: str = "linear"
     preprocessing: dict = field(default_factory=dict)
+    features: list = field(default_factory=list)     # scalar columns after the samples; scaled like channels
     network: MultilayerPerceptronClassificationModel | None = None    # takes the place of weights and bias
 
     def scaler_values(self) -> dict[str, tuple[float, float]]:
         out = {}
-        for c, a, b in zip(self.channels, self.center, self.scale):
+        for c, a, b in zip([*self.channels, *self.features], self.center, self.scale):
             out[c] = (float(a), 1.0 if b in (None, 0, 0.0) else float(b))
         return out
 
@@ -50,7 +51,7 @@ def model_from_row(row) -> LinearModel:
         labels=list(d["labels"]), center=list(d["center"]), scale=list(d["scale"]),
         weights=np.asarray(d["weights"], dtype=float), bias=np.asarray(d["bias"], dtype=float),
         rate_hz=int(d["rate_hz"]), window_samples=int(d["window_samples"]), kind=d.get("kind", "linear"),
-        preprocessing=json.loads(prep) if prep else {})
+        preprocessing=json.loads(prep) if prep else {}, features=list(d.get("features") or []))
 
 
 def pick_model(registry: DataFrame, model_name: str, version: int | None = None) -> LinearModel:
@@ -74,14 +75,14 @@ def save_model(spark: SparkSession, model: LinearModel, store_dir: str) -> str:
     row = {
         "model_name": model.model_name, "kind": model.kind, "rate_hz": model.rate_hz,
         "window_samples": model.window_samples, "channels": list(model.channels),
-        "labels": list(model.labels), "center": [float(x) for x in model.center],
+        "features": list(model.features), "labels": list(model.labels), "center": [float(x) for x in model.center],
         "scale": [float(x) for x in model.scale],
         "weights": [[float(x) for x in r] for r in np.asarray(model.weights)],
         "bias": [float(x) for x in np.asarray(model.bias)],
         "preprocessing": json.dumps(model.preprocessing, sort_keys=True),
     }
     schema = ("model_name string, kind string, rate_hz int, window_samples int, channels array<string>, "
-              "labels array<string>, center array<double>, scale array<double>, weights array<array<double>>, "
+              "features array<string>, labels array<string>, center array<double>, scale array<double>, weights array<array<double>>, "
               "bias array<double>, preprocessing string")
     spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(target)
     return target

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from actilake.config import DEFAULT_STOP
+from actilake.functions.joins import stored
 from actilake.plans import ingest as I
 from actilake.plans.predict import predict_recordings
 from actilake.schema import BINARY_FILE_SCHEMA
@@ -89,6 +90,20 @@ def start_deduplicate(spark: SparkSession, files: DataFrame, out_dir: str, check
     return _trigger(writer, interval).start()
 
 
+def unscored(batch: DataFrame, done: DataFrame | None) -> DataFrame:
+    """One row for each path of the batch that `done` does not list. Paths are compared without the archives'
+    contents; only archives that came more than once under one path are shuffled."""
+    paths = batch.groupBy("path").count()
+    if done is not None:
+        paths = paths.join(done.select("path"), "path", "left_anti")
+    paths = stored(paths)
+    once = batch.join(paths.where("count = 1"), "path", "left_semi")
+    repeated = paths.where("count > 1")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(batch.join(repeated, "path", "left_semi").dropDuplicates(["path"]))
+
+
 def start_predict(spark: SparkSession, files: DataFrame, model: LinearModel, out_dir: str, checkpoint: str,
                   interval: str | None = None, stop=DEFAULT_STOP) -> StreamingQuery:
     """Score each new archive path once and append its prediction to `<out_dir>/predictions`; archives
@@ -98,10 +113,7 @@ def start_predict(spark: SparkSession, files: DataFrame, model: LinearModel, out
     def handle(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
         done = _epoch_output(scored, int(epoch), session)
-        todo = batch.dropDuplicates(["path"])
-        if done is not None:
-            todo = todo.join(done.select("path"), "path", "left_anti")
-        found = predict_recordings(session, todo, model, stop)
+        found = predict_recordings(session, unscored(batch, done), model, stop)
         _write_epoch(found.rejects, rejected, int(epoch))
         _write_epoch(found.rows, scored, int(epoch))
 

@@ -56,6 +56,13 @@ def test_prediction_stream_scores_each_path_once(spark, model, tmp_path):
     _check(spark.read.parquet(f"{out}/predictions"), spark.read.parquet(f"{out}/rejects"))
 
 
+def test_repeated_and_scored_paths_are_scored_once(spark):
+    batch = files_frame(spark, [FILES[0], FILES[0], FILES[1], FILES[2]])
+    done = spark.createDataFrame([("upload.zip",)], "path string")
+    assert sorted(r.path for r in DF.unscored(batch, done).collect()) == ["raw/1/walking_bad.zip", "raw/1/walking_long.zip"]
+    assert DF.unscored(batch, None).count() == 3
+
+
 def test_dropped_sessions_have_reasons(spark):
     short = session_rows("short", label="walking", seconds=3, rate_hz=50, start_ns=1_770_000_000_000_000_000)
     holey = session_rows("holey", label="walking", seconds=30, rate_hz=50, start_ns=1_770_000_000_000_000_000)

@@ -8,8 +8,10 @@ from actilake.config import PrepConfig, SplitConfig
 from actilake.operators.scoring import score_segments
 from actilake.plans import dataset as D
 from actilake.plans import training as T
+from actilake.plans.predict import predict_recordings
 from actilake.schema import CHANNELS, LABELS
 from actilake.sources import registry as R
+from tests.archives import archive, files_frame
 from tests.synth import session_rows, store_frame
 
 
@@ -72,3 +74,38 @@ def test_mlp_learns_and_round_trips(spark, dataset, tmp_path):
     saved = {r["segment_id"]: r["prediction"] for r in scored.collect()}
     fitted = {r["segment_id"]: r["prediction"] for r in T.predict(model, test).collect()}
     assert np.mean([saved[k] == fitted[k] for k in fitted]) >= 0.95
+
+
+def test_model_with_features_is_saved_and_predicts_recordings(spark, tmp_path):
+    prep = PrepConfig(correlation_features=True)
+    frames = []
+    for k, label in enumerate(LABELS[:2]):
+        for i in range(4):
+            f = session_rows(f"{label}-{i}", label=label, seconds=26, rate_hz=50, noise=0.3, seed=10 * k + i,
+                             start_ns=1_770_000_000_000_000_000 + (10 * k + i) * 10**11)
+            for c in CHANNELS[:6]:
+                f[c] += 2 * k
+            frames.append(f)
+    ds = D.build(spark, store_frame(spark, frames), prep, SplitConfig(validation_size=0.25, test_size=0.25))
+    assert len(ds.features) == len(CHANNELS) * (len(CHANNELS) - 1)
+    rows = T.with_features(ds.rows, features=ds.features)
+    model = T.fit_logistic(rows.where("split = 'train'"))
+    scaler = {r["channel"]: (r["center"], r["scale"]) for r in ds.stats.where("scope = 'train'").collect()}
+    R.save_model(spark, T.to_linear_model(model, "wide", 1, scaler, preprocessing={"correlation_features": True}, features=ds.features), str(tmp_path))
+    loaded = R.load_model(spark, str(tmp_path), "wide")
+    assert loaded.weights.shape[1] == 251 * len(CHANNELS) + len(ds.features)
+    fitted = {r.segment_id: r.prediction for r in T.predict(model, rows.where("split = 'test'")).collect()}
+    saved = {r.segment_id: r.prediction for r in score_segments(ds.unscaled.where("split = 'test'"), loaded).collect()}
+    assert fitted and fitted == saved
+
+
+def test_features_decide_predictions_of_recordings(spark):
+    """A model that looks at one correlation only: its sign turns the answer."""
+    feature, n = "accelerometer_z_accelerometer_y_correlation", len(CHANNELS)
+    files = files_frame(spark, [("upload.zip", archive(seconds=20), "2026-02-03T00:00:00")])  # the two correlate with 0.54
+    for sign, expected in ((1.0, "running"), (-1.0, "walking")):
+        weights = np.zeros((len(LABELS), 251 * n + 1))
+        weights[LABELS.index("running"), -1], weights[LABELS.index("walking"), -1] = sign, -sign
+        model = R.LinearModel("one feature", 1, list(CHANNELS), list(LABELS), [0.0] * (n + 1), [1.0] * (n + 1), weights,
+                              np.zeros(len(LABELS)), preprocessing={"correlation_features": True}, features=[feature])
+        assert [r.prediction for r in predict_recordings(spark, files, model).rows.collect()] == [expected]
