@@ -25,7 +25,6 @@ TAGS: tuple[str, ...] = (
 
 # Fixed class ids of the five activities (not frequency ordered).
 LABELS: tuple[str, ...] = ("walking", "running", "sitting", "standing", "climbing")
-LABEL_IDS: dict[str, int] = {name: i for i, name in enumerate(LABELS)}
 
 # Sensor CSV members of a recording archive and the value columns each must hold.
 SENSOR_AXES: dict[str, tuple[str, ...]] = {
@@ -37,15 +36,6 @@ SENSOR_AXES: dict[str, tuple[str, ...]] = {
 SENSORS: tuple[str, ...] = tuple(SENSOR_AXES)
 AXIS_COLUMNS: tuple[str, ...] = ("z", "y", "x", "yaw", "qx", "qz", "roll", "qw", "qy", "pitch")
 
-# Metadata.csv header names and the tag each becomes.
-METADATA_FIELDS: dict[str, str] = {
-    "device_name": "device name",
-    "platform": "platform",
-    "app_version": "appVersion",
-    "recording_time": "recording time",
-    "device_id": "device id",
-}
-
 # Channels whose sign Android phones report inverted relative to iOS.
 ANDROID_FLIPPED: tuple[str, ...] = (
     "accelerometer_z", "accelerometer_y", "accelerometer_x",
@@ -71,17 +61,3 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("length", T.LongType()),
     T.StructField("content", T.BinaryType()),
 ])
-
-
-def segment_schema(channels=CHANNELS) -> T.StructType:
-    """Schema of the one-row-per-segment table."""
-    return T.StructType(
-        [
-            T.StructField("session_id", T.StringType()),
-            T.StructField("segment_index", T.IntegerType()),
-            T.StructField("segment_id", T.StringType()),
-            T.StructField("label", T.StringType()),
-            T.StructField("time_ns", T.ArrayType(T.LongType())),
-        ]
-        + [T.StructField(c, T.ArrayType(T.DoubleType())) for c in channels]
-    )

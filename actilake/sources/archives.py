@@ -43,12 +43,15 @@ ARCHIVE_ROWS_SCHEMA = T.StructType(
 )
 
 
-def scan_recordings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `*.zip` at any depth of a drop folder: path, modification_time, length, content."""
-    return (spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.zip")
-            .load(folder))
+def scan_recordings(spark: SparkSession, folder: str, stream: bool = False, max_files: int | None = None) -> DataFrame:
+    """Every `*.zip` at any depth of a drop folder: path, modification_time, length, content. As a stream, the
+    files that land later follow, at most `max_files` in one micro-batch."""
+    reader = (spark.readStream if stream else spark.read).format("binaryFile")
+    reader = (reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.zip"))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
 def zip_listing(files: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from actilake.functions.joins import stored
 from actilake.functions.timeutil import utc_text, utc_timestamp
-from actilake.schema import FLAT_CHANNELS
 
 # Export column -> channel name (orientation z, y, x carry yaw, qx and qz).
 FLAT_COLUMNS: dict[str, str] = {
@@ -101,23 +100,10 @@ def export_recordings(converted: DataFrame) -> DataFrame:
 
 
 def check_unique_names(archives: DataFrame) -> DataFrame:
-    clashes = archives.groupBy("archive_name").count().where(F.col("count") > 1)
-    if not clashes.isEmpty():
-        names = [r["archive_name"] for r in clashes.limit(5).collect()]
-        raise ValueError(f"recordings would overwrite each other's archive: {names}")
+    """The archives, or an error when two have one name. They are built once and written to the shared folder,
+    as a table with a row for each file."""
+    archives = stored(archives)
+    clashes = [r["archive_name"] for r in archives.groupBy("archive_name").count().where(F.col("count") > 1).limit(5).collect()]
+    if clashes:
+        raise ValueError(f"recordings would overwrite each other's archive: {clashes}")
     return archives
-
-
-def write_archives(archives: DataFrame, folder: str) -> None:
-    """Write each archive as a file under `folder` from the executors (a shared file system)."""
-    def write_part(rows):
-        import os
-        os.makedirs(folder, exist_ok=True)
-        for r in rows:
-            with open(os.path.join(folder, r["archive_name"]), "wb") as fh:
-                fh.write(bytes(r["content"]))
-    archives.foreachPartition(write_part)
-
-
-def flat_channels() -> tuple[str, ...]:
-    return FLAT_CHANNELS

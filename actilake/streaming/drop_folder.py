@@ -24,15 +24,6 @@ from actilake.sources.fs import exists
 from actilake.sources.registry import LinearModel
 
 
-def archive_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Stream every *.zip landing at any depth of `folder` as binary file rows."""
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.zip"))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(folder)
-
-
 def table_stream(spark: SparkSession, folder: str, name_glob: str, max_files: int | None = None) -> DataFrame:
     """Stream Parquet files holding binary file rows (path, modification_time, length,
     content), e.g. a landing table exported by another system."""

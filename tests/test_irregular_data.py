@@ -80,3 +80,16 @@ def test_export_times_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got[0] == got[1] == [(1772366400250000000, "2026-03-01_12-00-00")]
+
+
+def test_export_is_read_from_csv_files_and_archives_have_unique_names(spark, tmp_path):
+    from actilake.sources import flat_export as FE
+    line = "{},2026-02-02 00:00:0{}.000,Jogging,subject_001" + ",1.5" * len(FE.FLAT_COLUMNS)
+    header = ",".join(["filename", "timestamp", "activity", "person", *FE.FLAT_COLUMNS])
+    (tmp_path / "one.csv").write_text("\n".join([header, line.format("a", 1), line.format("a", 2)]))
+    converted = convert_flat_export(FE.read_flat_csv(spark, str(tmp_path)))
+    got = FE.check_unique_names(FE.export_recordings(converted)).collect()
+    assert [(r.filename, r.archive_name, r.rows) for r in got] == [("a", "Jogging-2026-02-02_00-00-01.zip", 2)]
+    (tmp_path / "two.csv").write_text("\n".join([header, line.format("b", 1)]))
+    with pytest.raises(ValueError, match="overwrite"):
+        FE.check_unique_names(FE.export_recordings(convert_flat_export(FE.read_flat_csv(spark, str(tmp_path)))))

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from actilake.plans import ingest as I
+from actilake.sources.archives import scan_recordings
 from actilake.streaming import drop_folder as DF
 from tests.archives import archive, files_frame
 
@@ -57,3 +58,21 @@ def test_stream_deduplicate_keeps_first_arrival(spark, tmp_path):
     DF.start_deduplicate(spark, stream, out, ckpt, []).awaitTermination()
     got = {r["path"] for r in DF.read_output(spark, out, "file_hash string, path string, modification_time timestamp").collect()}
     assert got == {"raw/1/walking_a.zip", "raw/2/running_b.zip", "raw/3/sitzen_c.zip"}
+
+
+def test_import_from_a_folder_of_archives(spark, tmp_path):
+    """Archives as files on disk: a stream and a batch over the folder import the same samples."""
+    for path, content, _ in _entries():
+        file = tmp_path / "drop" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    (tmp_path / "drop" / "notes.txt").write_text("not an archive")
+    folder = str(tmp_path / "drop")
+    files = scan_recordings(spark, folder)
+    assert files.count() == len(_entries())
+    batch = I.ingest(spark, files, str(tmp_path / "batch")).samples.drop("ingest_batch")
+    stream = scan_recordings(spark, folder, stream=True, max_files=2)
+    DF.start_ingest(spark, stream, str(tmp_path / "stream"), str(tmp_path / "checkpoint"), []).awaitTermination()
+    streamed = I.read_store(spark, str(tmp_path / "stream"))
+    key = ["file_hash", "time_ns", "label"]
+    assert streamed.count() and sorted(streamed.select(key).collect()) == sorted(batch.select(key).collect())
