@@ -119,7 +119,7 @@ def read_partitions(spark: SparkSession, root: str) -> DataFrame:
     ds = D.build(spark, read_table(spark, root, "sensor_samples"))
     target = os.path.join(work_dir(spark, "partitions"), "data")
     D.write_partitions(ds.rows, target)
-    return D.read_partitions(spark, target, "fit").select("segment_id", "split")
+    return D.read_partitions(spark, target, "fit", schema=ds.rows.schema).select("segment_id", "split")
 
 
 def scale_partitions(spark: SparkSession, root: str) -> DataFrame:

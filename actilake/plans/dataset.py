@@ -215,15 +215,16 @@ PARTITION_SCHEMA_HINT = T.StructType([T.StructField("segment_id", T.StringType()
                                       T.StructField("split", T.StringType())])
 
 
-def read_partitions(spark: SparkSession, target: str, stage: str, fold: int | None = None) -> DataFrame:
+def read_partitions(spark: SparkSession, target: str, stage: str, fold: int | None = None, schema: T.StructType | None = None) -> DataFrame:
     """The rows a training stage needs, by partition pruning: ('fit', fold) gives that fold's
     train and validate (fold None for holdout), 'refit' gives train_all, 'test' gives test.
-    A fold that was not written raises; a dataset that is missing gives no rows."""
+    A fold that was not written raises; a dataset that is missing gives no rows. One that was written
+    without rows has no files to take the columns from, so it needs the `schema`."""
     if stage not in ("fit", "refit", "test"):
         raise ValueError(f"unknown stage {stage!r}")
     if not _exists(spark, target):
         return spark.createDataFrame([], PARTITION_SCHEMA_HINT)
-    df = spark.read.parquet(target)
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(target)
     if stage == "fit" and fold is not None:
         last = df.agg(F.max(F.col("fold").cast("int"))).first()[0]
         if last is None or not 0 <= fold <= last:
