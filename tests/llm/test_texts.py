@@ -208,6 +208,15 @@ def test_language_model_prefers_the_order_it_has_seen(spark):
     assert np.mean(got[:20]) > np.mean(got[20:40]) + 0.1 and got[40] is None
 
 
+def test_rare_words_are_less_probable_than_frequent_ones_of_their_token(spark):
+    # invented words: "zq..." is the first that the network cannot tell from "tree"
+    token = lambda word: language_model.tokens([word.encode()])[0][language_model.REACH]
+    rare = next(w for w in (f"zq{i}" for i in range(10**6)) if token(w) == token("tree"))
+    texts = ["a tree stands here"] * 99 + [f"a {rare} stands here", "a tree stands here"]
+    got = {r.doc_id: r.log_probability for r in language_model.score_documents(table(spark, texts)).collect()}
+    assert got[99] == pytest.approx(got[100] - np.log(100))
+
+
 def test_license_notices(spark):
     texts = [None, "", "Some text.\nReleased under the MIT License!\nMore.", "licensed under the apache license version 2.0", "A license to thrill was released.",
              "x\n\n" + licenses.TEMPLATES["GPL-3.0"][1].replace("; ", ";\n").replace(", ", ",\n") + "\n\ny"]
