@@ -1,8 +1,9 @@
 """Personal data: find it, list its spans and mask it, all in Spark expressions.
 
 Four kinds follow fixed formats: e-mail addresses, IPv4 addresses, card numbers and phone numbers. Other
-secrets have no fixed format. For them, generous patterns propose overlapping spans, boosted trees score
-each by its form and the words around it, and a calibrated threshold decides.
+secrets have no fixed format: keys, national phone numbers, identity and account numbers, written-out addresses.
+For them, generous patterns propose overlapping spans, boosted trees score each by its form and the words around
+it, and a calibrated threshold decides. Proposals that a word announces, or of a usual form, are always taken.
 """
 
 from __future__ import annotations
@@ -28,12 +29,26 @@ _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9][0-9\x01]++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
-#: Proposals for secrets: any run without spaces that holds a digit and is long enough to be a key.
-_TOKEN = r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{8,}+"
-#: Words that announce a secret.
-_ANNOUNCED = r"(?i)(pass|pwd|secret|token|key|auth|credential)[a-z_ -]{0,12}[ ]?[:=][ ]?[\"']?$"
+#: Words that announce a secret, a phone number, and an identity or account number.
+_SECRET_WORD = r"(?i)(pass|pwd|secret|token|key|auth|credential)[a-z_ -]{0,12}[ ]?[:=][ ]?[\"']?$"
+_NUMBER_WORD = r"(?i)\b(phone|tel|telephone|call|fax|mobile|cell|ssn|passport|account|acct|iban|social security|tax id)( number| no)?[ ]?[.:=#]{0,2}[ ]?$"
+_NEVER = r"(?!)"
+#: Proposals, which may overlap: a guard for the whole text, the pattern, what a match must hold, the words that announce it and its usual forms.
+_PROPOSALS = (
+    # any run without spaces that holds a digit and is long enough to be a key
+    (r"[A-Za-z0-9_/+-]{8}", r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{8,}+", r"[0-9]", _SECRET_WORD, _NEVER),
+    # groups of digits: national phone numbers such as (555) 123-4567, identity numbers such as 123-45-6789, account numbers
+    (r"[0-9][0-9 ().-]{5}", r"(?<![A-Za-z0-9+._/-])\(?[0-9][0-9 ().-]{5,24}[0-9](?![A-Za-z0-9_/-])", r"(?:[0-9][^0-9]*+){7}", _NUMBER_WORD,
+     r"^(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})$"),
+    # international account numbers
+    (r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", r"[0-9]", _NUMBER_WORD,
+     r"^[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){1,2}(?: ?[0-9]{4}){2,5}(?: ?[A-Z0-9]{1,3})?$"),
+    # addresses written out, such as name at host dot com
+    (r"(?i)\bdot\b", r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+ ?[(\[]? ?\bat\b ?[)\]]? ?[a-z0-9-]{1,63}+(?: ?[(\[]? ?\bdot\b ?[)\]]? ?[a-z0-9-]{2,63}+){1,4}", r".", _NEVER,
+     r"(?i)dot\b ?[)\]]? ?(?:com|org|net|edu|gov|info|io|[a-z]{2})$"),
+)
 CONTEXT = 32
-NUMBERS = 8  # that describe a proposed secret
+NUMBERS = 9  # that describe a proposed secret
 
 
 def _digits(match: Column) -> Column:
@@ -75,33 +90,43 @@ def fixed_spans(text: Column) -> dict[str, Column]:
 
 
 def candidates(text: Column) -> Column:
-    """Proposed secrets with their form and context: start, end and the numbers that the trees use."""
-    spans = F.when(text.rlike(r"[A-Za-z0-9_/+-]{8}"), matches(text, _TOKEN, lambda m: m.rlike("[0-9]"))).otherwise(F.array().cast(SPAN))
-
-    def describe(span: Column) -> Column:
+    """Proposed secrets with their form and context: start, end, whether they are sure, and the numbers that the trees use."""
+    def describe(span: Column, kind: int, announced: str, usual: str) -> Column:
         value = F.substring(text, span["start"].cast("int") + 1, (span["end"] - span["start"]).cast("int"))
         before = F.when(span["start"] > CONTEXT, F.substring(text, (span["start"] - CONTEXT).cast("int") + 1, F.lit(CONTEXT))).otherwise(F.substring(text, F.lit(1), span["start"].cast("int")))
         count = lambda chars: (F.length(value) - F.length(F.regexp_replace(value, chars, ""))).cast("double")
         size = F.length(value).cast("double")
         distinct = F.size(F.array_distinct(F.split(F.substring(value, 1, 64), ""))).cast("double")
         changes = F.size(F.split(value, r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")).cast("double")
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), before.rlike(_ANNOUNCED).alias("announced"), F.array(
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), (before.rlike(announced) | value.rlike(usual)).alias("sure"), F.array(
             size, count("[0-9]") / size, count("[a-f]") / size, count("[A-Z]") / size, distinct / F.least(size, F.lit(64.0)), changes / size,
-            before.rlike("[:=] ?[\"']?$").cast("double"), before.rlike("[\"']$").cast("double")).alias("x"))
+            before.rlike("[:=] ?[\"']?$").cast("double"), before.rlike("[\"']$").cast("double"), F.lit(float(kind))).alias("x"))
+
+    def proposed(kind: int, guard: str, pattern: str, holds: str, announced: str, usual: str) -> Column:
+        spans = F.when(text.rlike(guard), matches(text, pattern, lambda m: m.rlike(holds))).otherwise(F.array().cast(SPAN))
+        return F.transform(spans, lambda s: describe(s, kind, announced, usual))
+
+    return F.concat(*(proposed(kind, *p) for kind, p in enumerate(_PROPOSALS)))
 
-    return F.transform(spans, describe)
+
+def _overlaps(spans: Column, c: Column) -> Column:
+    return F.exists(spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
 
 
 def train_secret_model(docs: DataFrame, sample: int = 4000) -> BoostedTrees:
     """Boosted trees for secrets, fitted on at most `sample` candidates of the documents.
 
-    Candidates announced by a word such as "password" are the positive examples. That word is not among the
-    features, so the trees learn what such values look like and find them without it.
+    Candidates announced by a word such as "password", or of a usual form, are the positive examples. That word is not
+    among the features, so the trees learn what such values look like and find them without it. Others are negative
+    unless they overlap a positive one or a span of a fixed kind.
     """
-    found = docs.select("doc_id", F.explode(candidates(F.col("text").cast("string"))).alias("c"))
-    drawn = (found.select("c.announced", "c.x", F.xxhash64("doc_id", "c.start").alias("draw")).orderBy("draw", "x").limit(sample).collect())
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    found = docs.select("doc_id", text.alias("text")).withColumn("c", candidates(F.col("text"))).where(F.size("c") > 0)
+    known = F.concat(F.flatten(F.array(*fixed_spans(F.col("text")).values())), F.transform(F.filter("c", lambda c: c["sure"]), lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"))))
+    found = found.withColumn("known", known).select("doc_id", F.explode(F.filter("c", lambda c: c["sure"] | ~_overlaps(F.col("known"), c))).alias("c"))
+    drawn = found.select("c.sure", "c.x", F.xxhash64("doc_id", "c.start").alias("draw")).orderBy("draw", "x").limit(sample).collect()
     x = np.array([r.x for r in drawn], float).reshape(-1, NUMBERS)
-    return BoostedTrees.fit(x, np.array([r.announced for r in drawn], bool))
+    return BoostedTrees.fit(x, np.array([r.sure for r in drawn], bool))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -113,9 +138,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select("doc_id", text.alias("text")).withColumns(fixed_spans(F.col("text")))
     fixed = F.flatten(F.array(*KINDS[:4]))
-    announced = F.filter(candidates(F.col("text")), lambda c: c["announced"] | (model.score(c["x"]) >= model.threshold))
-    free = F.filter(announced, lambda c: ~F.exists(fixed, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    return found.withColumn("secret", F.transform(free, lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"))))
+    taken = F.filter(candidates(F.col("text")), lambda c: c["sure"] | (model.score(c["x"]) >= model.threshold))
+    free = F.transform(F.filter(taken, lambda c: ~_overlaps(fixed, c)), lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end")))
+    found = found.withColumn("secret", F.array_sort(F.array_distinct(free)))
+    inside = lambda c: F.exists("secret", lambda s: (s["start"] <= c["start"]) & (c["end"] <= s["end"]) & (s != c))
+    return found.withColumn("secret", F.when(F.size("secret") > 1, F.filter("secret", lambda c: ~inside(c))).otherwise(F.col("secret")))
 
 
 def _named(kind: str) -> Column:

@@ -160,6 +160,14 @@ def test_personal_data(spark):
     assert masked[0] is None and not any("a@b.c" in (t or "") for t in masked.values())
 
 
+def test_personal_data_without_a_fixed_format(spark):
+    # numbers and addresses made up for the test
+    values = ["555-123-4567", "(555) 123-4567", "123-45-6789", "GB00 TEST 0000 0000 0000 00", "jane at example dot com", "jane [at] mail [dot] example [dot] org"]
+    docs = table(spark, [f"Write to {v} today." for v in values] + ["On 2020-01-02 we met at noon."])
+    masked = [r.text for r in pii.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert not any(v in t for v, t in zip(values, masked)) and masked[-1] == "On 2020-01-02 we met at noon."
+
+
 def test_text_statistics(docs, texts):
     for r in rules.text_statistics(docs).collect():
         text = texts[r.doc_id] or ""
