@@ -54,10 +54,11 @@ class BoostedTrees:
     threshold: float
 
     @classmethod
-    def fit(cls, x: np.ndarray, positive: np.ndarray, trees: int = 20, depth: int = 3, rate: float = 0.3,
+    def fit(cls, x: np.ndarray, positive: np.ndarray, weight: np.ndarray | None = None, trees: int = 20, depth: int = 3, rate: float = 0.3,
             precision: float = 0.98) -> BoostedTrees:
         """Fit on three quarters of the rows; the rest sets the threshold to the lowest with this precision.
 
+        A row's weight is the number of rows it stands for when the threshold is set.
         With fewer than ten examples of either class nothing is ever selected.
         """
         held = np.random.default_rng(3).random(len(x)) < 0.25
@@ -73,7 +74,8 @@ class BoostedTrees:
             sums += _apply(tree, train)
         scores = model.predict(x[held])
         order = np.argsort(-scores, kind="stable")
-        right = np.cumsum(positive[held][order]) / np.arange(1, len(order) + 1)
+        many = (np.ones(len(x)) if weight is None else weight)[held][order]
+        right = np.cumsum(positive[held][order] * many) / np.cumsum(many)
         last = np.append(np.diff(scores[order]) < 0, True)
         good = np.flatnonzero(last & (right >= precision))
         if len(good):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actilake.llm.boosting import BoostedTrees
+from actilake.session import work_dir
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPAN = "array<struct<start:long,end:long>>"
@@ -114,19 +115,25 @@ def _overlaps(spans: Column, c: Column) -> Column:
 
 
 def train_secret_model(docs: DataFrame, sample: int = 4000) -> BoostedTrees:
-    """Boosted trees for secrets, fitted on at most `sample` candidates of the documents.
+    """Boosted trees for secrets, fitted on at most `sample` sure candidates and as many others.
 
     Candidates announced by a word such as "password", or of a usual form, are the positive examples. That word is not
     among the features, so the trees learn what such values look like and find them without it. Others are negative
-    unless they overlap a positive one or a span of a fixed kind.
+    unless they overlap a positive one or a span of a fixed kind. Both are drawn separately, so rare secrets are
+    learned too, and weighted by their numbers when the threshold is set.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select("doc_id", text.alias("text")).withColumn("c", candidates(F.col("text"))).where(F.size("c") > 0)
     known = F.concat(F.flatten(F.array(*fixed_spans(F.col("text")).values())), F.transform(F.filter("c", lambda c: c["sure"]), lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"))))
     found = found.withColumn("known", known).select("doc_id", F.explode(F.filter("c", lambda c: c["sure"] | ~_overlaps(F.col("known"), c))).alias("c"))
-    drawn = found.select("c.sure", "c.x", F.xxhash64("doc_id", "c.start").alias("draw")).orderBy("draw", "x").limit(sample).collect()
-    x = np.array([r.x for r in drawn], float).reshape(-1, NUMBERS)
-    return BoostedTrees.fit(x, np.array([r.sure for r in drawn], bool))
+    path = work_dir(docs.sparkSession, "secret-candidates")
+    found.select("c.sure", "c.x", F.xxhash64("doc_id", "c.start").alias("draw")).write.mode("overwrite").parquet(path)
+    found = docs.sparkSession.read.schema("sure boolean, x array<double>, draw long").parquet(path)
+    many = {r.sure: r["count"] for r in found.groupBy("sure").count().collect()}
+    drawn = {sure: found.where(F.col("sure") == sure).orderBy("draw", "x").limit(sample).collect() for sure in many}
+    rows = [r for part in drawn.values() for r in part]
+    x = np.array([r.x for r in rows], float).reshape(-1, NUMBERS)
+    return BoostedTrees.fit(x, np.array([r.sure for r in rows], bool), np.array([many[r.sure] / len(drawn[r.sure]) for r in rows], float))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -168,6 +168,15 @@ def test_personal_data_without_a_fixed_format(spark):
     assert not any(v in t for v, t in zip(values, masked)) and masked[-1] == "On 2020-01-02 we met at noon."
 
 
+def test_rare_secrets_are_learned(spark):
+    # keys made up for the test, among many dates
+    rng = random.Random(13)
+    key = lambda: "".join(rng.choice("abcdefABCDEF0123456789") for _ in range(32))
+    dates = " ".join(f"20{i % 90 + 10}-0{i % 9 + 1}-1{i % 10}" for i in range(600))
+    docs = table(spark, [f"{dates} password: {key()} end" for _ in range(40)] + [f"note: {key()} there"])
+    assert pii.find_personal_data(docs).where("doc_id = 40").first().secret == [(6, 38)]
+
+
 def test_text_statistics(docs, texts):
     for r in rules.text_statistics(docs).collect():
         text = texts[r.doc_id] or ""
