@@ -34,6 +34,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Split pattern of byte-level BPE vocabularies of this family, as published with them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 300_000
+BROADCAST_ROWS = 4_000_000  # of three numbers each
 GROUPS, SMALL = 30, 1 / 4  # of the grouping scheme; lengths up to SMALL of a sequence only fill gaps
 
 # A single space or line break between two other characters never shares a token with what is before it.
@@ -83,13 +84,15 @@ def encoder(vocabulary: str) -> Encoder:
 
 
 def pieces(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 2, keep_ids: bool = False) -> DataFrame:
-    """Token pieces of every row: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
+    """Token pieces of every row: doc_id, piece, start, length, ids_crc32, earlier (how many pieces of this length the
+    same task has given before) and, if asked for, ids.
 
     A document is its token ids and then end_id. One of more than `length` tokens is cut so that all pieces but the first
     are full. A null or empty text is end_id alone; repeated rows are packed each on their own.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(vocabulary).ids, np.array([end_id], "<u4").tobytes()
+        given = [0] * (length + 1)
         for batch in text_blocks(batches, "text"):
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
@@ -98,12 +101,13 @@ def pieces(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 2
                 edges = [0, *range(first, len(ids) // 4 + 1, length)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:])):
                     part = ids[4 * a : 4 * b]
-                    rows.append((doc, k, a, b - a, zlib.crc32(part), *([part] if keep_ids else [])))
+                    rows.append((doc, k, a, b - a, zlib.crc32(part), given[b - a], *([part] if keep_ids else [])))
+                    given[b - a] += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "earlier", "ids"][: 6 + keep_ids]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, earlier long" + ", ids binary" * keep_ids
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
 
@@ -226,13 +230,14 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 2,
     counts = cut.groupBy("part", "length").count().checkpoint()
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = counts.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
-    here = F.row_number().over(Window.partitionBy("part", "length").orderBy("doc_id", "piece", "ids_crc32")) - 1
-    ranked = cut.withColumn("here", here).join(earlier, ["part", "length"]).withColumn("rank", F.col("here") + F.col("earlier"))
+    first = counts.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    # Pieces with their ids then stay where they are: a row for each length in each partition is small for very many texts.
+    first = F.broadcast(first) if counts.count() <= BROADCAST_ROWS else first
+    ranked = cut.join(first, ["part", "length"]).withColumn("rank", F.col("first") + F.col("earlier"))
     # at most one row for each place in each layout, and layouts follow from the histogram
     where = F.broadcast(places(docs.sparkSession, plan(histogram, length)).withColumnRenamed("length", "n"))
     return (ranked.join(where, (F.col("length") == F.col("n")) & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
-            .select(*cut.drop("part").columns, (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset"))
+            .select(*cut.drop("part", "earlier").columns, (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset"))
 
 
 def vocabulary_path() -> str:
