@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actilake.llm import decontamination, language_model, licenses, packing, pii, quality, rules, simhash, substrings, toxicity
+from actilake.llm import (codes, decontamination, encoding, language_model, licenses, packing, pii, quality, rules, simhash, substrings, toxicity,
+                          whitening)
 from actilake.session import checkpoint_root, configure
 from actilake.tables import read_table
 
@@ -74,3 +75,23 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: SimHash fingerprint of its 3-word shingles, and the group of those within 3 bits."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=3)
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: number of its tokens, a digest of their ids, and a digest of the text decoded from them."""
+    vocabulary = packing.vocabulary_path()
+    tokens = encoding.decode(encoding.encode(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and component: its whitened value and exact deviation from the mean (null beyond 64 bits)."""
+    rows = whitening.whiten(_table(spark, folder, "embeddings"), components=8)
+    return rows.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its code, the error of the code, that of all vectors with its label, and a digest of the codebooks."""
+    rows, book = codes.compress(_table(spark, folder, "embeddings"), parts=8, entries=16, rounds=6)
+    return codes.add_label_errors(rows).select("vec_id", "code", "error", "label_error", F.lit(codes.codebook_digest(book)).alias("codebooks_sha256"))
