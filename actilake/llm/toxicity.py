@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from actilake.llm import ordinal
 from actilake.llm.words import ALPHANUMERIC, Words
@@ -23,7 +24,10 @@ def stems_and_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def rate_toxicity(docs: DataFrame, labels: DataFrame, grade: str = "toxic") -> DataFrame:
     """doc_id with expected_grade (severity), tail_probability (of the worst grade) and selected (toxic).
 
-    labels: doc_id and a severity; higher is worse. A null or empty text has no features, so its severity
-    follows from the thresholds alone. Rows are never dropped.
+    labels: doc_id and a severity; 0 is harmless, higher is worse. A null or empty text has no features, so its severity
+    follows from the thresholds alone. Rows are never dropped. Without labels, or with harmless ones only, nothing is known
+    to be toxic, so no row is selected.
     """
-    return ordinal.grades(docs, labels, grade, stems_and_words)
+    graded = ordinal.grades(docs, labels, grade, stems_and_words)
+    known = F.col("expected_grade") > 0
+    return graded.withColumns({"tail_probability": F.when(known, F.col("tail_probability")).otherwise(0.0), "selected": known & F.col("selected")})

@@ -216,6 +216,14 @@ def test_classifiers_on_labelled_and_unlabelled_rows(spark):
     assert quality.keep_good(docs, labels.limit(0)).count() == len(texts)
 
 
+@pytest.mark.parametrize("rated", [[], [(i, 1, 0) for i in range(40)]])
+def test_nothing_is_toxic_while_only_harmless_texts_are_known(spark, docs, texts, rated):
+    labels = spark.createDataFrame(rated, "doc_id long, quality int, toxic int")
+    got = toxicity.rate_toxicity(docs, labels)
+    assert got.count() == len(texts) and got.where("selected or tail_probability > 0").isEmpty()
+    assert quality.keep_good(docs, labels).count() == len(texts)
+
+
 def test_language_model_prefers_the_order_it_has_seen(spark):
     rng = random.Random(12)
     texts = [" ".join(f"{a}{k}" for k in (rng.randint(0, 5) for _ in range(40)) for a in "xyz") for _ in range(300)]
