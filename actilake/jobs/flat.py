@@ -10,6 +10,7 @@ from actilake.functions.paths import label_from_text
 from actilake.plans.prepare import prepare
 from actilake.schema import FLAT_CHANNELS
 from actilake.sources import flat_export as FE
+from actilake.session import work_dir
 from actilake.tables import read_table
 
 
@@ -23,8 +24,8 @@ def convert_flat_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_recordings(spark: SparkSession, root: str) -> DataFrame:
-    """One ZIP archive of five CSVs per recording of the export."""
-    return FE.check_unique_names(FE.export_recordings(FE.convert_flat_export(_flat(spark, root))))
+    """One ZIP archive of five CSVs per recording of the export, written to a new folder; lists the files."""
+    return FE.export_recordings(FE.convert_flat_export(_flat(spark, root)), f"{work_dir(spark, 'archives')}/recordings")
 
 
 def flat_export_segments(spark: SparkSession, root: str, stop=DEFAULT_STOP) -> DataFrame:

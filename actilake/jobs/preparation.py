@@ -252,14 +252,12 @@ def order_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_units(spark: SparkSession, root: str, session_ids=None) -> DataFrame:
-    """Distinct samples of a list of sessions (by default the sessions of the drop-folder
-    manifest, as a list a user would pass)."""
+    """Distinct samples of a list of sessions, compared exactly; by default those of every stored session."""
     scan = _scan(spark, root).select("file_hash", "time_ns", *CHANNELS)
     if session_ids is None:
-        ids = read_table(spark, root, "imported_recordings").select("file_hash")
-    else:
-        ids = spark.createDataFrame([(s,) for s in session_ids], "file_hash string")
-    return scan.join(ids.distinct(), "file_hash", "left_semi")
+        return scan
+    ids = spark.createDataFrame([(s,) for s in set(session_ids)], "file_hash string")
+    return scan.join(ids, "file_hash", "left_semi")
 
 
 def unpivot_fields(spark: SparkSession, root: str) -> DataFrame:

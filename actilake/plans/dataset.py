@@ -31,8 +31,11 @@ log = logging.getLogger(__name__)
 SPLITS = ("train", "validate", "test", "train_all")
 
 
-def units(prepared: Prepared) -> DataFrame:
-    """One row per session that keeps at least one segment: session_id, label."""
+def units(prepared: Prepared, unit: str = "session_id") -> DataFrame:
+    """What a split deals out, with its label: every session that has a segment or, with `unit` segment_id,
+    every segment kept by the cap."""
+    if unit == "segment_id":
+        return prepared.capped_ids().select("segment_id", "label")
     return prepared.sessions().where(F.col("windows") > 0).select("session_id", "label")
 
 
@@ -44,7 +47,7 @@ def assignment(unit_table: DataFrame, cfg: SplitConfig) -> DataFrame:
 
 
 def memberships(assigned: DataFrame, cfg: SplitConfig) -> DataFrame:
-    """(session_id, fold, split) for every partition a session's segments belong to."""
+    """(unit, fold, split) for every partition that a session's or a single segment's rows belong to."""
     k = cfg.k_folds if cfg.k_folds and cfg.k_folds > 1 else None
     null_fold = F.lit(None).cast("int")
     if k is None:
@@ -57,7 +60,7 @@ def memberships(assigned: DataFrame, cfg: SplitConfig) -> DataFrame:
                     for f in range(k)]
         parts = F.when(F.col("test"), F.array(F.struct(null_fold.alias("fold"), F.lit("test").alias("split")))) \
             .otherwise(F.array(*per_fold, F.struct(null_fold.alias("fold"), F.lit("train_all").alias("split"))))
-    return assigned.select("session_id", F.inline(parts))
+    return assigned.select(cfg.unit, F.inline(parts))
 
 
 def scope_of(split: str = "split") -> F.Column:
@@ -69,8 +72,9 @@ class Dataset:
     rows: DataFrame        # scaled rows: session_id, segment_id, label, fold, split, time_ns, channels
     unscaled: DataFrame    # the same rows before scaling
     stats: DataFrame       # fold, scope, channel, kind, center, scale
-    assigned: DataFrame    # per session split or fold
+    assigned: DataFrame    # per session (or segment) split or fold
     features: tuple        # names of the scalar feature columns after the channel arrays
+    prepared: Prepared
 
 
 def with_features(segments: DataFrame, prep: PrepConfig, channels=CHANNELS) -> tuple[DataFrame, list[str]]:
@@ -93,16 +97,16 @@ def build(spark: SparkSession, samples: DataFrame, prep: PrepConfig = PrepConfig
     from actilake.session import checkpoint_root
     checkpoint_root(spark)
     p = prepare(samples, prep, channels=channels)
-    assigned = stored(assignment(units(p), split))
+    assigned = stored(assignment(units(p, split.unit), split))
     member = stored(memberships(assigned, split))
     segments, feats = with_features(p.capped_segments(), prep, channels)
-    rows = segments.join(member, "session_id").select(
+    rows = segments.join(member, split.unit).select(
         "session_id", "segment_id", "label", "fold", "split", "time_ns", *channels, *feats)
     unscaled = rows.checkpoint(eager=True)
     fit_rows = unscaled.where(F.col("split").isin("train", "train_all")).withColumn("scope", scope_of())
     stats = fit_dataset_scaler(fit_rows, split.scaler, channels, feats)
     scaled = apply_dataset_scaler(unscaled, stats, channels, feats)
-    return Dataset(scaled, unscaled, stats, assigned, tuple(feats))
+    return Dataset(scaled, unscaled, stats, assigned, tuple(feats), p)
 
 
 def fit_dataset_scaler(fit_rows: DataFrame, kind: str, channels, feats) -> DataFrame:

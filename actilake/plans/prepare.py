@@ -10,6 +10,7 @@ Arrow batches. Every session that yields no segment gets a status saying why.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,27 +42,38 @@ class Prepared:
         """Smoothed segment rows (the configured method)."""
         return smooth_segments(self.windows, self.cfg, self.channels)
 
+    @cached_property
+    def _partial(self) -> DataFrame:
+        """Windows of sessions used at their own rate whose clock has a hole, from the sessions' times alone.
+        The other sessions are completed on the grid, so all their windows are whole."""
+        own = self.gate.where("decision = 'pass'").select("session_id", "first_ns", (F.col("last_ns") - F.col("first_ns")).alias("span_ns"))
+        times = self.cropped.select("session_id", "time_ns").join(own, "session_id").dropDuplicates(["session_id", "time_ns"])
+        samples = ts.sliding_segments(times, self.cfg, "session_id", ()).groupBy("session_id", "segment_index").count()
+        places = own.select("session_id", ts.window_count(F.col("span_ns"), self.cfg).alias("_n")).where("_n > 0").select(
+            "session_id", F.explode(F.sequence(F.lit(0), (F.col("_n") - 1).cast("int"))).alias("segment_index"))
+        return stored(places.join(samples, ["session_id", "segment_index"], "left")
+                      .select("session_id", "segment_index", F.coalesce("count", F.lit(0)).alias("samples"), F.lit("clock_gap").alias("reason"))
+                      .where(F.col("samples") != self.cfg.window_samples))
+
+    @cached_property
+    def _sessions(self) -> DataFrame:
+        holes = self._partial.groupBy("session_id").agg(F.count("*").alias("holes"))
+        return stored(session_status(self.bounds, self.gate, self.cfg, holes))
+
     def segment_ids(self) -> DataFrame:
-        """(session_id, segment_index, segment_id) of every whole window, from the per-session gate
-        table: a window count per session, exploded. Only times of partial windows are read."""
-        status = self.sessions().where(F.col("windows") > 0)
-        ids = status.select("session_id", "label",
-                            F.explode(F.sequence(F.lit(0), (F.col("windows") - 1).cast("int"))).alias("segment_index"))
-        ids = ids.join(self.partial_windows(), ["session_id", "segment_index"], "left_anti")
+        """(session_id, label, segment_index, segment_id) of every whole window: the window places of each session,
+        exploded, without those that a clock gap leaves incomplete."""
+        places = self._sessions.where(F.col("windows") > 0)
+        ids = places.select("session_id", "label",
+                            F.explode(F.sequence(F.lit(0), (F.col("places") - 1).cast("int"))).alias("segment_index"))
+        ids = ids.join(self._partial, ["session_id", "segment_index"], "left_anti")
         return ids.withColumn("segment_id", F.concat(F.col("session_id"), F.lit("_"),
                                                      F.col("segment_index").cast("string")))
 
     def partial_windows(self) -> DataFrame:
         """Windows that are no segments because the clock has a hole in them, with their number of
-        samples and the reason. Only sessions used at their own rate can have any: the others are
-        completed on the grid. Windows without a single sample are listed too."""
-        own_rate = self.sessions().join(self.gate.where("decision = 'pass'").select("session_id"), "session_id", "left_semi")
-        every = own_rate.where("windows > 0").select(
-            "session_id", F.explode(F.sequence(F.lit(0), (F.col("windows") - 1).cast("int"))).alias("segment_index"))
-        samples = ts.sliding_segments(self.grid, self.cfg, "session_id", ()).groupBy("session_id", "segment_index").count()
-        return (every.join(samples, ["session_id", "segment_index"], "left")
-                .select("session_id", "segment_index", F.coalesce("count", F.lit(0)).alias("samples"), F.lit("clock_gap").alias("reason"))
-                .where(F.col("samples") != self.cfg.window_samples))
+        samples and the reason. Windows without a single sample are listed too."""
+        return self._partial
 
     def capped_ids(self) -> DataFrame:
         """The segment ids kept by the seeded per-session cap."""
@@ -84,8 +96,8 @@ class Prepared:
         return smooth_segments(self.windows_of(self.capped_ids()), self.cfg, self.channels)
 
     def sessions(self) -> DataFrame:
-        """Per session: label, status (first applicable reason) and expected window count."""
-        return session_status(self.bounds, self.gate, self.cfg)
+        """Per session: label, status (first applicable reason) and number of segments (windows with every sample)."""
+        return self._sessions.drop("places")
 
 
 def session_samples(samples: DataFrame, key: str = "file_hash", channels=CHANNELS,
@@ -129,21 +141,23 @@ def prepare(samples: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "file
     return Prepared(cropped, bounds, gate, grid, windows, cfg, channels)
 
 
-def session_status(bounds: DataFrame, gate: DataFrame, cfg: PrepConfig) -> DataFrame:
-    """First applicable status per session and its number of whole windows."""
+def session_status(bounds: DataFrame, gate: DataFrame, cfg: PrepConfig, holes: DataFrame) -> DataFrame:
+    """Per session its first applicable status, its window places, and how many of them are whole. `holes` has
+    the number of incomplete windows of the sessions that have any."""
     span = cfg.crop_start_ns + cfg.crop_end_ns
     grid_span = F.when(F.col("decision") == "pass", F.col("last_ns") - F.col("first_ns")).otherwise(
         F.expr(f"((last_ns - first_ns) div {cfg.step_ns}) * {cfg.step_ns}"))
-    windows = ts.window_count(grid_span, cfg)
+    places = ts.window_count(grid_span, cfg)
+    windows = places - F.coalesce("holes", F.lit(0))
     status = (F.when(F.col("incomplete"), "incomplete")
               .when(F.col("t1") - F.col("t0") < F.lit(span), "too_short_to_crop")
               .when(F.col("decision").isNull() | (F.col("decision") == "reject"), "rate_too_low")
               .when(windows == 0, "too_short_to_segment")
               .otherwise("segmented"))
     label = [F.col("label")] if "label" in bounds.columns else [F.lit(None).cast("string").alias("label")]
-    return (bounds.join(gate, "session_id", "left")
-            .select("session_id", *label, status.alias("status"),
-                    F.when(status == "segmented", windows).otherwise(F.lit(0)).cast("long").alias("windows")))
+    counted = lambda n: F.when(status == "segmented", n).otherwise(F.lit(0)).cast("long")
+    return (bounds.join(gate, "session_id", "left").join(holes, "session_id", "left")
+            .select("session_id", *label, status.alias("status"), counted(places).alias("places"), counted(windows).alias("windows")))
 
 
 def prepare_segments(samples: DataFrame, cfg: PrepConfig = PrepConfig(), **kw) -> DataFrame:
@@ -152,15 +166,9 @@ def prepare_segments(samples: DataFrame, cfg: PrepConfig = PrepConfig(), **kw) -
 
 
 def preparation_report(prepared: Prepared) -> DataFrame:
-    """Sessions and segments per status; raises when no session produced a segment."""
-    counts = prepared.windows.groupBy("session_id").agg(F.count("*").alias("_segs"))
-    status = prepared.sessions().join(counts, "session_id", "left")
-    report = status.groupBy("status").agg(
-        F.count("*").alias("sessions"),
-        F.sum(F.when(F.col("status") == "segmented", F.coalesce("_segs", F.lit(0))).otherwise(0))
-        .cast("long").alias("segments"))
-    report = stored(report)
-    if report.where((F.col("status") == "segmented") & (F.col("segments") > 0)).isEmpty():
+    """Sessions and segments per status; raises when no session produced a segment. Only per-session tables are read."""
+    report = stored(prepared.sessions().groupBy("status").agg(F.count("*").alias("sessions"), F.sum("windows").alias("segments")))
+    if report.where("segments > 0").isEmpty():
         raise ValueError("preparation produced no segment")
     return report
 

@@ -2,7 +2,7 @@
 
 `convert_flat_export` turns such an export into per-recording sensor rows with the
 standard channel names and derived metadata; `export_recordings` writes one ZIP archive of
-five CSVs per recording (built by the task that holds the recording's group).
+five CSVs per recording.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ import zipfile
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actilake.functions.joins import stored
 from actilake.functions.timeutil import utc_text, utc_timestamp
+from actilake.sources.archives import archive_rows, scan_recordings
+from actilake.sources.binary_files import write_files
 
 # Export column -> channel name (orientation z, y, x carry yaw, qx and qz).
 FLAT_COLUMNS: dict[str, str] = {
@@ -56,9 +58,7 @@ def convert_flat_export(flat: DataFrame) -> DataFrame:
 
 ARCHIVE_SCHEMA = T.StructType([
     T.StructField("filename", T.StringType()),
-    T.StructField("archive_name", T.StringType()),
     T.StructField("rows", T.IntegerType()),
-    T.StructField("length", T.LongType()),
     T.StructField("content", T.BinaryType()),
 ])
 
@@ -86,24 +86,37 @@ def _archive(pdf: pd.DataFrame) -> pd.DataFrame:
                               "platform": "", "appVersion": "", "device id": ""}])
         zf.writestr("Metadata.csv", meta.to_csv(index=False))
     data = buf.getvalue()
-    activity = str(pdf["activity"].iloc[0]).strip().capitalize()
-    name = f"{activity}-{pdf['recording_time'].iloc[0]}.zip"
-    return pd.DataFrame([{"filename": pdf["filename"].iloc[0], "archive_name": name, "rows": len(pdf),
-                          "length": len(data), "content": data}])
+    return pd.DataFrame([{"filename": pdf["filename"].iloc[0], "rows": len(pdf), "content": data}])
 
 
-def export_recordings(converted: DataFrame) -> DataFrame:
-    """One ZIP archive per recording: four sensor CSVs (orientation carries yaw, qx, qz only)
-    and Metadata.csv. Two recordings that would share an archive name raise an error."""
-    archives = converted.groupBy("filename").applyInPandas(_archive, ARCHIVE_SCHEMA)
-    return archives
+def archive_names(converted: DataFrame) -> DataFrame:
+    """filename and archive_name, `<Activity>-<recording time>.zip`, of every recording. Recordings of equal activity and
+    second get a mark from their own id as well, so that none replaces another."""
+    per = converted.groupBy("filename").agg(F.min_by("activity", "time_ns").alias("activity"), F.min("recording_time").alias("recording_time"))
+    word = F.initcap(F.regexp_replace(F.trim("activity"), r"[^\p{L}\p{N}_-]+", "_"))
+    named = per.select("filename", F.concat_ws("-", word, "recording_time").alias("_name"))
+    shared = F.count("*").over(Window.partitionBy("_name")) > 1
+    return named.select("filename", F.concat("_name", F.when(shared, F.concat(F.lit("-"), F.substring(F.sha2("filename", 256), 1, 16))).otherwise(""),
+                                             F.lit(".zip")).alias("archive_name"))
 
 
-def check_unique_names(archives: DataFrame) -> DataFrame:
-    """The archives, or an error when two have one name. They are built once and written to the shared folder,
-    as a table with a row for each file."""
+def export_recordings(converted: DataFrame, folder: str) -> DataFrame:
+    """Write one ZIP archive per recording into the folder: four sensor CSVs (orientation carries yaw, qx, qz only) and
+    Metadata.csv. Returns filename, archive_name and rows of every recording, with the path and length of its file.
+
+    A recording is packed by one task, as a ZIP file is one stream. Exporting again replaces the files.
+    """
+    names = stored(archive_names(converted))
+    archives = converted.groupBy("filename").applyInPandas(_archive, ARCHIVE_SCHEMA).join(names, "filename")
     archives = stored(archives)
-    clashes = [r["archive_name"] for r in archives.groupBy("archive_name").count().where(F.col("count") > 1).limit(5).collect()]
-    if clashes:
-        raise ValueError(f"recordings would overwrite each other's archive: {clashes}")
-    return archives
+    write_files(archives.select(F.col("archive_name").alias("name"), "content"), folder)
+    files = (scan_recordings(converted.sparkSession, folder).drop("content")
+             .withColumn("archive_name", F.url_decode(F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"\+", "%2B"))))
+    return archives.join(files, "archive_name").select("filename", "archive_name", "rows", "path", "length")
+
+
+def read_exported(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Samples (path, time_ns and the twelve channels) of exported archives, exactly as they were written."""
+    rows = archive_rows(files, members=tuple(EXPORT_MEMBERS)).where("row_index >= 0")
+    values = [F.max(F.when(F.col("member") == member, F.col(axis))).alias(channel) for member, axes in EXPORT_MEMBERS.items() for axis, channel in axes]
+    return rows.groupBy("path", "time_ns").agg(*values)

@@ -6,13 +6,17 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from actilake.config import PrepConfig
+from actilake.config import PrepConfig, SplitConfig
+from actilake.jobs import reports
 from actilake.operators.smoothing import butterworth_smooth
 from actilake.plans import dataset
-from actilake.plans.prepare import prepare
+from actilake.plans.prepare import preparation_report, prepare
 from actilake.schema import CHANNELS
-from actilake.sources.archives import decode_archive
+from actilake.sources import flat_export as FE
+from actilake.sources.archives import decode_archive, scan_recordings
+from actilake.sources.binary_files import write_files
 from actilake.sources.flat_export import convert_flat_export
+from tests.synth import session_rows, store_frame
 
 STEP = 20_000_000
 
@@ -32,6 +36,33 @@ def test_windows_with_a_clock_hole_are_listed_and_left_out(spark):
     assert sorted(partial | set(segments)) == list(range(max(partial | set(segments)) + 1))
 
 
+def test_sessions_whose_windows_all_have_holes_are_no_units(spark, tmp_path):
+    start = 1_780_000_000_000_000_000
+    times = [(n, start + i * STEP) for n, hole in (("hole", range(350, 400)), ("whole", ())) for i in range(761) if i not in hole]
+    rows = spark.createDataFrame(times, "file_hash string, time_ns long").select(
+        "file_hash", "time_ns", F.lit("walking").alias("label"), F.lit("phone").alias("device_id"),
+        *[F.sin(F.col("time_ns") % 977 + i).alias(c) for i, c in enumerate(CHANNELS)])
+    done = prepare(rows, PrepConfig())
+    assert {r.session_id: (r.status, r.windows) for r in done.sessions().collect()} == {
+        "hole": ("too_short_to_segment", 0), "whole": ("segmented", 1)}
+    assert {r.status: (r.sessions, r.segments) for r in preparation_report(done).collect()} == {
+        "too_short_to_segment": (1, 0), "segmented": (1, 1)}
+    assert [r.session_id for r in dataset.units(done).collect()] == ["whole"]
+    rows.write.parquet(str(tmp_path / "sensor_samples.parquet"))
+    assert [(r.session_id, r.seconds) for r in reports.session_lengths(spark, str(tmp_path)).collect()] == [("whole", 5.02)]
+
+
+def test_single_segments_can_be_the_units_of_a_split(spark):
+    rows = store_frame(spark, [session_rows("a", seconds=60), session_rows("b", "running", seconds=40)])
+    built = dataset.build(spark, rows, split=SplitConfig(unit="segment_id"))
+    parts = {}
+    for r in built.rows.select("segment_id", "split").collect():
+        parts.setdefault(r.segment_id, set()).add(r.split)
+    kept = built.prepared.capped_ids().count()
+    assert len(parts) == kept and all(p in ({"test"}, {"train", "train_all"}, {"validate", "train_all"}) for p in parts.values())
+    assert sum(p == {"test"} for p in parts.values()) == -(-kept // 5)
+
+
 def test_smoothing_keeps_constants(spark):
     row = spark.range(1).select(F.array_repeat(F.lit(9.81), 251).alias("x"))
     assert set(butterworth_smooth(row, channels=["x"]).first().x) == {9.81}
@@ -69,9 +100,8 @@ def test_archive_numbers_are_exact_and_damage_is_reported():
 
 
 def test_export_times_do_not_depend_on_the_session_zone(spark):
-    from actilake.sources.flat_export import FLAT_COLUMNS
     flat = spark.createDataFrame([("f", "2026-03-01 12:00:00.250", "walking", "p"), ("f", "1970-01-01 00:00:00.000", "walking", "p")],
-                                 "filename string, timestamp string, activity string, person string").withColumns({c: F.lit(1.0) for c in FLAT_COLUMNS})
+                                 "filename string, timestamp string, activity string, person string").withColumns({c: F.lit(1.0) for c in FE.FLAT_COLUMNS})
     before, got = spark.conf.get("spark.sql.session.timeZone"), []
     try:
         for zone in ("UTC", "America/New_York"):
@@ -82,14 +112,32 @@ def test_export_times_do_not_depend_on_the_session_zone(spark):
     assert got[0] == got[1] == [(1772366400250000000, "2026-03-01_12-00-00")]
 
 
-def test_export_is_read_from_csv_files_and_archives_have_unique_names(spark, tmp_path):
-    from actilake.sources import flat_export as FE
-    line = "{},2026-02-02 00:00:0{}.000,Jogging,subject_001" + ",1.5" * len(FE.FLAT_COLUMNS)
-    header = ",".join(["filename", "timestamp", "activity", "person", *FE.FLAT_COLUMNS])
-    (tmp_path / "one.csv").write_text("\n".join([header, line.format("a", 1), line.format("a", 2)]))
-    converted = convert_flat_export(FE.read_flat_csv(spark, str(tmp_path)))
-    got = FE.check_unique_names(FE.export_recordings(converted)).collect()
-    assert [(r.filename, r.archive_name, r.rows) for r in got] == [("a", "Jogging-2026-02-02_00-00-01.zip", 2)]
-    (tmp_path / "two.csv").write_text("\n".join([header, line.format("b", 1)]))
-    with pytest.raises(ValueError, match="overwrite"):
-        FE.check_unique_names(FE.export_recordings(convert_flat_export(FE.read_flat_csv(spark, str(tmp_path)))))
+def test_exported_archives_are_files_that_read_back_as_written(spark, tmp_path):
+    line = "{},2026-02-02 00:00:01.{},{},subject_001" + ",0.1{}" * len(FE.FLAT_COLUMNS)
+    made = [(name, ms, activity) for name, activity in (("a", "Jogging"), ("b", " jogging"), ("c", "Gehen/1"), ("d", "")) for ms in ("000", "020", "040")]
+    lines = [line.format(name, ms, activity, *[f"{ms}{k}" for k in range(12)]) for name, ms, activity in made]
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "all.csv").write_text("\n".join([",".join(["filename", "timestamp", "activity", "person", *FE.FLAT_COLUMNS]), *lines, lines[0]]))
+    converted = convert_flat_export(FE.read_flat_csv(spark, str(tmp_path / "csv")))
+    target = tmp_path / "archives"
+    for _ in range(2):  # exporting again replaces the files
+        listed = {r.archive_name: r for r in FE.export_recordings(converted, str(target)).collect()}
+        assert sorted(listed) == sorted(f.name for f in target.iterdir())
+        assert {r.filename: (r.rows, r.length) for r in listed.values()} == {
+            r.filename: (3, (target / name).stat().st_size) for name, r in listed.items()} and len(listed) == 4
+    names = {r.filename: name for name, r in listed.items()}
+    assert names["c"] == "Gehen_1-2026-02-02_00-00-01.zip" and names["a"][:28] == names["b"][:28] == "Jogging-2026-02-02_00-00-01-"
+    back = FE.read_exported(spark, scan_recordings(spark, str(target))).join(spark.createDataFrame(
+        [(r.path, r.filename) for r in listed.values()], "path string, filename string"), "path")
+    columns = ["filename", "time_ns", *FE.FLAT_COLUMNS.values()]
+    assert sorted(back.select(columns).collect()) == sorted(converted.select(columns).collect())
+
+
+def test_failed_tasks_leave_no_files(spark, tmp_path):
+    rows = spark.range(40).select(F.format_string("sub/%02d.bin", "id").alias("name"), F.col("id").cast("string").cast("binary").alias("content"))
+    write_files(rows.repartition(4), str(tmp_path))
+    assert {f.name: f.read_text() for f in (tmp_path / "sub").iterdir()} == {f"{i:02d}.bin": str(i) for i in range(40)}
+    failing = rows.withColumn("content", F.when(F.col("name") == "sub/33.bin", F.raise_error(F.lit("no content")).cast("binary")).otherwise(F.lit("new").cast("binary")))
+    with pytest.raises(Exception, match="no content"):
+        write_files(failing.repartition(4), str(tmp_path))
+    assert [f.name for f in tmp_path.iterdir()] == ["sub"] and (tmp_path / "sub" / "07.bin").read_text() == "7"
