@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from actilake.config import PrepConfig, SplitConfig
 from actilake.operators import scaling as sc
 from actilake.operators import splits as sp
-from actilake.operators.ordering import position_in_order
-from actilake.operators.ranking import rank_key
 from actilake.plans import dataset as D
 from actilake.plans.prepare import prepare
 from actilake.schema import CHANNELS
@@ -96,16 +94,16 @@ def union_train_all(spark: SparkSession, root: str) -> DataFrame:
     return idx.where(F.col("split").isin("train", "validate")).select("segment_id", "session_id", "label", "split")
 
 
-def assign_batches(spark: SparkSession, root: str, batch_size: int = 128, seed: int = 1337) -> DataFrame:
+def assign_batches(spark: SparkSession, root: str, batch_size: int = D.SHARD_SIZE, seed: int = 1337) -> DataFrame:
     """Fixed-size batches per split: train and train_all shuffled by a seeded key, validate
     and test in segment-id text order."""
-    idx = dataset_index(spark, root).select("segment_id", "split")
-    shuffled = F.col("split").isin("train", "train_all")
-    key = F.when(shuffled, rank_key("segment_id", seed, "batch")).otherwise(F.col("segment_id"))
-    ranked = position_in_order(idx.withColumn("_k", key), ["split"], [F.col("_k"), F.col("segment_id")], "_r")
-    return ranked.select("segment_id", "split",
-                         F.floor(F.col("_r") / batch_size).cast("int").alias("batch"),
-                         F.pmod(F.col("_r"), F.lit(batch_size)).cast("int").alias("position"))
+    return D.place_in_batches(dataset_index(spark, root), batch_size, seed)
+
+
+def export_training_shards(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The holdout dataset as files of 128 examples with ready float32 tensors, for training in other programs."""
+    ds = D.build(spark, read_table(spark, root, "sensor_samples"))
+    return D.export_shards(ds, target or work_dir(spark, "shards"))
 
 
 def write_partitions(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,13 +65,26 @@ def feature_array(features) -> Column:
     return F.array(*[F.coalesce(F.nanvl(F.col(f).cast("double"), F.lit(0.0)), F.lit(0.0)) for f in features])
 
 
-def segment_vector(channels=CHANNELS, features=()) -> Column:
-    """A segment's channel arrays as one vector, time-major (t * C + c), followed by its features."""
+def time_major(channels=CHANNELS, kind: str = "double") -> Column:
+    """A segment's channel arrays as one array, index t * C + c."""
     zipped = F.arrays_zip(*[F.col(c) for c in channels])
-    samples = F.flatten(F.transform(zipped, lambda s: F.array(*[s[c].cast("double") for c in channels])))
+    return F.flatten(F.transform(zipped, lambda s: F.array(*[s[c].cast(kind) for c in channels])))
+
+
+def segment_vector(channels=CHANNELS, features=()) -> Column:
+    """A segment's channel arrays as one vector, time-major, followed by its features."""
+    samples = time_major(channels)
     return array_to_vector(F.concat(samples, feature_array(features)) if features else samples)
 
 
+def function_logits(model: LinearModel, batch_size: int = 256) -> Column:
+    """Logits from the model's own function, which gets float32 batches of (segments, window, channels)."""
+    function = model.function
+    apply = predict_batch_udf(lambda: function, return_type=T.ArrayType(T.DoubleType()), batch_size=batch_size,
+                              input_tensor_shapes=[[model.window_samples, len(model.channels)]])
+    return apply.asNondeterministic()(time_major(model.channels, "float"))
+
+
 def score_segments(segments: DataFrame, model: LinearModel, keep=("segment_id",)) -> DataFrame:
     """Scale by the model's statistics (matched by name), then logits, class id (argmax, lowest id on ties)
     and the decoded prediction. The segments must have the columns of the model's features."""
@@ -82,6 +95,8 @@ def score_segments(segments: DataFrame, model: LinearModel, keep=("segment_id",)
         inputs = scaled.select(*keep, segment_vector(model.channels, model.features).alias(model.network.getFeaturesCol()))
         scored = model.network.transform(inputs).select(
             *keep, vector_to_array(model.network.getRawPredictionCol()).alias("logits"))
+    elif model.function is not None:
+        scored = scaled.select(*keep, function_logits(model).alias("logits"))
     else:
         fn = linear_logits_udf(segments.sparkSession, model)
         inputs = [*map(F.col, model.channels), *([feature_array(model.features)] if model.features else [])]
@@ -125,11 +140,11 @@ def cross_entropy(scored: DataFrame, label_col: str = "label") -> DataFrame:
         F.count("*").alias("segments"), F.avg(per).alias("loss"))
 
 
-def assemble_tensors(segments: DataFrame, channels=CHANNELS) -> DataFrame:
+def assemble_tensors(segments: DataFrame, channels=CHANNELS, keep=("segment_id",)) -> DataFrame:
     """Per segment: float32 time x channel matrix, its time-major flattening, label id, one-hot."""
     zipped = F.arrays_zip(*[F.col(c) for c in channels])
     tensor = F.transform(zipped, lambda s: F.array(*[s[c] for c in channels]).cast("array<float>"))
     lid = label_id(F.col("label"))
-    return (segments.select("segment_id", tensor.alias("tensor"), lid.alias("label_id"))
-            .select("segment_id", "tensor", F.flatten("tensor").alias("flat"), "label_id",
+    return (segments.select(*keep, tensor.alias("tensor"), lid.alias("label_id"))
+            .select(*keep, "tensor", F.flatten("tensor").alias("flat"), "label_id",
                     one_hot(F.col("label_id"), dtype="float").alias("one_hot")))

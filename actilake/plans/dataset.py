@@ -22,6 +22,8 @@ from actilake.functions.joins import stored
 from actilake.operators import scaling as sc
 from actilake.operators import splits as sp
 from actilake.operators.correlation import channel_correlations
+from actilake.operators.ordering import position_in_order
+from actilake.operators.ranking import rank_key
 from actilake.operators.spectral import spectral_features
 from actilake.plans.prepare import Prepared, prepare
 from actilake.schema import CHANNELS
@@ -239,6 +241,38 @@ def read_partitions(spark: SparkSession, target: str, stage: str, fold: int | No
     return df.where(F.col("split") == ("train_all" if stage == "refit" else "test"))
 
 
+SHARD_SIZE = 128
+
+
+def place_in_batches(index: DataFrame, size: int = SHARD_SIZE, seed: int = 1337) -> DataFrame:
+    """segment_id, split, batch and position: every split cut into batches of `size`, the last one maybe smaller. The
+    segments of train and train_all are shuffled by the seed, the others are in the order of their ids."""
+    shuffled = F.col("split").isin("train", "train_all")
+    key = F.when(shuffled, rank_key("segment_id", seed, "batch")).otherwise(F.col("segment_id"))
+    ranked = position_in_order(index.select("segment_id", "split").withColumn("_k", key), ["split"], [F.col("_k"), F.col("segment_id")], "_r")
+    return ranked.select("segment_id", "split", F.floor(F.col("_r") / size).cast("int").alias("batch"),
+                         F.pmod(F.col("_r"), F.lit(size)).cast("int").alias("position"))
+
+
+def export_shards(ds: Dataset, target: str, size: int = SHARD_SIZE, channels=CHANNELS) -> DataFrame:
+    """Write a holdout dataset as files of `size` examples and the scaler beside them, and return the examples as read back.
+
+    `<target>/shards/split=<split>/shard=<n>/` holds one Parquet file each, in the order of `position`, with the
+    segment's id, its class id and the float32 tensor of its scaled samples (time x channels). All files are written at once, one task
+    each, and replace those of an earlier run when every one is complete.
+    """
+    from actilake.operators.scoring import assemble_tensors
+    placed = place_in_batches(ds.rows, size).withColumnRenamed("batch", "shard")
+    examples = ds.rows.join(placed, ["segment_id", "split"])
+    tensors = assemble_tensors(examples, channels, keep=("split", "shard", "position", "segment_id")).drop("flat", "one_hot")
+    folder = os.path.join(target, "shards")
+    (tensors.repartition("split", "shard").sortWithinPartitions("split", "shard", "position")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split", "shard").parquet(folder))
+    save_scaler(ds.stats, os.path.join(target, "scaler"))
+    columns = ["split", "shard", "position", "segment_id", "label_id", "tensor"]
+    return ds.rows.sparkSession.read.schema(tensors.schema).parquet(folder).select(columns)
+
+
 def save_scaler(stats: DataFrame, location: str) -> DataFrame:
     """Write the train_all statistics as a Parquet table (channel, kind, center, scale)."""
     table = stats.where(F.col("scope") == "train_all").select("channel", "kind", "center", "scale")

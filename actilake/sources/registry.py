@@ -4,16 +4,19 @@ A model row carries everything scoring needs: channel order, class labels, scale
 scale per channel, the time-major weight matrix, bias, and the rate and window it was
 trained on. A model is a fixed-size parameter set, so it is read to the driver and shipped
 to tasks as a broadcast value. A multilayer perceptron has no such weights: its row refers to
-the network that MLlib saved beside it.
+the network that MLlib saved beside it. A model made elsewhere is any Python function from segments to
+logits; its row holds the function itself, so load such models only from stores you trust.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +38,7 @@ class LinearModel:
     preprocessing: dict = field(default_factory=dict)
     features: list = field(default_factory=list)     # scalar columns after the samples; scaled like channels
     network: MultilayerPerceptronClassificationModel | None = None    # takes the place of weights and bias
+    function: Callable[[np.ndarray], np.ndarray] | None = None    # so does this: float32 (segments, window, channels) to logits
 
     def scaler_values(self) -> dict[str, tuple[float, float]]:
         out = {}
@@ -51,7 +55,14 @@ def model_from_row(row) -> LinearModel:
         labels=list(d["labels"]), center=list(d["center"]), scale=list(d["scale"]),
         weights=np.asarray(d["weights"], dtype=float), bias=np.asarray(d["bias"], dtype=float),
         rate_hz=int(d["rate_hz"]), window_samples=int(d["window_samples"]), kind=d.get("kind", "linear"),
-        preprocessing=json.loads(prep) if prep else {}, features=list(d.get("features") or []))
+        preprocessing=json.loads(prep) if prep else {}, features=list(d.get("features") or []),
+        function=cloudpickle.loads(d["function"]) if d.get("function") else None)
+
+
+def own_model(name: str, version: int, function: Callable[[np.ndarray], np.ndarray], like: LinearModel) -> LinearModel:
+    """A model that the user brings, with the scaler, preparation, channels and labels of another one."""
+    return replace(like, model_name=name, version=version, kind="function", function=function, network=None, features=[],
+                   center=like.center[:len(like.channels)], scale=like.scale[:len(like.channels)], weights=np.zeros((0, 0)), bias=np.zeros(0))
 
 
 def pick_model(registry: DataFrame, model_name: str, version: int | None = None) -> LinearModel:
@@ -80,10 +91,11 @@ def save_model(spark: SparkSession, model: LinearModel, store_dir: str) -> str:
         "weights": [[float(x) for x in r] for r in np.asarray(model.weights)],
         "bias": [float(x) for x in np.asarray(model.bias)],
         "preprocessing": json.dumps(model.preprocessing, sort_keys=True),
+        "function": cloudpickle.dumps(model.function) if model.function else None,
     }
     schema = ("model_name string, kind string, rate_hz int, window_samples int, channels array<string>, "
               "features array<string>, labels array<string>, center array<double>, scale array<double>, weights array<array<double>>, "
-              "bias array<double>, preprocessing string")
+              "bias array<double>, preprocessing string, function binary")
     spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(target)
     return target
 

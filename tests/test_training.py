@@ -1,6 +1,7 @@
 """Training on generated sessions whose channel offsets depend on the label (made up for the tests)."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,57 @@ def test_features_decide_predictions_of_recordings(spark):
         model = R.LinearModel("one feature", 1, list(CHANNELS), list(LABELS), [0.0] * (n + 1), [1.0] * (n + 1), weights,
                               np.zeros(len(LABELS)), preprocessing={"correlation_features": True}, features=[feature])
         assert [r.prediction for r in predict_recordings(spark, files, model).rows.collect()] == [expected]
+
+
+def order_dependent(classes: int):
+    """A model whose answer depends on the order of the samples, with more logits than there are labels."""
+    def logits(batch):
+        state = np.zeros((len(batch), classes))
+        for t in range(batch.shape[1]):
+            state = 0.5 * state + batch[:, t, :classes].astype(float) * (1 + t % 3)
+        return state
+    return logits
+
+
+def test_models_that_users_bring_are_saved_and_score_like_plain_numpy(spark, dataset, tmp_path):
+    channels = list(CHANNELS[::-1])
+    like = R.LinearModel("like", 1, channels, list(LABELS), [0.5] * 16, [2.0] * 15 + [0.0], np.zeros((5, 251 * 16)), np.zeros(5))
+    R.save_model(spark, R.own_model("mine", 1, order_dependent(7), like), str(tmp_path))
+    loaded = R.load_model(spark, str(tmp_path), "mine")
+    with pytest.raises(KeyError):
+        R.load_model(spark, str(tmp_path), "yours")
+    segments = dataset.unscaled.where("split = 'test'")
+    got = {r.segment_id: r for r in score_segments(segments, loaded).collect()}
+    rows = segments.collect()
+    x = np.array([[(np.array(r[c]) - .5) / (1 if k == 15 else 2) for k, c in enumerate(channels)] for r in rows]).transpose(0, 2, 1)
+    want = order_dependent(7)(x.astype(np.float32))
+    assert len(got) == len(rows)
+    for r, logits in zip(rows, want):
+        at = int(logits.argmax())
+        assert np.allclose(got[r.segment_id].logits, logits, rtol=1e-12, atol=0)
+        assert (got[r.segment_id].class_id, got[r.segment_id].prediction) == (at, LABELS[at] if at < 5 else None)
+    assert {r.class_id for r in got.values()} - set(range(5))
+
+
+def test_training_shards_have_the_stated_size_and_every_example_once(spark, dataset, tmp_path):
+    want = {(r.split, r.segment_id): r for r in dataset.rows.collect()}
+    runs = [{(r.split, r.segment_id): r for r in D.export_shards(dataset, str(tmp_path), size=size).collect()} for size in (50, 16, 16)]
+    assert runs[1] == runs[2]  # a later run replaces the files
+    files = {}
+    for path in (tmp_path / "shards").glob("split=*/shard=*/*.parquet"):
+        split, shard = (part.split("=")[1] for part in path.parts[-3:-1])
+        assert (split, int(shard)) not in files
+        files[split, int(shard)] = pq.ParquetFile(path).read().to_pylist()  # as another program reads them
+    for split in ("train", "validate", "test", "train_all"):
+        sizes = [len(files[k]) for k in sorted(files) if k[0] == split]
+        n = sum(s == split for s, _ in want)
+        assert sizes == [16] * (n // 16) + [n % 16] * (n % 16 > 0)
+    assert set(runs[1]) == set(want)
+    for (split, segment), r in runs[1].items():
+        example, source = files[split, r.shard][r.position], want[split, segment]
+        tensor = np.array([source[c] for c in CHANNELS]).T.astype(np.float32)
+        assert example["segment_id"] == segment and (np.array(example["tensor"], np.float32) == tensor).all()
+        assert r.label_id == LABELS.index(source.label) and (np.array(r.tensor, np.float32) == tensor).all()
+    order = [e["segment_id"] for k in sorted(files) if k[0] == "test" for e in files[k]]
+    assert order == sorted(order)
+    assert D.load_scaler(spark, str(tmp_path / "scaler")).count() == len(CHANNELS)
