@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from actilake.functions.timeutil import utc_timestamp
 from actilake.functions import paths as P
 from actilake.plans import ingest as I
+from actilake.plans.overlaps import COLUMNS
+from actilake.plans.overlaps import overlapping_recordings as overlaps_of
 from actilake.schema import CHANNELS, TAGS
 from actilake.session import work_dir
 from actilake.sources import archives as A
@@ -125,3 +127,10 @@ def late_arrivals(spark: SparkSession, root: str, threshold_hours: float = 24.0)
     return (rows.where(F.col("recorded").isNotNull())
             .withColumn("lag_hours", lag)
             .where(F.col("lag_hours") > F.lit(threshold_hours)))
+
+
+def overlapping_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of stored sessions and drop-folder archives that hold the same minutes of the same phone."""
+    sessions = read_table(spark, root, "sensor_samples").withColumn("recording", F.col("file_hash"))
+    archives = I.load_recordings(spark, _files(spark, root)).withColumn("recording", F.col("path"))
+    return overlaps_of(sessions.select(*COLUMNS).unionByName(archives.select(*COLUMNS)))

@@ -12,6 +12,7 @@ from actilake.config import DEFAULT_STOP, PrepConfig, SplitConfig
 from actilake.functions.joins import stored
 from actilake.operators import scoring as S
 from actilake.operators.scaling import apply_constants
+from actilake.operators.timeline import activity_timeline as timeline_of
 from actilake.plans import dataset as D
 from actilake.plans import training as T
 from actilake.plans.predict import prediction_agreement as agreement_of
@@ -59,6 +60,13 @@ def majority_vote(spark: SparkSession, root: str) -> DataFrame:
     return S.majority_vote(_scored_with_truth(spark, root), "session_id")
 
 
+def activity_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored session as runs of one activity, under the newest log_reg model."""
+    segments = _segments(spark, root).withColumns({"first_ns": F.array_min("time_ns"), "last_ns": F.array_max("time_ns")})
+    keep = ("session_id", "segment_index", "first_ns", "last_ns")
+    return timeline_of(S.score_segments(segments, _model(spark, root, "log_reg", None), keep=keep))
+
+
 def accuracy_and_f1(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy and weighted F1 of the saved model's segment predictions."""
     return S.accuracy_and_f1(_scored_with_truth(spark, root))

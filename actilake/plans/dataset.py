@@ -294,19 +294,21 @@ def _exists(spark: SparkSession, location: str) -> bool:
     return exists(spark, location)
 
 
-def build_dataset(spark: SparkSession, samples: DataFrame, target: str, prep: PrepConfig = PrepConfig(),
-                  split: SplitConfig = SplitConfig(), channels=CHANNELS) -> DataFrame:
-    """Build, write the partitions and the train_all scaler under `target`, log the label
-    shares, and return the written rows. Raises when no segment is produced."""
-    ds = build(spark, samples, prep, split, channels)
+def publish(ds: Dataset, target: str) -> DataFrame:
+    """Write the partitions and the train_all scaler under `target`, replacing earlier ones, log the label shares, and
+    return the written rows. Raises when there is no segment."""
     if ds.unscaled.isEmpty():
         raise ValueError("building the dataset produced no segment")
     parts = os.path.join(target, "partitions")
     write_partitions(ds.rows, parts)
     save_scaler(ds.stats, os.path.join(target, "scaler"))
-    written = spark.read.schema(ds.rows.schema).parquet(parts)
+    written = ds.rows.sparkSession.read.schema(ds.rows.schema).parquet(parts)
     for r in label_distribution(written).collect():
         log.info("fold=%s split=%s label=%s share=%.4f", r["fold"], r["split"], r["label"], r["share"])
-    return written.select("session_id", "segment_id", "label", "fold", "split", "time_ns",
-                          *[c for c in written.columns if c not in
-                            ("session_id", "segment_id", "label", "fold", "split", "time_ns")])
+    return written.select(ds.rows.columns)
+
+
+def build_dataset(spark: SparkSession, samples: DataFrame, target: str, prep: PrepConfig = PrepConfig(),
+                  split: SplitConfig = SplitConfig(), channels=CHANNELS) -> DataFrame:
+    """Build the dataset, write it under `target` and return the written rows."""
+    return publish(build(spark, samples, prep, split, channels), target)
