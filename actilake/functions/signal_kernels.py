@@ -198,3 +198,22 @@ def round_significant(x: np.ndarray, digits: int = 9) -> np.ndarray:
     out[nz] = np.round(x[nz] * factor) / factor
     out[~nz] = x[~nz]
     return out
+
+
+def spectral_summary_rows(x: np.ndarray, rate_hz: float, low_hz: float = 0.5, high_hz: float = 5.0) -> np.ndarray:
+    """13 features of each row's spectrum: dominant frequency, energy, entropy, centroid, spread, band power, the
+    magnitude and frequency of the three largest bins in ascending order, and flux. Those that a spectrum of
+    zeros does not have are NaN."""
+    m = rfft_magnitude_rows(x)
+    freq = np.arange(m.shape[1]) * rate_hz / x.shape[1]
+    total = np.where(m.sum(axis=1) == 0, np.nan, m.sum(axis=1))[:, None]
+    share = m / total
+    centroid = (share * freq).sum(axis=1)
+    spread = np.sqrt((share * (freq - centroid[:, None]) ** 2).sum(axis=1))
+    entropy = -(share * np.log2(share + 1e-10)).sum(axis=1)
+    bins, density = welch_density_rows(x, rate_hz)
+    band = density[:, (bins >= low_hz) & (bins <= high_hz)].sum(axis=1)
+    top = np.argsort(-round_significant(m), axis=1, kind="stable")[:, :3]  # of equal bins the lower one
+    peaks = [v for k in (2, 1, 0) for v in (m[np.arange(len(m)), top[:, k]], freq[top[:, k]])]
+    flux = np.sqrt((np.diff(m, axis=1) ** 2).sum(axis=1))
+    return np.column_stack([freq[top[:, 0]], (m**2).sum(axis=1), entropy, centroid, spread, band, *peaks, flux])

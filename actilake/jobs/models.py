@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from actilake.operators import scoring as S
 from actilake.operators.scaling import apply_constants
 from actilake.operators.timeline import activity_timeline as timeline_of
 from actilake.plans import dataset as D
+from actilake.plans import releases
 from actilake.plans import training as T
 from actilake.plans.predict import prediction_agreement as agreement_of
 from actilake.plans.predict import predict_recordings as predict_files
@@ -111,23 +110,13 @@ def _holdout(spark: SparkSession, root: str, split: SplitConfig = SplitConfig(),
     return D.build(spark, read_table(spark, root, "sensor_samples"), prep, split)
 
 
-def _settings(prep: PrepConfig, features: tuple) -> dict:
-    """What a saved model keeps, so that prediction prepares recordings in the same way."""
-    return {"preprocessing": asdict(prep), "rate_hz": prep.rate_hz, "window": prep.window_samples, "features": features}
-
-
-def _scaler_of(stats: DataFrame, fold=None, scope: str = "train") -> dict:
-    rows = stats.where((F.col("scope") == scope) & (F.col("fold").isNull() if fold is None else F.col("fold") == fold))
-    return {r["channel"]: (r["center"], r["scale"]) for r in rows.collect()}
-
-
 def train_logistic(spark: SparkSession, root: str, prep: PrepConfig = PrepConfig()) -> DataFrame:
     """Multinomial logistic regression on train, saved with its scaler and preparation; labels test segments."""
     ds = _holdout(spark, root, prep=prep)
     rows = T.with_features(ds.rows, features=ds.features)
     train = rows.where(F.col("split") == "train")
     model = T.fit_logistic(train, rows.where(F.col("split") == "validate"))
-    linear = T.to_linear_model(model, "log_reg_trained", 1, _scaler_of(ds.stats), **_settings(prep, ds.features))
+    linear = T.to_linear_model(model, "log_reg_trained", 1, T.scaler_of(ds.stats), **T.settings_of(prep, ds.features))
     R.save_model(spark, linear, work_dir(spark, "models"))
     test = rows.where(F.col("split") == "test")
     return T.predict(model, test).select("segment_id", "label", "prediction")
@@ -140,7 +129,7 @@ def train_neural(spark: SparkSession, root: str, prep: PrepConfig = PrepConfig()
     rows = T.with_features(ds.rows, features=ds.features)
     model = T.fit_mlp(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validate"),
                       n_features=prep.window_samples * len(CHANNELS) + len(ds.features))
-    network = T.to_network_model(model, "perceptron_trained", 1, _scaler_of(ds.stats), **_settings(prep, ds.features))
+    network = T.to_network_model(model, "perceptron_trained", 1, T.scaler_of(ds.stats), **T.settings_of(prep, ds.features))
     R.save_model(spark, network, work_dir(spark, "models"))
     return T.predict(model, rows.where(F.col("split") == "test")).select("segment_id", "label", "prediction")
 
@@ -164,11 +153,25 @@ def refit_and_test(spark: SparkSession, root: str, prep: PrepConfig = PrepConfig
     ds = _holdout(spark, root, prep=prep)
     rows = T.with_features(ds.rows, features=ds.features)
     model = T.fit_logistic(rows.where(F.col("split") == "train_all"))
-    linear = T.to_linear_model(model, "log_reg_refit", 1, _scaler_of(ds.stats, scope="train_all"), **_settings(prep, ds.features))
+    linear = T.to_linear_model(model, "log_reg_refit", 1, T.scaler_of(ds.stats, scope="train_all"), **T.settings_of(prep, ds.features))
     R.save_model(spark, linear, work_dir(spark, "models"))
     return T.evaluate(model, rows.where(F.col("split") == "test"))
 
 
+def train_and_predict(spark: SparkSession, root: str) -> DataFrame:
+    """A perceptron with spectral and correlation features, fitted on the store, saved, loaded by name, and applied to every
+    valid archive of the drop folder. The other archives are written with their reasons as the table `rejects` of the job's folder."""
+    out = work_dir(spark, "train-and-predict")
+    found = releases.train_and_predict(spark, read_table(spark, root, "sensor_samples"), read_table(spark, root, "recording_files"), f"{out}/models")
+    found.rejects.write.parquet(f"{out}/rejects")
+    return found.rows
+
+
+def release_model(spark: SparkSession, root: str) -> DataFrame:
+    """A new linear classifier against the newest stored log_reg on held-out sessions; the better one becomes current."""
+    return releases.release_model(spark, read_table(spark, root, "sensor_samples"), _registry(spark, root), f"{work_dir(spark, 'release')}/models")
+
+
 def predict_recordings(spark: SparkSession, root: str, stop=DEFAULT_STOP) -> DataFrame:
     """One activity per valid archive of the drop folder under the newest log_reg model, from its samples
     before `stop`. The other archives are written with their reasons as the table `rejects` of the job's folder."""

@@ -76,7 +76,7 @@ def fit_scaler(samples: DataFrame, kind: str = "standard", scope: list[str] | No
                channels=CHANNELS) -> DataFrame:
     """Long statistics: (scope..., channel, kind, center, scale); a zero or missing scale is 1."""
     scope = scope or []
-    fixed = F.when(F.col("scale").isNull() | (F.col("scale") == 0), F.lit(1.0)).otherwise(F.col("scale"))
+    fixed = _usable(F.col("scale"))
     if kind == "robust":
         q = exact_quantiles(samples, scope, channels, (0.25, 0.5, 0.75))
         long_df = q.select(*scope, "channel", F.col("quantiles")[1].alias("center"),
@@ -92,6 +92,18 @@ def fit_scaler(samples: DataFrame, kind: str = "standard", scope: list[str] | No
     return long_df.select(*scope, "channel", F.lit(kind).alias("kind"), "center", fixed.alias("scale"))
 
 
+def fit_columns(rows: DataFrame, kind: str, scope: list[str], columns) -> DataFrame:
+    """The statistics of `fit_scaler` for very many scalar columns, fitted as rows of one column."""
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("channel"), F.col(c).cast("double").alias("value")) for c in columns]))
+    center, scale = _center_scale(kind, "value")
+    found = rows.select(*scope, values).groupBy(*scope, "channel").agg(center.cast("double").alias("center"), scale.cast("double").alias("scale"))
+    return found.select(*scope, "channel", F.lit(kind).alias("kind"), "center", _usable(F.col("scale")).alias("scale"))
+
+
+def _usable(scale: Column) -> Column:
+    return F.when(scale.isNull() | (scale == 0), F.lit(1.0)).otherwise(scale)
+
+
 def fit_on_segments(segments: DataFrame, kind: str = "standard", scope: list[str] | None = None,
                     channels=CHANNELS) -> DataFrame:
     """Fit on segment arrays exploded to samples (a sample in two segments counts twice)."""

@@ -114,21 +114,21 @@ def majority_vote(scored: DataFrame, key: str = "session_id") -> DataFrame:
     return best.select(key, F.col("_b.prediction").alias("prediction"), (-F.col("_b.neg")).alias("votes"))
 
 
-def accuracy_and_f1(pairs: DataFrame, truth: str = "label", predicted: str = "prediction") -> DataFrame:
-    """Accuracy and support-weighted F1 over the whole set (rows with a true label), from a
-    confusion table of at most classes x classes cells."""
+def accuracy_and_f1(pairs: DataFrame, truth: str = "label", predicted: str = "prediction", by=()) -> DataFrame:
+    """Accuracy and support-weighted F1 over the whole set (rows with a true label), or for each value of the `by` columns,
+    which must not be null. They come from a confusion table of at most classes x classes cells for each set."""
     known = pairs.where(F.col(truth).isNotNull())
-    conf = known.groupBy(F.col(truth).alias("t"), F.col(predicted).alias("p")).agg(F.count("*").alias("n"))
+    conf = known.groupBy(*by, F.col(truth).alias("t"), F.col(predicted).alias("p")).agg(F.count("*").alias("n"))
     hit = F.when(F.col("t") == F.col("p"), F.col("n")).otherwise(0)
-    true_n = conf.groupBy("t").agg(F.sum("n").alias("support"), F.sum(hit).alias("tp"))
-    pred_n = conf.where(F.col("p").isNotNull()).groupBy(F.col("p").alias("t")).agg(F.sum("n").alias("predicted"))
-    per = true_n.join(pred_n, "t", "left")
+    true_n = conf.groupBy(*by, "t").agg(F.sum("n").alias("support"), F.sum(hit).alias("tp"))
+    pred_n = conf.where(F.col("p").isNotNull()).groupBy(*by, F.col("p").alias("t")).agg(F.sum("n").alias("predicted"))
+    per = true_n.join(pred_n, [*by, "t"], "left")
     prec = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0)
     rec = F.col("tp") / F.col("support")
     f1 = F.when(prec + rec > 0, 2 * prec * rec / (prec + rec)).otherwise(0.0)
-    return per.agg(F.sum("support").cast("long").alias("segments"),
-                   (F.sum("tp") / F.sum("support")).alias("accuracy"),
-                   (F.sum(f1 * F.col("support")) / F.sum("support")).alias("weighted_f1"))
+    return per.groupBy(*by).agg(F.sum("support").cast("long").alias("segments"),
+                                (F.sum("tp") / F.sum("support")).alias("accuracy"),
+                                (F.sum(f1 * F.col("support")) / F.sum("support")).alias("weighted_f1"))
 
 
 def cross_entropy(scored: DataFrame, label_col: str = "label") -> DataFrame:

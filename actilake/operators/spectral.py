@@ -156,28 +156,19 @@ WIDE_FEATURES = ("dominant_frequency", "spectral_energy", "spectral_entropy", "s
                  "spectral_spread", "band_power", "peak_0_magnitude", "peak_0_frequency",
                  "peak_1_magnitude", "peak_1_frequency", "peak_2_magnitude", "peak_2_frequency",
                  "spectral_flux")
-_WIDE_SOURCE = {"dominant_frequency": "dominant_hz", "spectral_energy": "energy",
-                "spectral_entropy": "entropy", "spectral_centroid": "centroid_hz",
-                "spectral_spread": "spread_hz", "spectral_flux": "flux"}
+
+
+def summary_udf(rate_hz: float = 50.0):
+    """All features of all channels of a segment in one array, channel by channel."""
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def summary(*channels: pd.Series) -> pd.Series:
+        rows = [K.spectral_summary_rows(np.stack(row).astype(float), rate_hz).ravel() for row in zip(*channels)]
+        return pd.Series([[None if np.isnan(v) else float(v) for v in row] for row in rows], dtype=object)
+    return summary.asNondeterministic()
 
 
 def spectral_features(segments: DataFrame, rate_hz: float = 50.0, channels=CHANNELS) -> DataFrame:
-    """Wide form: the segment row plus 13 columns `<channel>_<feature>` per channel.
-
-    Computed on the segment row itself (no long form, so no shuffle to pivot back).
-    """
-    spec_cols = {}
-    for c in channels:
-        spec_cols[f"_m_{c}"] = magnitude_udf(F.col(c))
-        spec_cols[f"_n_{c}"] = F.size(c)
-    df = segments.withColumns(spec_cols)
-    df = df.withColumns({f"_k_{c}": rank_key_udf(F.col(f"_m_{c}")) for c in channels})
-    band = band_power_udf(rate_hz)
-    feats = {}
-    for c in channels:
-        cols = feature_columns(rate_hz, f"_m_{c}", f"_n_{c}", f"_k_{c}")
-        cols["band_power"] = band(F.col(c))
-        for f in WIDE_FEATURES:
-            feats[f"{c}_{f}"] = cols[_WIDE_SOURCE.get(f, f)]
-    df = df.withColumns(feats)
-    return df.drop(*[k for c in channels for k in (f"_m_{c}", f"_n_{c}", f"_k_{c}")])
+    """Wide form: the segment row plus 13 columns `<channel>_<feature>` per channel, from one call per segment."""
+    names = [f"{c}_{f}" for c in channels for f in WIDE_FEATURES]
+    found = segments.withColumn("_spectral", summary_udf(rate_hz)(*[F.col(c) for c in channels]))
+    return found.withColumns({name: F.col("_spectral")[i] for i, name in enumerate(names)}).drop("_spectral")

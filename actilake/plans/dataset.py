@@ -106,36 +106,38 @@ def build(spark: SparkSession, samples: DataFrame, prep: PrepConfig = PrepConfig
         "session_id", "segment_id", "label", "fold", "split", "time_ns", *channels, *feats)
     unscaled = rows.checkpoint(eager=True)
     fit_rows = unscaled.where(F.col("split").isin("train", "train_all")).withColumn("scope", scope_of())
-    stats = fit_dataset_scaler(fit_rows, split.scaler, channels, feats)
+    stats = stored(fit_dataset_scaler(fit_rows, split.scaler, channels, feats))
     scaled = apply_dataset_scaler(unscaled, stats, channels, feats)
     return Dataset(scaled, unscaled, stats, assigned, tuple(feats), p)
 
 
 def fit_dataset_scaler(fit_rows: DataFrame, kind: str, channels, feats) -> DataFrame:
-    """Statistics per (fold, scope) over exploded samples of arrays plus scalar features."""
+    """Statistics per (fold, scope) over exploded samples of arrays plus scalar features. Each feature stands beside every
+    sample of its segment, which changes quartiles only; the other statistics come from one value per segment."""
     from actilake.operators.timeseries import explode_segments
-    exploded = explode_segments(fit_rows, channels, keep=("fold", "scope", *feats))
-    return sc.fit_scaler(exploded, kind, ["fold", "scope"], list(channels) + list(feats))
+    scope = ["fold", "scope"]
+    beside = list(feats) if "robust" in kind else []
+    stats = sc.fit_scaler(explode_segments(fit_rows, channels, keep=(*scope, *beside)), kind, scope, [*channels, *beside])
+    if beside or not feats:
+        return stats
+    return stats.unionByName(sc.fit_columns(fit_rows, kind, scope, feats))
 
 
 def apply_dataset_scaler(rows: DataFrame, stats: DataFrame, channels, feats) -> DataFrame:
     """Scale each row with its scope's statistics (null-safe on fold). A scope without training rows
     has none; its values stay as they are (center 0, scale 1)."""
     key = F.concat_ws(":", F.coalesce(F.col("fold").cast("string"), F.lit("-")), F.col("scope"))
-    keyed_stats = stats.withColumn("_scope", key).drop("fold", "scope")
-    names = list(channels) + list(feats)
-    wide = keyed_stats.groupBy("_scope").agg(*[
-        F.first(F.when(F.col("channel") == c, F.struct("center", "scale")), ignorenulls=True).alias(f"_s_{c}")
-        for c in names])
+    names = [*channels, *feats]
+    place = F.array_position(F.array(*map(F.lit, names)), F.col("channel"))
+    per_scope = stats.groupBy(key.alias("_scope")).agg(F.array_sort(F.collect_list(F.struct(place.alias("at"), "center", "scale"))).alias("_s"))
     df = rows.withColumn("scope", scope_of()).withColumn("_scope", key)
-    df = df.join(F.broadcast(wide), "_scope", "left")
-    factors = lambda c: (F.coalesce(f"_s_{c}.center", F.lit(0.0)), F.coalesce(f"_s_{c}.scale", F.lit(1.0)))
+    df = df.join(F.broadcast(per_scope), "_scope", "left")  # a row for each fold and scope
+    factors = lambda i: (F.coalesce(F.col("_s")[i]["center"], F.lit(0.0)), F.coalesce(F.col("_s")[i]["scale"], F.lit(1.0)))
     cols = {}
-    for c in channels:
-        cols[c] = F.transform(F.col(c), sc.affine(*factors(c)))
-    for c in feats:
-        cols[c] = sc.affine(*factors(c))(F.col(c))
-    return df.withColumns(cols).drop("_scope", "scope", *[f"_s_{c}" for c in names])
+    for i, c in enumerate(names):
+        scale = sc.affine(*factors(i))
+        cols[c] = F.transform(F.col(c), scale) if i < len(channels) else scale(F.col(c))
+    return df.withColumns(cols).drop("_scope", "scope", "_s")
 
 
 def label_distribution(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ Arrow batches. Every session that yields no segment gets a status saying why.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,12 @@ class Prepared:
     cfg: PrepConfig
     channels: tuple
 
+    def with_settings(self, cfg: PrepConfig) -> "Prepared":
+        """The same sessions cut and smoothed by other settings, from the grid that is there. What the grid depends on must be equal."""
+        if grid_settings(cfg) != grid_settings(self.cfg):
+            raise ValueError("these settings need a grid of their own")
+        return replace(self, cfg=cfg, windows=whole_windows(self.grid, self.bounds, cfg, self.channels))
+
     @property
     def segments(self) -> DataFrame:
         """Smoothed segment rows (the configured method)."""
@@ -114,6 +120,34 @@ def whole(windows: DataFrame, cfg: PrepConfig) -> DataFrame:
     return windows.where(F.size("time_ns") == cfg.window_samples)
 
 
+def whole_windows(grid: DataFrame, bounds: DataFrame, cfg: PrepConfig, channels) -> DataFrame:
+    """Unsmoothed segments with their session's label (null if the samples have none)."""
+    windows = whole(ts.assemble_segments(ts.sliding_segments(grid, cfg, "session_id", channels), "session_id", channels), cfg)
+    if "label" in bounds.columns:
+        windows = windows.join(bounds.select("session_id", "label"), "session_id")
+    else:
+        windows = windows.withColumn("label", F.lit(None).cast("string"))
+    return windows.select("session_id", "segment_index", "segment_id", "label", "time_ns", *channels)
+
+
+def grid_settings(cfg: PrepConfig) -> tuple:
+    """The settings that decide which samples are used and what their grid is."""
+    return cfg.crop_start_ns, cfg.crop_end_ns, cfg.rate_hz, cfg.rate_gate, cfg.grid_chunk
+
+
+def prepare_each(samples: DataFrame, settings: dict[str, PrepConfig], **kw) -> dict[str, Prepared]:
+    """Preparation under several settings. Those that agree on the grid share one, which is made and written once."""
+    shared, out = {}, {}
+    for name, cfg in settings.items():
+        cfg.validate()
+        key = grid_settings(cfg)
+        if key not in shared:
+            first = prepare(samples, cfg, **kw)
+            shared[key] = replace(first, grid=stored(first.grid))
+        out[name] = shared[key].with_settings(cfg)
+    return out
+
+
 def prepare(samples: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "file_hash",
             channels=CHANNELS, with_label: bool = True, start=0, stop=DEFAULT_STOP) -> Prepared:
     """Run preparation on raw store rows (repeats allowed). See the module docstring."""
@@ -131,13 +165,7 @@ def prepare(samples: DataFrame, cfg: PrepConfig = PrepConfig(), key: str = "file
                .drop("_lo", "_hi"))
     gate = stored(ts.rate_gate(cropped, cfg, "session_id"))
     grid = ts.session_grid(cropped, gate, cfg, "session_id", channels)
-    windows = whole(ts.assemble_segments(ts.sliding_segments(grid, cfg, "session_id", channels),
-                                         "session_id", channels), cfg)
-    if with_label:
-        windows = windows.join(bounds.select("session_id", "label"), "session_id")
-    else:
-        windows = windows.withColumn("label", F.lit(None).cast("string"))
-    windows = windows.select("session_id", "segment_index", "segment_id", "label", "time_ns", *channels)
+    windows = whole_windows(grid, bounds, cfg, channels)
     return Prepared(cropped, bounds, gate, grid, windows, cfg, channels)
 
 

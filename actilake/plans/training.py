@@ -9,11 +9,14 @@ validation split only.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from actilake.config import PrepConfig
 from actilake.operators.scoring import accuracy_and_f1, decode_label, label_id, segment_vector
 from actilake.schema import CHANNELS, LABELS
 from actilake.sources.registry import LinearModel
@@ -95,7 +98,7 @@ def fit_mlp(train: DataFrame, validate: DataFrame | None, n_features: int, hidde
         return classes[0]
     best, best_f1 = None, None
     has_val = validate is not None and not validate.isEmpty()
-    for budget in budgets:
+    for budget in budgets if has_val else budgets[-1:]:
         mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label_idx",
                                              layers=[n_features, hidden, len(LABELS)], maxIter=budget, seed=seed,
                                              predictionCol="prediction_idx", probabilityCol="_prob",
@@ -123,6 +126,17 @@ def evaluate(model, rows: DataFrame) -> DataFrame:
     return accuracy_and_f1(predict(model, rows), "label", "prediction")
 
 
+def settings_of(prep: PrepConfig, features: tuple) -> dict:
+    """What a saved model keeps, so that prediction prepares recordings in the same way."""
+    return {"preprocessing": asdict(prep), "rate_hz": prep.rate_hz, "window": prep.window_samples, "features": features}
+
+
+def scaler_of(stats: DataFrame, fold=None, scope: str = "train") -> dict:
+    """center and scale per column of one scope."""
+    rows = stats.where((F.col("scope") == scope) & (F.col("fold").isNull() if fold is None else F.col("fold") == fold))
+    return {r["channel"]: (r["center"], r["scale"]) for r in rows.collect()}
+
+
 def to_linear_model(model, name: str, version: int, scaler: dict[str, tuple[float, float]],
                     channels=CHANNELS, rate_hz: int = 50, window: int = 251, preprocessing=None, features=()) -> LinearModel:
     """A fitted logistic regression as a saved linear model: weights padded to all classes

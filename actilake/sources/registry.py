@@ -21,6 +21,8 @@ from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from actilake.sources.fs import child_dirs, exists
+
 
 @dataclass
 class LinearModel:
@@ -104,10 +106,19 @@ def _network_path(store_dir: str, model: LinearModel) -> str:
     return os.path.join(store_dir, "networks", model.model_name, str(model.version))
 
 
+def has_version(spark: SparkSession, store_dir: str, model_name: str, version: int) -> bool:
+    return exists(spark, os.path.join(store_dir, model_name, f"version={version}", "_SUCCESS"))
+
+
+def next_version(spark: SparkSession, store_dir: str, model_name: str) -> int:
+    """One more than the highest version that was ever begun."""
+    names = [*child_dirs(spark, os.path.join(store_dir, model_name)), *child_dirs(spark, os.path.join(store_dir, "networks", model_name))]
+    return max([int(n.removeprefix("version=")) for n in names if n.removeprefix("version=").isdigit()], default=0) + 1
+
+
 def load_model(spark: SparkSession, store_dir: str, model_name: str, version: int | None = None) -> LinearModel:
     """Load a saved model by name (and version, else the highest); unknown names raise."""
     folder = os.path.join(store_dir, model_name)
-    from actilake.sources.fs import exists
     if not exists(spark, folder):
         raise KeyError(f"no saved model {model_name!r} in {store_dir}")
     table = spark.read.parquet(folder)
