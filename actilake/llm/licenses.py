@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from functools import reduce
 from operator import or_
@@ -41,8 +42,12 @@ TEMPLATES = {
 }
 
 
+def _words(text: str) -> list[str]:
+    return re.findall(r"[a-z0-9]+", text.lower())
+
+
 def _bigrams(text: str) -> list[str]:
-    words = re.findall(r"[a-z0-9]+", text.lower())
+    words = _words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
@@ -63,45 +68,91 @@ def signature(templates: list[list[str]], least: float) -> list[str]:
     return sorted(w for w in chosen if not any(v != w and v in w for v in chosen))
 
 
+def _once(value: Column, then) -> Column:
+    """then(value), with value computed once and not again wherever it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _split(text: Column) -> Column:
+    return F.filter(F.split(text, "[^a-z0-9]+"), lambda w: w != "")
+
+
+def _pairs(words: Column) -> Column:
+    """The different pairs of neighbouring words."""
+    first, second = F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1)
+    return F.array_distinct(F.zip_with(first, second, lambda a, b: F.concat(a, F.lit(" "), b)))
+
+
+def _dice(pairs: Column, bigrams: Column) -> Column:
+    return 2.0 * F.size(F.array_intersect(pairs, bigrams)) / (F.size(pairs) + F.size(bigrams))
+
+
+def _inside(text: Column, templates: list[tuple[str, str]], telling: list[str], least: float) -> Column:
+    """Score and name of every template that stands somewhere in a text, whatever is around it or marks its lines.
+
+    Wherever a telling word stands, each template that has this word is laid over the text with the two in one place, and is
+    compared with the words below it. At the ends of a text these can be fewer, so their number is checked first.
+    """
+    places: dict[str, list[dict]] = {}
+    for name, template in templates:
+        for before, word in enumerate(_words(template)):
+            if any(t in word for t in telling):
+                places.setdefault(word, []).append({"license": name, "bigrams": _bigrams(template), "size": len(_words(template)), "before": before})
+    by_word = F.from_json(F.lit(json.dumps(places)), "map<string, array<struct<license: string, bigrams: array<string>, size: int, before: int>>>")
+
+    def look(words: Column) -> Column:
+        def lay(spot: Column, place: Column) -> Column:
+            first = spot["at"] + 1 - place["before"]
+            start = F.greatest(first, F.lit(1))
+            size = F.least(first + place["size"] - 1, F.size(words)) - start + 1
+            score = _once(_pairs(F.slice(words, start, size)), lambda pairs: _dice(pairs, place["bigrams"]))
+            return F.when(size > F.size(place["bigrams"]) * least / (2 - least), F.struct(score.alias("dice"), place["license"].alias("license")))
+
+        spots = F.filter(F.transform(words, lambda w, i: F.when(w.isin(*places), F.struct(w.alias("word"), i.alias("at")))), lambda s: s.isNotNull())
+        laid = F.transform(spots, lambda spot: F.transform(F.try_element_at(by_word, spot["word"]), lambda place: lay(spot, place)))
+        return F.filter(F.flatten(laid), lambda b: b["dice"] >= least)
+
+    return _once(_split(text), look)
+
+
 def _best(passage: Column, templates: list[tuple[str, list[str]]], least: float) -> Column:
     """Score and name of the template nearest to a passage (null where none is near enough).
 
     Two sets of a and b bigrams have a Dice coefficient of at most 2 min(a, b) / (a + b), so a template is compared only
     with passages whose size allows the least score.
     """
-    words = F.filter(F.split(passage, "[^a-z0-9]+"), lambda w: w != "")
-    low, high = (f(len(b) for _, b in templates) for f in (min, max))
+    low = min(len(b) for _, b in templates)
 
     def compare(pairs: Column) -> Column:
-        size = F.size(pairs)
         scores = []
         for name, bigrams in templates:
             n = len(bigrams)
-            fits = size.between(n * least / (2 - least), n * (2 - least) / least)
-            dice = 2.0 * F.size(F.array_intersect(pairs, F.array(*map(F.lit, bigrams)))) / (size + n)
-            scores.append(F.when(fits, F.struct(dice.alias("dice"), F.lit(name).alias("license"))))
+            fits = F.size(pairs).between(n * least / (2 - least), n * (2 - least) / least)
+            scores.append(F.when(fits, F.struct(_dice(pairs, F.array(*map(F.lit, bigrams))).alias("dice"), F.lit(name).alias("license"))))
         best = F.greatest(*scores)
         return F.when(best["dice"] >= least, best)
 
-    pairs = lambda w: F.array_distinct(F.zip_with(F.slice(w, F.lit(1), F.size(w) - 1), F.slice(w, F.lit(2), F.size(w) - 1), lambda a, b: F.concat(a, F.lit(" "), b)))
-    once = lambda value, then: F.get(F.transform(F.array(value), then), F.lit(0))
     possible = F.length(passage) >= 2 * low * least / (2 - least)
-    return F.when(possible, once(words, lambda w: F.when(F.size(w) > low * least / (2 - least), once(pairs(w), compare))))
+    return F.when(possible, _once(_split(passage), lambda w: F.when(F.size(w) > low * least / (2 - least), _once(_pairs(w), compare))))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None, least: float = 0.8) -> DataFrame:
     """doc_id with licenses (sorted names), license (the nearest one) and dice (its score) of every row.
 
-    Each line is compared with each template, and so is the paragraph it stands in when that has several lines.
+    Each line is compared with each template, and so is the paragraph it stands in when that has several lines. Passages of a
+    template's length are compared wherever they stand: inside a line, or over the lines of a comment.
     A text without a near passage, an empty or a null one has an empty list and null for the others. Of
     equally near licences the last by name is the nearest.
     """
-    known = [(name, _bigrams(text)) for name, texts in (templates or TEMPLATES).items() for text in texts]
+    listed = [(name, text) for name, texts in (templates or TEMPLATES).items() for text in texts]
+    known = [(name, _bigrams(text)) for name, text in listed]
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     telling = signature([bigrams for _, bigrams in known], least)
+    tells = lambda part: reduce(or_, (part.contains(w) for w in telling))
     lines = F.split(text, "\n")
     paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
-    found = F.filter(F.transform(F.filter(F.concat(lines, paragraphs), lambda p: reduce(or_, (p.contains(w) for w in telling))), lambda p: _best(p, known, least)), lambda b: b.isNotNull())
+    alone = F.filter(F.transform(F.filter(F.concat(lines, paragraphs), tells), lambda p: _best(p, known, least)), lambda b: b.isNotNull())
+    found = F.when(tells(text), F.concat(alone, _inside(text, listed, telling, least))).otherwise(F.array().cast("array<struct<dice:double,license:string>>"))
     return (docs.select("doc_id", found.alias("found"))
             .select("doc_id", F.array_sort(F.array_distinct("found.license")).alias("licenses"),
                     F.array_max("found")["license"].alias("license"), F.array_max("found")["dice"].alias("dice")))

@@ -249,6 +249,36 @@ def test_license_notices(spark):
     assert got == {0: [], 1: [], 2: ["MIT"], 3: ["Apache-2.0"], 4: [], 5: got[5]} and "GPL-3.0" in got[5]
 
 
+def test_license_notices_anywhere_match_a_search_of_all_windows(spark):
+    words = lambda t: re.findall("[a-z0-9]+", t.lower())
+    pairs = lambda w: set(zip(w, w[1:]))
+    dice = lambda a, b: 2 * len(a & b) / (len(a) + len(b)) if a and b else 0
+    listed = [(name, words(t)) for name, texts in licenses.TEMPLATES.items() for t in texts]
+    rng = random.Random(9)
+    filler = "the license of this work is here by some author under a version of software with".split()
+    texts = ["Copyright (c) 2020 Jane Doe. Released under the MIT License.",
+             "Hello there. " + licenses.TEMPLATES["Apache-2.0"][1] + " Thank you, all of you.",
+             "/*\n * " + licenses.TEMPLATES["GPL-3.0"][1].replace("; ", ";\n * ").replace(", ", ",\n * ") + "\n *\n * More follows.\n */"]
+    for _ in range(60):
+        notice = list(rng.choice(listed)[1])
+        for _ in range(rng.randint(0, len(notice) // 8)):
+            notice[rng.randrange(len(notice))] = "zebra"
+        texts.append(" ".join(rng.choices(filler, k=rng.randint(0, 12)) + notice + rng.choices(filler, k=rng.randint(0, 12))))
+    got = {r.doc_id: set(r.licenses) for r in licenses.scan_licenses(table(spark, texts)).collect()}
+    assert "MIT" in got[0] and "Apache-2.0" in got[1] and "GPL-3.0" in got[2]
+    for i, text in enumerate(texts):
+        w = words(text)
+        near = lambda t, last: any(dice(pairs(w[k:k + len(t)]), pairs(t)) >= .8 for k in range(last))
+        alone = {name for line in text.split("\n") for name, t in listed if dice(pairs(words(line)), pairs(t)) >= .8}
+        assert alone | {name for name, t in listed if near(t, len(w) - len(t) + 1)} <= got[i], text
+        assert got[i] <= alone | {name for name, t in listed if near(t, len(w))}, text  # also windows that the text's end cuts off
+
+
+def test_many_notices_take_time_in_proportion(spark):
+    texts = ["This is here. Released under the MIT License. " * n for n in (1, 3000)]
+    assert [r.licenses for r in licenses.scan_licenses(table(spark, texts)).collect()] == [["MIT"]] * 2
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
