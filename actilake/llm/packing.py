@@ -7,7 +7,7 @@ and every piece then finds its place by its rank among those of its length.
 The plan is a linear grouping scheme: the large lengths are split into groups of equal size and rounded
 up to the longest of their group; the best mix of sequence layouts for these few lengths comes from a
 linear programme; real lengths then take all places but each layout's last, and what is left is placed
-by best fit. Where rounding costs more than it gains, the plan with no groups at all is kept.
+by best fit.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ VOCABULARY = "byte_bpe_50k.json"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 300_000
 BROADCAST_ROWS = 4_000_000  # of three numbers each
-GROUPS, SMALL = 30, 1 / 4  # of the grouping scheme; lengths up to SMALL of a sequence only fill gaps
+GROUPS, SMALL = 60, 0.4  # of the grouping scheme; lengths up to SMALL of a sequence only fill gaps
 
 # A single space or line break between two other characters never shares a token with what is before it.
 _BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
@@ -146,11 +146,7 @@ def layouts(sizes: list[int], counts: list[float], capacity: int) -> list[tuple[
 
 def plan(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """Contents (piece lengths) and number of equal sequences that hold all pieces of the histogram."""
-    plans = [_plan(histogram, capacity, small) for small in (capacity * SMALL, capacity)]
-    return min(plans, key=lambda contents: sum(many for _, many in contents))
-
-
-def _plan(histogram: dict[int, int], capacity: int, small: float) -> list[tuple[list[int], int]]:
+    small = capacity * SMALL
     left = {n: c for n, c in histogram.items() if c and n < capacity}
     done = [([capacity], histogram[capacity])] if histogram.get(capacity) else []
     large = sorted((n for n in left if n > small), reverse=True)

@@ -1,5 +1,6 @@
 """Text jobs against plain Python versions, on small rows that the tests make up."""
 
+import bisect
 import hashlib
 import random
 import re
@@ -141,6 +142,17 @@ def test_plans_hold_every_piece():
         assert count == Counter(pieces)
 
 
+def test_plans_need_no_more_sequences_than_best_fit():
+    rng = np.random.default_rng(3)
+    for _ in range(3):
+        sizes = np.minimum(rng.lognormal(5.5, 1.1, 20_000).astype(int) + 1, 1024)
+        bins = []
+        for n in sorted(sizes.tolist(), reverse=True):
+            at = bisect.bisect_left(bins, n)
+            bisect.insort(bins, (bins.pop(at) if at < len(bins) else 1024) - n)
+        assert sum(many for _, many in packing.plan(dict(Counter(sizes.tolist())), 1024)) <= len(bins)
+
+
 def test_personal_data(spark):
     # addresses and numbers made up for the test
     parts = ["a@b.c", "x.y@d-e.f.g", "1.2.3.4", "999.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+", "@", "..", " ", "é", "🎉", "\n", "_", "12", "\x01"]
