@@ -1,31 +1,49 @@
 """Passages that documents repeat from earlier ones, found level by level.
 
-A run of words can occur twice only if its parts do. So short windows are tested first, and those that
-occur in one document alone are settled; the windows of the next level, up to twice as long, are built
-around the ones that are left. To keep the first level small, a window is represented by the part with the
-smallest hash inside it: equal windows have equal parts, and neighbouring windows mostly share theirs.
+A run of words can occur twice only if its parts do. So short windows are compared first, and only around those
+that occur in two documents are windows of up to twice the length built and compared, until the full length
+is reached. At the shorter lengths the part with the smallest hash stands for a window: equal windows have equal
+parts, and neighbouring windows mostly share theirs.
+
+Documents are handled in blocks of some megabytes. A block sends each of its distinct hashes on once, however many of its
+documents hold it, so a passage that a third of all documents share costs one entry a block. Hashes are dealt to buckets whose
+number grows with the text.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actilake.llm.words import Words, as_bytes, gram_hashes, mix, text_blocks
+from actilake.llm.words import Words, as_bytes, gram_hashes, mix
+from actilake.session import work_dir
 
 WINDOW = 13
-BLOCK_BYTES = 4 << 20  # text whose windows are compared before any are sent on
-LONGEST_RUN = 1024
-HASH_BYTES = 5  # of a window, beside the 8 of its part
+SHORTEST = 7  # words that the first level compares, at most
+BLOCK_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20  # of text whose hashes are compared in one group
+BLOCK = "block long, n_bytes long, ids binary, known binary, ends binary, packed binary"
+#: What the last level compares beside the 64-bit hash: 32 bits of another hash, and the smallest document of the block.
+DETAIL = np.dtype([("check", "<u4"), ("doc", "<i8")])
 
 
-def _sliding(values: np.ndarray, n: int) -> np.ndarray:
+def lengths(window: int) -> list[int]:
+    """Words compared at each level; each length is at most twice the one before."""
+    out = [window]
+    while out[0] > SHORTEST:
+        out.insert(0, (out[0] + 1) // 2)
+    return out
+
+
+def _smallest(values: np.ndarray, n: int) -> np.ndarray:
     """Smallest of the n values from each position on."""
     width = 1
     while width < n:
@@ -35,149 +53,183 @@ def _sliding(values: np.ndarray, n: int) -> np.ndarray:
     return values
 
 
-def _windows(words: Words, window: int) -> tuple[np.ndarray, ...]:
-    """Every window inside one text: text number, first word in it, hash of its part and its own hash."""
-    part = (window + 1) // 2
-    hashes = words.hashes()
-    if len(hashes) < window:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
-    least = _sliding(mix(gram_hashes(hashes, part)), window - part + 1)
-    text = words.text_of_word()
-    at = np.flatnonzero(text[: len(text) - window + 1] == text[window - 1 :])
-    return text[at], at - words.first[text[at]], least[at], mix(gram_hashes(hashes, window))[at]
-
-
-def _starts(*keys: np.ndarray) -> np.ndarray:
-    """Where a new run of equal keys begins."""
-    new = np.ones(len(keys[0]), bool)
-    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
-    return np.flatnonzero(new)
-
-
-def _ranges(doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Neighbouring windows of a document as doc, first window and number of windows."""
-    start = _starts(doc, at - np.arange(len(at)))
-    return doc[start], at[start], np.diff(np.append(start, len(at)))
+def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The items of data up to each end, as one binary value each."""
+    offsets = np.concatenate([[0], ends]).astype(np.int64) * data.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
 
 
-def _record(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    """The columns part, doc_id, first, n, hashes, or the three in the middle."""
-    types = {"part": pa.int64(), "doc_id": pa.int64(), "first": pa.int32(), "n": pa.int32(), "hashes": pa.binary()}
-    names = list(types) if len(columns) == 5 else list(types)[1:4]
-    return pa.RecordBatch.from_arrays([pa.array(c, types[n]) if isinstance(c, np.ndarray) else c for c, n in zip(columns, names)], names)
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents: their ids, where each text ends, and the compressed texts."""
+    block, compress = TaskContext.get().partitionId() << 33, zstandard.ZstdCompressor(level=1).compress
+    ids, texts, size = [], [], 0
 
+    def row() -> pa.RecordBatch:
+        known = np.array([i is not None for i in ids])
+        values = [block, size, np.array([i or 0 for i in ids], np.int64).tobytes(), known.tobytes(), np.cumsum([len(t) for t in texts]).astype(np.int64).tobytes(),
+                  compress(b"".join(texts))]
+        types = [pa.int64()] * 2 + [pa.binary()] * 4
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], ["block", "n_bytes", "ids", "known", "ends", "packed"])
 
-def _first_level(window: int):
-    """Windows as rows (part, doc_id, first, n, hashes), neighbours with one part in one row.
-
-    Windows that a smaller document of the same block holds too are settled here: they are sent as ranges
-    without hashes. So a passage that many documents share is sent on about once for each block.
-    """
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, "text", BLOCK_BYTES):
-            ids = np.asarray(batch["doc_id"])
-            text, at, part, own = _windows(Words(as_bytes(batch["text"])), window)
-            if not len(text):
-                continue
-            doc, order = ids[text], np.argsort(own)
-            same = _starts(own[order])
-            smallest = np.minimum.reduceat(doc[order], same)
-            settled = np.empty(len(doc), bool)
-            settled[order] = doc[order] > np.repeat(smallest, np.diff(np.append(same, len(doc))))
-            start = _starts(text, part, at // LONGEST_RUN)
-            n = np.diff(np.append(start, len(text)))
-            send = ~np.logical_and.reduceat(settled, start)
-            rest = ~np.repeat(send, n)
-            done = _ranges(doc[rest], at[rest])
-            start, n = start[send], n[send]
-            hashes = np.ascontiguousarray(own[~rest].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
-            ends = np.concatenate([[0], np.cumsum(n) * HASH_BYTES]).astype(np.int32)
-            hashes = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(hashes)])
-            yield _record(part[start].view(np.int64), doc[start], at[start], n, hashes)
-            yield _record(mix(done[0].astype(np.uint64)).view(np.int64), *done, pa.nulls(len(done[0]), pa.binary()))
-
-    return rows
-
-
-def _last_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges of windows that a smaller document holds too, from rows sorted by part and doc_id.
-
-    A part that one document alone holds is passed over. Of a part that goes on in the next batch, the first
-    document of each window is carried along.
-    """
-    last, seen, seen_doc = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
-        settled = np.asarray(batch.column(4).is_null())
-        part, doc, first, n = (np.asarray(c).astype(np.int64) for c in batch.columns[:4])
-        yield _record(doc[settled], first[settled], n[settled])
-        offsets = np.frombuffer(batch.column(4).buffers()[1], np.int32)[batch.column(4).offset :] // HASH_BYTES
-        at = np.flatnonzero(~settled)
-        if not len(at):
-            continue
-        p = part[at]
-        again = np.append(p[1:] == p[:-1], True)
-        again[1:] |= p[1:] == p[:-1]
-        again |= (p == last) | (p == p[-1])
-        at = at[again]
-        inside = np.arange(n[at].sum()) - np.repeat(np.cumsum(n[at]) - n[at], n[at])
-        hashes = np.frombuffer(batch.column(4).buffers()[2], np.uint8)
-        hashes = hashes[: len(hashes) // HASH_BYTES * HASH_BYTES].reshape(-1, HASH_BYTES)[np.repeat(offsets[at], n[at]) + inside]
-        own = np.zeros((len(hashes), 8), np.uint8)
-        own[:, :HASH_BYTES] = hashes
-        own = np.concatenate([seen, own.view(np.uint64)[:, 0]])
-        key = np.concatenate([np.full(len(seen), last if len(seen) else 0), np.repeat(part[at], n[at])])
-        docs = np.concatenate([seen_doc, np.repeat(doc[at], n[at])])
-        word = np.concatenate([np.full(len(seen), -1), np.repeat(first[at], n[at]) + inside])
-        order = np.lexsort((docs, own, key))
-        key, own, docs, word = key[order], own[order], docs[order], word[order]
-        start = _starts(key, own)
-        repeated = (docs > np.repeat(docs[start], np.diff(np.append(start, len(docs))))) & (word >= 0)
-        last = p[-1]
-        start = start[key[start] == last]
-        seen, seen_doc = own[start], docs[start]
-        docs, word = docs[repeated], word[repeated]
-        order = np.lexsort((word, docs))
-        yield _record(*_ranges(docs[order], word[order]))
-
-
-def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """doc_id and ranges (first window, number of windows) of windows that a document with a smaller doc_id holds too."""
-    known = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    schema = "part long, doc_id long, first int, n int, hashes binary"
-    sent = known.mapInArrow(_first_level(window), schema).repartition("part").sortWithinPartitions("part", "doc_id")
-    found = sent.mapInArrow(_last_level, "doc_id long, first int, n int")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("first", "n"))).alias("ranges"))
+        for doc, text in zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"])):
+            if texts and size + len(text or b"") > BLOCK_BYTES:
+                yield row()
+                block, ids, texts, size = block + 1, [], [], 0
+            ids.append(doc)
+            texts.append(text or b"")
+            size += len(texts[-1])
+    if texts:
+        yield row()
+
+
+@dataclass
+class _Level:
+    """The distinct hashes of a block's candidate windows, in order, and what is known of each."""
+
+    hashes: np.ndarray
+    of_window: np.ndarray  # which hash stands for each window
+    an_example: np.ndarray  # a window of each hash
+    least: np.ndarray  # smallest and largest document that holds it
+    most: np.ndarray
+
+
+class _Block:
+    """A block's texts, with the windows that are still candidates."""
+
+    def __init__(self, row: dict, window: int):
+        expanded, ends = zstandard.ZstdDecompressor().decompress(row["packed"]), np.frombuffer(row["ends"], np.int64)
+        self.ids, self.known = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["known"], bool)
+        self.texts = [expanded[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+        self.words, self.window = Words(self.texts), window
+        self.of_word = self.words.hashes()
+        text = self.words.text_of_word()
+        last = max(len(text) - window + 1, 0)
+        self.at = np.flatnonzero((text[:last] == text[window - 1 :]) & self.known[text[:last]])
+        self.doc = self.ids[text]
+        self.found = {}
+        for part in row["found"] or []:
+            self.found.setdefault(part["level"], []).append(np.frombuffer(part["held"], np.int32))
+
+    def level(self, length: int) -> _Level:
+        if not len(self.at):
+            none = np.zeros(0, np.int64)
+            return _Level(none.astype(np.uint64), none, none, none, none)
+        own = _smallest(mix(gram_hashes(self.of_word, length)), self.window - length + 1)[self.at]
+        order = np.argsort(own)
+        new = np.append(True, np.diff(own[order]) > 0)
+        start = np.flatnonzero(new)
+        of_window = np.empty(len(own), np.int64)
+        of_window[order] = np.cumsum(new) - 1
+        doc = self.doc[self.at][order]
+        return _Level(own[order][start], of_window, order[start], np.minimum.reduceat(doc, start), np.maximum.reduceat(doc, start))
+
+    def held_elsewhere(self, level: int, n: int) -> np.ndarray:
+        held = np.zeros(n, bool)
+        for part in self.found.get(level, []):
+            held[part] = True
+        return held
+
+    def narrow(self, levels: list[int]) -> None:
+        """Keep the windows whose part occurred in two documents at each of the levels."""
+        for k, length in enumerate(levels):
+            now = self.level(length)
+            self.at = self.at[(self.held_elsewhere(k, len(now.hashes)) | (now.least < now.most))[now.of_window]]
+
+    def checks(self, at: np.ndarray) -> np.ndarray:
+        """Another hash of the windows at these words."""
+        return (mix(gram_hashes(mix(~self.of_word), self.window))[at] >> np.uint64(32)).astype(np.uint32)
+
+    def repeated_words(self, levels: list[int]) -> np.ndarray:
+        """Whether each word is in a window that a smaller document holds too."""
+        self.narrow(levels[:-1])
+        now = self.level(levels[-1])
+        first = self.at[self.held_elsewhere(len(levels) - 1, len(now.hashes))[now.of_window] | (self.doc[self.at] > now.least[now.of_window])]
+        n = len(self.words) + 1
+        return np.cumsum(np.bincount(first, minlength=n) - np.bincount(first + self.window, minlength=n))[:-1] > 0
+
+
+def _send(levels: list[int], level: int, buckets: int):
+    """The distinct hashes of each block at a level, by bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for one in range(batch.num_rows) for r in batch.slice(one, 1).to_pylist()):
+            block = _Block(row, levels[-1])
+            block.narrow(levels[:level])
+            now = block.level(levels[level])
+            if not len(now.hashes):
+                continue
+            bucket = ((now.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            first = np.flatnonzero(np.append(True, np.diff(bucket) > 0))
+            ends = np.append(first[1:], len(bucket))
+            details = pa.nulls(len(first), pa.binary())
+            if level == len(levels) - 1:
+                more = np.empty(len(bucket), DETAIL)
+                more["check"], more["doc"] = block.checks(block.at[now.an_example]), now.least
+                details = _binaries(more, ends)
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[first]), pa.array(np.full(len(first), row["block"])), pa.array(first.astype(np.int32)), _binaries(now.hashes, ends), details],
+                                             ["bucket", "block", "first", "hashes", "details"])
+
+    return run
+
+
+def _compare(level: int, last: bool):
+    """For each block, which of its hashes another block holds too; at the last level, in a smaller document."""
+    def run(bucket: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.uint64)
+        n = np.array([len(h) // 8 for h in bucket["hashes"].to_pylist()])
+        ends = np.cumsum(n)
+        place = np.arange(len(hashes)) - np.repeat(ends - n - bucket["first"].to_numpy(), n)
+        held = np.zeros(len(hashes), bool)
+        if last:
+            more = np.frombuffer(b"".join(bucket["details"].to_pylist()), DETAIL)
+            order = np.lexsort((more["doc"], more["check"], hashes))
+            new = np.append(True, (np.diff(hashes[order]) > 0) | (more["check"][order][1:] != more["check"][order][:-1]))
+            doc = more["doc"][order]
+            held[order] = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+        else:
+            order = np.argsort(hashes)
+            same = np.diff(hashes[order]) == 0
+            held[order] = np.append(same, False) | np.append(False, same)
+        marked = _binaries(place[held].astype(np.int32), np.cumsum(held)[ends - 1])
+        out = pa.Table.from_arrays([bucket["block"].combine_chunks(), pa.array(np.full(len(n), level, np.int32)), marked], ["block", "level", "held"])
+        return out.filter(pa.array(np.add.reduceat(held, ends - n, dtype=np.int64) > 0))
+
+    return run
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, keep_text: bool = True) -> DataFrame:
     """doc_id, n_words, n_removed, kept_sha256 and, if asked for, the kept text of every row.
 
     Removed are the words of every window that a document with a smaller doc_id holds too. Kept words are
-    joined by single spaces. A null or empty text has no words. Rows that share a doc_id count as one
-    document; rows without one are kept whole.
+    joined by single spaces. A null or empty text has no words. Rows that share a doc_id do not count as
+    repeats of each other; rows without one are kept whole, and others are not compared with them.
     """
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for batch in text_blocks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([compress(t or b"") for t in as_bytes(batch["text"])])], ["doc_id", "packed"])
+    spark, levels = docs.sparkSession, lengths(window)
+    path = work_dir(spark, "text-blocks")
+    (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_pack, BLOCK)
+     .write.mode("overwrite").option("compression", "none").parquet(path))
+    blocks = spark.read.schema(BLOCK).parquet(path)
+    buckets = 1 + (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES
+    found = spark.createDataFrame([], "block long, level int, held binary")
+
+    def with_found() -> DataFrame:
+        return blocks.join(found.groupBy("block").agg(F.collect_list(F.struct("level", "held")).alias("found")), "block", "left")
+
+    for k in range(len(levels)):
+        state = with_found() if k else blocks.withColumn("found", F.lit(None).cast("array<struct<level:int,held:binary>>"))
+        sent = state.mapInArrow(_send(levels, k, buckets), "bucket long, block long, first int, hashes binary, details binary")
+        found = found.union(sent.groupBy("bucket").applyInArrow(_compare(k, k == len(levels) - 1), found.schema).checkpoint())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expand = zstandard.ZstdDecompressor().decompress
-        for batch in text_blocks(batches, "packed"):
-            out = []
-            for packed, ranges in zip(batch["packed"].to_pylist(), batch["ranges"]):
-                words = total = expand(packed).split()
-                if ranges.is_valid:
-                    edges = np.zeros(len(words) + 1, np.int64)
-                    first, n = np.asarray(ranges.values).reshape(-1, 2).T.astype(np.int64)
-                    np.add.at(edges, np.minimum(first, len(words)), 1)
-                    np.add.at(edges, np.minimum(first + n + window - 1, len(words)), -1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
-                kept = b" ".join(words)
-                out.append((len(total), len(total) - len(words), hashlib.sha256(kept).hexdigest(), *([kept.decode()] if keep_text else [])))
-            columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.string(), pa.string()))]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_words", "n_removed", "kept_sha256", "text"][: 4 + keep_text])
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return (rows.mapInArrow(shrink, "doc_id long, packed binary").join(repeated_windows(rows, window), "doc_id", "left")
-            .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * keep_text))
+        for row in (r for batch in batches for one in range(batch.num_rows) for r in batch.slice(one, 1).to_pylist()):
+            block = _Block(row, window)
+            repeated, first, out = block.repeated_words(levels), block.words.first, []
+            for k, text in enumerate(block.texts):
+                words = text.split()
+                gone = repeated[first[k] : first[k + 1]]
+                kept = b" ".join(words if not gone.any() else [words[i] for i in np.flatnonzero(~gone)])
+                out.append((int(block.ids[k]) if block.known[k] else None, len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest(), *([kept.decode()] if keep_text else [])))
+            columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept_sha256", "text"][: 4 + keep_text])
+
+    return with_found().mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * keep_text)

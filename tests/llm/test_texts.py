@@ -64,15 +64,32 @@ def test_dense_groups_are_linked_like_all_pairs():
         assert set(group[near]) == {group[i]}
 
 
-def test_repeated_passages(docs, texts):
-    first, want = {}, {}
-    for i, text in enumerate(texts):
-        words = WORD.findall(text or "")
-        windows = [tuple(words[k:k + 13]) for k in range(len(words) - 12)]
-        gone = {k + n for k, w in enumerate(windows) if first.setdefault(w, i) < i for n in range(13)}
+def without_repeats(rows, window):
+    """What removal leaves of (doc_id, text) rows, found by comparing all windows as tuples."""
+    split = [(i, WORD.findall(text or "")) for i, text in rows]
+    first = {}
+    for i, words in split:
+        for k in range(len(words) - window + 1):
+            w = tuple(words[k:k + window])
+            first[w] = min(i, first.get(w, i))
+    for i, words in split:
+        gone = {k + n for k in range(len(words) - window + 1) if first[tuple(words[k:k + window])] < i for n in range(window)}
         kept = " ".join(w for k, w in enumerate(words) if k not in gone)
-        want[i] = (len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest(), kept)
-    assert {r[0]: tuple(r[1:]) for r in substrings.remove_repeats(docs).collect()} == want
+        yield i, len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest(), kept
+
+
+@pytest.mark.parametrize("window, bucket_bytes", [(1, 1 << 24), (13, 1 << 24), (13, 1000), (40, 1000)])
+def test_repeated_passages(docs, texts, monkeypatch, window, bucket_bytes):
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", bucket_bytes)
+    got = [tuple(r) for r in substrings.remove_repeats(docs, window).collect()]
+    assert sorted(got) == sorted(without_repeats(enumerate(texts), window))
+
+
+def test_repeated_passages_of_repeated_and_unnamed_rows(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(5, text), (5, text), (7, "x " + text), (None, text), (None, None)]
+    got = [tuple(r)[:3] for r in substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()]
+    assert Counter(got) == Counter([(5, 30, 0), (5, 30, 0), (7, 31, 30), (None, 30, 0), (None, 0, 0)])
 
 
 def test_benchmark_items(spark, docs, texts):
