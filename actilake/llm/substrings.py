@@ -218,7 +218,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, keep_text: bool = True
     for k in range(len(levels)):
         state = with_found() if k else blocks.withColumn("found", F.lit(None).cast("array<struct<level:int,held:binary>>"))
         sent = state.mapInArrow(_send(levels, k, buckets), "bucket long, block long, first int, hashes binary, details binary")
-        found = found.union(sent.groupBy("bucket").applyInArrow(_compare(k, k == len(levels) - 1), found.schema).checkpoint())
+        last = k == len(levels) - 1
+        held = sent.groupBy("bucket").applyInArrow(_compare(k, last), found.schema)
+        # The last level runs in one job with the removal, so both use the same shuffled blocks.
+        found = found.union(held if last else held.checkpoint())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for one in range(batch.num_rows) for r in batch.slice(one, 1).to_pylist()):
