@@ -60,10 +60,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: numbers of e-mail, IP, card and phone spans, a digest of them, and the list of all spans."""
+    """Per document: numbers of e-mail, IP, card and phone spans, a digest of them, and the list and number of all spans."""
     fixed = pii.KINDS[:4]
     return pii.find_personal_data(_table(spark, folder, "documents")).select(
-        "doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in fixed), F.sha2(pii.listed(fixed), 256).alias("base_sha256"), pii.listed(pii.KINDS).alias("spans"))
+        "doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in fixed), F.sha2(pii.listed(fixed), 256).alias("base_sha256"), pii.listed(pii.KINDS).alias("spans"),
+        sum((F.size(k).cast("long") for k in pii.KINDS), F.lit(0).cast("long")).alias("n_spans"))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

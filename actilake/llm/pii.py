@@ -18,7 +18,10 @@ from actilake.llm.boosting import BoostedTrees
 from actilake.session import work_dir
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-SPAN = "array<struct<start:long,end:long>>"
+PLACE = "struct<start:long,end:long>"
+SPAN = f"array<{PLACE}>"
+CANDIDATE = "struct<start:long,end:long,sure:boolean,x:array<double>>"
+RUN = 256
 
 # Separators inside an address or number are first replaced by the character U+0001, which then stands only between two
 # characters that belong together. So the patterns need no repeated groups: these recurse once per repetition in
@@ -56,23 +59,64 @@ def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
 
-def matches(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
-    """Start and end (code points, end exclusive) of every match that passes `keep`.
+def _scan(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str,
+          enter: Callable[[Column, Column], Column] = lambda state, part: state) -> Column:
+    """Go through an array in order: from the state and an item, `step` gives the next state and an array of results of
+    type `kind`. All results in one array.
 
-    Splitting at the matches gives the text between them, and so where each begins.
+    Results are gathered in runs of RUN items, so the time grows with their number and not with its square. `enter` gives the state
+    at the start of a run from the one before and the run's items.
     """
+    def one(done: Column, item: Column) -> Column:
+        following, results = step(done["state"], item)
+        return F.struct(following.alias("state"), F.concat(done["out"], results).alias("out"))
+
+    def run(done: Column, part: Column) -> Column:
+        begin = F.struct(enter(done["state"], part).alias("state"), F.array().cast(f"array<{kind}>").alias("out"))
+        return F.aggregate(part, begin, one, lambda d: F.struct(d["state"].alias("state"), F.concat(done["out"], F.array(d["out"])).alias("out")))
+
+    def whole(all_items: Column) -> Column:
+        runs = F.sequence(F.lit(0), F.floor((F.greatest(F.size(all_items), F.lit(1)) - 1) / RUN).cast("int"))
+        begin = F.struct(state.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+        return F.flatten(F.aggregate(F.transform(runs, lambda i: F.slice(all_items, i * RUN + 1, F.lit(RUN))), begin, run, lambda d: d["out"]))
+
+    return F.get(F.transform(F.array(items), whole), F.lit(0))  # the items are computed once and named
+
+
+def _if(condition: Column, value: Column, kind: str) -> Column:
+    """An array of the value, or an empty one."""
+    return F.when(condition, F.array(value)).otherwise(F.array().cast(f"array<{kind}>"))
+
+
+def _match_gaps(text: Column, pattern: str, keep: Callable[[Column], Column] | None) -> Column:
+    """Every match with the text between it and the one before, and whether it passes `keep`."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda m, gap: F.struct(
-        F.length(gap).cast("long").alias("gap"), F.length(m).cast("long").alias("n"), (keep(m) if keep else F.lit(True)).alias("ok")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
+    return F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda m, gap: F.struct(
+        gap.alias("gap"), m.alias("value"), (keep(m) if keep else F.lit(True)).alias("ok")))
+
+
+def matches(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
+    """Start and end (code points, end exclusive) of every match that passes `keep`."""
+    def step(at: Column, m: Column) -> tuple[Column, Column]:
+        begin = at + F.length(m["gap"])
+        end = begin + F.length(m["value"])
+        return end, _if(m["ok"], F.struct(begin.alias("start"), end.alias("end")), PLACE)
+
+    return _scan(_match_gaps(text, pattern, keep), F.lit(0).cast("long"), step, PLACE)
+
 
-    def step(done: Column, pair: Column) -> Column:
-        begin = done["at"] + pair["gap"]
-        end = begin + pair["n"]
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(pair["ok"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+def matches_in_context(text: Column, pattern: str, keep: Callable[[Column], Column]) -> Column:
+    """The same with each match's value and the CONTEXT characters before it."""
+    last = lambda value: F.substring(value, -CONTEXT, CONTEXT)
+    kind = "struct<start:long,end:long,value:string,before:string>"
 
-    return F.aggregate(pairs, start, step, lambda done: done["spans"])
+    def step(done: Column, m: Column) -> tuple[Column, Column]:
+        begin = done["at"] + F.length(m["gap"])
+        end, before = begin + F.length(m["value"]), last(F.concat(done["before"], m["gap"]))
+        span = F.struct(begin.alias("start"), end.alias("end"), m["value"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), last(F.concat(before, m["value"])).alias("before")), _if(m["ok"], span, kind)
+
+    return _scan(_match_gaps(text, pattern, keep), F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("before")), step, kind)
 
 
 def fixed_spans(text: Column) -> dict[str, Column]:
@@ -93,8 +137,7 @@ def fixed_spans(text: Column) -> dict[str, Column]:
 def candidates(text: Column) -> Column:
     """Proposed secrets with their form and context: start, end, whether they are sure, and the numbers that the trees use."""
     def describe(span: Column, kind: int, announced: str, usual: str) -> Column:
-        value = F.substring(text, span["start"].cast("int") + 1, (span["end"] - span["start"]).cast("int"))
-        before = F.when(span["start"] > CONTEXT, F.substring(text, (span["start"] - CONTEXT).cast("int") + 1, F.lit(CONTEXT))).otherwise(F.substring(text, F.lit(1), span["start"].cast("int")))
+        value, before = span["value"], span["before"]
         count = lambda chars: (F.length(value) - F.length(F.regexp_replace(value, chars, ""))).cast("double")
         size = F.length(value).cast("double")
         distinct = F.size(F.array_distinct(F.split(F.substring(value, 1, 64), ""))).cast("double")
@@ -104,14 +147,44 @@ def candidates(text: Column) -> Column:
             before.rlike("[:=] ?[\"']?$").cast("double"), before.rlike("[\"']$").cast("double"), F.lit(float(kind))).alias("x"))
 
     def proposed(kind: int, guard: str, pattern: str, holds: str, announced: str, usual: str) -> Column:
-        spans = F.when(text.rlike(guard), matches(text, pattern, lambda m: m.rlike(holds))).otherwise(F.array().cast(SPAN))
-        return F.transform(spans, lambda s: describe(s, kind, announced, usual))
+        spans = F.transform(matches_in_context(text, pattern, lambda m: m.rlike(holds)), lambda s: describe(s, kind, announced, usual))
+        return F.when(text.rlike(guard), spans).otherwise(F.array().cast(f"array<{CANDIDATE}>"))
 
     return F.concat(*(proposed(kind, *p) for kind, p in enumerate(_PROPOSALS)))
 
 
-def _overlaps(spans: Column, c: Column) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
+def _apart(proposed: Column, taken: Column) -> Column:
+    """The proposed spans that overlap none of the taken ones.
+
+    All are put in order of their starts. Going forward, a span must begin where the taken ones before it have ended; going back,
+    it must end before the next taken one begins.
+    """
+    kind = f"struct<start:long,order:int,end:long,span:{CANDIDATE}>"
+
+    def placed(spans: Column, order: int) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"),
+                                                     (s if order else F.lit(None).cast(CANDIDATE)).alias("span")))
+
+    def forward(reach: Column, s: Column) -> tuple[Column, Column]:
+        fixed = s["order"] == 0
+        return F.when(fixed, F.greatest(reach, s["end"])).otherwise(reach), _if(fixed | (s["start"] >= reach), s, kind)
+
+    def back(following: Column, s: Column) -> tuple[Column, Column]:
+        fixed = s["order"] == 0
+        return F.when(fixed, s["start"]).otherwise(following), _if(~fixed & (s["end"] <= following), s["span"], CANDIDATE)
+
+    some = _scan(F.array_sort(F.concat(placed(taken, 0), placed(proposed, 1))), F.lit(0).cast("long"), forward, kind)
+    return F.when(F.size(taken) == 0, proposed).otherwise(_scan(F.reverse(some), F.lit(2**62).cast("long"), back, CANDIDATE))
+
+
+def _outermost(spans: Column) -> Column:
+    """The distinct spans that are in no other one, in order."""
+    def step(reach: Column, s: Column) -> tuple[Column, Column]:
+        end = -s["back"]
+        return F.greatest(reach, end), _if(end > reach, F.struct(s["start"].alias("start"), end.alias("end")), PLACE)
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"))))
+    return _scan(ordered, F.lit(0).cast("long"), step, PLACE)
 
 
 def train_secret_model(docs: DataFrame, sample: int = 4000) -> BoostedTrees:
@@ -125,7 +198,8 @@ def train_secret_model(docs: DataFrame, sample: int = 4000) -> BoostedTrees:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select("doc_id", text.alias("text")).withColumn("c", candidates(F.col("text"))).where(F.size("c") > 0)
     known = F.concat(F.flatten(F.array(*fixed_spans(F.col("text")).values())), F.transform(F.filter("c", lambda c: c["sure"]), lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"))))
-    found = found.withColumn("known", known).select("doc_id", F.explode(F.filter("c", lambda c: c["sure"] | ~_overlaps(F.col("known"), c))).alias("c"))
+    others = _apart(F.filter("c", lambda c: ~c["sure"]), F.col("known"))
+    found = found.withColumn("known", known).select("doc_id", F.explode(F.concat(F.filter("c", lambda c: c["sure"]), others)).alias("c"))
     path = work_dir(docs.sparkSession, "secret-candidates")
     found.select("c.sure", "c.x", F.xxhash64("doc_id", "c.start").alias("draw")).write.mode("overwrite").parquet(path)
     found = docs.sparkSession.read.schema("sure boolean, x array<double>, draw long").parquet(path)
@@ -146,10 +220,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", text.alias("text")).withColumns(fixed_spans(F.col("text")))
     fixed = F.flatten(F.array(*KINDS[:4]))
     taken = F.filter(candidates(F.col("text")), lambda c: c["sure"] | (model.score(c["x"]) >= model.threshold))
-    free = F.transform(F.filter(taken, lambda c: ~_overlaps(fixed, c)), lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end")))
-    found = found.withColumn("secret", F.array_sort(F.array_distinct(free)))
-    inside = lambda c: F.exists("secret", lambda s: (s["start"] <= c["start"]) & (c["end"] <= s["end"]) & (s != c))
-    return found.withColumn("secret", F.when(F.size("secret") > 1, F.filter("secret", lambda c: ~inside(c))).otherwise(F.col("secret")))
+    return found.withColumn("taken", taken).withColumn("secret", F.when(F.size("taken") > 0, _outermost(_apart(F.col("taken"), fixed))).otherwise(F.array().cast(SPAN))).drop("taken")
 
 
 def _named(kind: str) -> Column:
@@ -172,14 +243,22 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     rest = [c for c in docs.columns if c != "text"]
     found = find_personal_data(docs.select(F.struct(*rest, F.col("text").isNull().alias("no text")).alias("doc_id"), "text"))
     spans = F.array_sort(F.flatten(F.array(*map(_named, KINDS))))
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, s: Column) -> Column:
-        kept = F.substring("text", done["at"].cast("int") + 1, (s["start"] - done["at"]).cast("int"))
-        added = F.concat(done["parts"], F.array(kept, F.concat(F.lit("["), s["kind"], F.lit("]"))))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], added).otherwise(done["parts"]).alias("parts"))
-
-    masked = F.aggregate(spans, begin, step, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring("text", d["at"].cast("int") + 1, F.length("text"))))
+    length = F.length("text").cast("long")
+    closing = F.array(F.struct(length.alias("start"), length.alias("end"), F.lit(None).cast("string").alias("kind")))
+
+    def enter(done: Column, part: Column) -> Column:
+        """Cut out the text that a run of spans is in, as a long text is searched from its start for each place in it."""
+        piece = F.substring("text", done["at"].cast("int") + 1, (F.element_at(part, -1)["start"] - done["at"]).cast("int"))
+        return F.struct(done["at"].alias("at"), done["at"].alias("first"), piece.alias("piece"))
+
+    def step(done: Column, s: Column) -> tuple[Column, Column]:
+        kept = F.substring(done["piece"], (done["at"] - done["first"]).cast("int") + 1, (s["start"] - done["at"]).cast("int"))
+        mark = F.coalesce(F.concat(F.lit("["), s["kind"], F.lit("]")), F.lit(""))
+        following = F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["first"].alias("first"), done["piece"].alias("piece"))
+        return following, _if(s["start"] >= done["at"], F.concat(kept, mark), "string")
+
+    begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit(0).cast("long").alias("first"), F.lit("").alias("piece"))
+    masked = F.array_join(_scan(F.concat(spans, closing), begin, step, "string", enter), "")
     text = F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))
     out = found.select("doc_id.*", text.alias("text")).withColumn("text", F.when(~F.col("no text"), F.col("text")))
     if "n_chars" in rest:

@@ -189,6 +189,22 @@ def test_personal_data(spark):
     assert masked[0] is None and not any("a@b.c" in (t or "") for t in masked.values())
 
 
+def test_masking_of_very_many_and_overlapping_spans(spark):
+    # addresses, numbers and keys made up for the test
+    rng = random.Random(21)
+    parts = [rng.choice(["é🎉", "word", "a@b.cd", "10.0.0.1", "+49 30 1234567", "key: abc12345de", "password=ab12cd34ef@x.yz", "555-123-4567"]) for _ in range(3000)]
+    docs = table(spark, [" ".join(parts), " ".join(parts[:300]), "é a@b.cd", "a@b.cd é"])
+    found = {r.doc_id: r for r in pii.find_personal_data(docs).collect()}
+    for doc in pii.mask_personal_data(docs).collect():
+        text, at, want = found[doc.doc_id].text, 0, ""
+        assert all(a.end <= b.start or b.end <= a.start for k in pii.KINDS[:4] for a in found[doc.doc_id][k] for b in found[doc.doc_id].secret)
+        for start, end, kind in sorted((s.start, s.end, k) for k in pii.KINDS for s in found[doc.doc_id][k]):
+            if start >= at:
+                want += text[at:start] + f"[{kind}]"
+            at = max(at, end)
+        assert doc.text == want + text[at:]
+
+
 def test_personal_data_without_a_fixed_format(spark):
     # numbers and addresses made up for the test
     values = ["555-123-4567", "(555) 123-4567", "123-45-6789", "GB00 TEST 0000 0000 0000 00", "jane at example dot com", "jane [at] mail [dot] example [dot] org"]
