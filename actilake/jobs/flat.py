@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from actilake.config import DEFAULT_STOP, PrepConfig
 from actilake.functions.paths import label_from_text
+from actilake.plans.merge import merge_flat_exports as merge
 from actilake.plans.prepare import prepare
 from actilake.schema import FLAT_CHANNELS
 from actilake.sources import flat_export as FE
@@ -35,3 +36,9 @@ def flat_export_segments(spark: SparkSession, root: str, stop=DEFAULT_STOP) -> D
     p = prepare(labelled.select("filename", "time_ns", "label", *FLAT_CHANNELS), PrepConfig(),
                 key="filename", channels=FLAT_CHANNELS, stop=stop)
     return p.segments
+
+
+def merge_flat_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Recordings of the export and of the store, with their place in the dataset built from both on twelve channels."""
+    out = work_dir(spark, "merged")
+    return merge(spark, _flat(spark, root), read_table(spark, root, "sensor_samples"), f"{out}/archives", f"{out}/dataset")

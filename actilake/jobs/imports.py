@@ -10,6 +10,7 @@ from actilake.functions import paths as P
 from actilake.plans import ingest as I
 from actilake.plans.overlaps import COLUMNS
 from actilake.plans.overlaps import overlapping_recordings as overlaps_of
+from actilake.plans.repair import repair_store as repair
 from actilake.schema import CHANNELS, TAGS
 from actilake.session import work_dir
 from actilake.sources import archives as A
@@ -134,3 +135,9 @@ def overlapping_recordings(spark: SparkSession, root: str) -> DataFrame:
     sessions = read_table(spark, root, "sensor_samples").withColumn("recording", F.col("file_hash"))
     archives = I.load_recordings(spark, _files(spark, root)).withColumn("recording", F.col("path"))
     return overlaps_of(sessions.select(*COLUMNS).unionByName(archives.select(*COLUMNS)))
+
+
+def repair_store(spark: SparkSession, root: str) -> DataFrame:
+    """What a repair does for each recording of the store and its manifest; the repaired tables go to a new folder."""
+    samples, manifest = (read_table(spark, root, name) for name in ("sensor_samples", "imported_recordings"))
+    return repair(spark, samples, manifest, _files(spark, root), work_dir(spark, "repaired"))
