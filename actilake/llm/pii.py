@@ -37,10 +37,13 @@ _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _SECRET_WORD = r"(?i)(pass|pwd|secret|token|key|auth|credential)[a-z_ -]{0,12}[ ]?[:=][ ]?[\"']?$"
 _NUMBER_WORD = r"(?i)\b(phone|tel|telephone|call|fax|mobile|cell|ssn|passport|account|acct|iban|social security|tax id)( number| no)?[ ]?[.:=#]{0,2}[ ]?$"
 _NEVER = r"(?!)"
+_KEY = "[A-Za-z0-9_/+-]"
+#: A digit among eight characters of a key, looked for at digits alone, as most words have none.
+_KEY_GUARD = "[0-9](?:" + "|".join(f"(?<={_KEY}{{{n}}}){_KEY}{{{8 - n}}}" for n in range(1, 9)) + ")"
 #: Proposals, which may overlap: a guard for the whole text, the pattern, what a match must hold, the words that announce it and its usual forms.
 _PROPOSALS = (
     # any run without spaces that holds a digit and is long enough to be a key
-    (r"[A-Za-z0-9_/+-]{8}", r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{8,}+", r"[0-9]", _SECRET_WORD, _NEVER),
+    (_KEY_GUARD, rf"(?<!{_KEY})(?=[A-Za-z_/+-]*+[0-9]){_KEY}{{8,}}+", r"[0-9]", _SECRET_WORD, _NEVER),
     # groups of digits: national phone numbers such as (555) 123-4567, identity numbers such as 123-45-6789, account numbers
     (r"[0-9][0-9 ().-]{5}", r"(?<![A-Za-z0-9+._/-])\(?[0-9][0-9 ().-]{5,24}[0-9](?![A-Za-z0-9_/-])", r"(?:[0-9][^0-9]*+){7}", _NUMBER_WORD,
      r"^(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})$"),
