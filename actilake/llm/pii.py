@@ -199,10 +199,12 @@ def train_secret_model(docs: DataFrame, sample: int = 4000) -> BoostedTrees:
     learned too, and weighted by their numbers when the threshold is set.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.select("doc_id", text.alias("text")).withColumn("c", candidates(F.col("text"))).where(F.size("c") > 0)
+    found = docs.select("doc_id", text.alias("text")).withColumn("c", candidates(F.col("text")))
     known = F.concat(F.flatten(F.array(*fixed_spans(F.col("text")).values())), F.transform(F.filter("c", lambda c: c["sure"]), lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"))))
     others = _apart(F.filter("c", lambda c: ~c["sure"]), F.col("known"))
-    found = found.withColumn("known", known).select("doc_id", F.explode(F.concat(F.filter("c", lambda c: c["sure"]), others)).alias("c"))
+    # Conditions on the arrays stand in the columns, or after the rows are made: as filters before that, they would search each text again.
+    found = found.withColumn("known", F.when(F.size("c") > 0, known).otherwise(F.array().cast(SPAN)))
+    found = found.select("doc_id", F.explode_outer(F.when(F.size("c") > 0, F.concat(F.filter("c", lambda c: c["sure"]), others))).alias("c")).where("c is not null")
     path = work_dir(docs.sparkSession, "secret-candidates")
     found.select("c.sure", "c.x", F.xxhash64("doc_id", "c.start").alias("draw")).write.mode("overwrite").parquet(path)
     found = docs.sparkSession.read.schema("sure boolean, x array<double>, draw long").parquet(path)
