@@ -92,10 +92,10 @@ def _if(condition: Column, value: Column, kind: str) -> Column:
 
 
 def _match_gaps(text: Column, pattern: str, keep: Callable[[Column], Column] | None) -> Column:
-    """Every match with the text between it and the one before, and whether it passes `keep`."""
+    """Every match with the text between it and the one before, and whether it passes `keep`. The text after the last
+    match comes with a null in its place, which does not pass."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    return F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda m, gap: F.struct(
-        gap.alias("gap"), m.alias("value"), (keep(m) if keep else F.lit(True)).alias("ok")))
+    return F.zip_with(found, between, lambda m, gap: F.struct(gap.alias("gap"), m.alias("value"), (keep(m) if keep else m.isNotNull()).alias("ok")))
 
 
 def matches(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
