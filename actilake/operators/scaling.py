@@ -2,9 +2,8 @@
 
 Statistics are fitted per scope (for example one per fold's training set) in a single
 aggregation over the exploded samples: explode is a generator in the same stage and the
-aggregate is partial, so no sample is shuffled. Exact quartiles are the exception: they come
-from one range-partitioned sort of the values (see `exact_quantiles`), so no task ever holds
-all values of a channel. The statistics table has one row per scope and channel, a size fixed
+aggregate is partial, so no sample is shuffled. Exact quartiles are the exception: the few values
+near each quartile are sorted over many tasks (see `exact_quantiles`). The statistics table has one row per scope and channel, a size fixed
 by the number of scopes and channels, and is broadcast to apply it.
 """
 
@@ -13,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actilake.functions.joins import stored
 from actilake.operators.ordering import position_in_order
 from actilake.operators.timeseries import explode_segments
 from actilake.schema import CHANNELS
 
 KINDS = ("standard", "minmax", "robust", "approx_robust")
+BRACKET_ACCURACY = 10_000  # approximate quantiles are off by at most this part of the values
 
 
 def _center_scale(kind: str, c: str, accuracy: int = 10_000) -> tuple[Column, Column]:
@@ -36,40 +37,48 @@ def exact_quantiles(samples: DataFrame, scope: list[str], channels, probabilitie
     linearly interpolated between order statistics (NaN and null are ignored; no value gives
     nulls).
 
-    The values are unpivoted to (group, value) and ordered by one range-partitioned sort, a
-    row id breaking ties so that a value repeated across a third of all rows still spreads
-    over many partitions. Each row's rank in its group comes from per-partition offsets; the
-    few wanted ranks (two per probability and group) are a small table joined by broadcast.
+    Approximate quantiles a little below and above each wanted one enclose it. Counting the values
+    up to these bounds tells how many lie before them, so only the values strictly between the
+    bounds, less than a thousandth of all, are sorted. A value that repeats very often is itself a
+    bound and is only counted. Where a bound turns out not to enclose the wanted ranks, as with a
+    handful of values, that side is left open.
     """
-    probabilities = [float(q) for q in probabilities]
-    group = [*scope, "channel"]
-    value = F.col("value")
-    long_df = (samples.withColumn("_row", F.monotonically_increasing_id())
-               .unpivot([*scope, "_row"], list(channels), "channel", "value")
-               .withColumn("value", F.when(F.isnan(value), F.lit(None)).otherwise(value).cast("double"))
-               # One non-null key per group: scope columns may be null (a holdout has no fold).
-               .withColumn("_gk", F.to_json(F.struct(*group))))
-    counts = long_df.groupBy("_gk", *group).agg(F.count("value").alias("_n"))
-    present = long_df.where(value.isNotNull()).select("_gk", "_row", "value")
-    ranked = position_in_order(present, ["_gk"], [value, F.col("_row")], "_rank")
-    wanted = counts.where(F.col("_n") > 0).select("_gk", "_n", F.posexplode(F.array(*[F.lit(q) for q in probabilities]))
-                                                  .alias("_qi", "_q"))
-    wanted = wanted.withColumn("_h", (F.col("_n") - 1) * F.col("_q"))
-    wanted = wanted.withColumn("_lo", F.floor("_h").cast("long")).withColumn("_hi", F.ceil("_h").cast("long"))
-    ends = wanted.select("_gk", "_qi", (F.col("_h") - F.col("_lo")).alias("_frac"),
-                         F.explode(F.array(F.struct(F.lit(0).alias("_end"), F.col("_lo").alias("_rank")),
-                                           F.struct(F.lit(1).alias("_end"), F.col("_hi").alias("_rank")))).alias("_e"))
-    ends = ends.select("_gk", "_qi", "_frac", "_e._end", "_e._rank")
-    # Two rows per probability and group: the group count is fixed by scopes and channels.
-    picked = ranked.join(F.broadcast(ends), ["_gk", "_rank"])
-    per_q = picked.groupBy("_gk", "_qi").agg(
-        F.first("_frac").alias("_frac"),
-        F.max(F.when(F.col("_end") == 0, value)).alias("_a"),
-        F.max(F.when(F.col("_end") == 1, value)).alias("_b"))
-    per_q = per_q.withColumn("_v", F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a")))
-    quantiles = per_q.groupBy("_gk").agg(
-        F.array(*[F.max(F.when(F.col("_qi") == i, F.col("_v"))) for i in range(len(probabilities))]).alias("quantiles"))
-    return counts.join(quantiles, "_gk", "left").select(*group, "quantiles")
+    group, value = [*scope, "channel"], F.col("value")
+    # One non-null key per group: scope columns may be null (a holdout has no fold).
+    key = F.to_json(F.struct(*group))
+    rows = stored(samples.select(*scope, *[F.when(~F.isnan(c), F.col(c)).cast("double").alias(c) for c in channels]))
+    near = [min(max(float(q) + d / BRACKET_ACCURACY, 0.0), 1.0) for q in probabilities for d in (-3, 3)]
+    wide = rows.groupBy(*scope).agg(*[
+        F.struct(F.lit(c).alias("channel"), F.percentile_approx(c, near, BRACKET_ACCURACY).alias("_near")).alias(c) for c in channels])
+    groups = stored(wide.select(*scope, F.inline(F.array(*[F.col(c) for c in channels]))).withColumn("_gk", key))
+    values = rows.unpivot([F.col(c) for c in scope], list(channels), "channel", "value").where(value.isNotNull()).select(key.alias("_gk"), "value")
+
+    low, high = (lambda i: F.col("_near")[2 * i]), (lambda i: F.col("_near")[2 * i + 1])
+    counted = values.join(groups.select("_gk", "_near"), "_gk").groupBy("_gk", "_near").agg(F.count("*").alias("_n"), *[
+        F.count_if(test).alias(f"{name}{i}") for i in range(len(probabilities)) for name, test in (
+            ("before_low", value < low(i)), ("to_low", value <= low(i)), ("before_high", value < high(i)), ("to_high", value <= high(i)))])
+    bounds = counted.select("_gk", "_n", F.posexplode(F.array(*[
+        F.struct(F.lit(float(q)).alias("q"), low(i).alias("low"), high(i).alias("high"),
+                 *[F.col(f"{name}{i}").alias(name) for name in ("before_low", "to_low", "before_high", "to_high")])
+        for i, q in enumerate(probabilities)])).alias("_qi", "_b")).select("_gk", "_qi", ((F.col("_n") - 1) * F.col("_b.q")).alias("_h"), "_b.*")
+    first, last = F.floor("_h").cast("long"), F.ceil("_h").cast("long")
+    bounds = stored(bounds.withColumns({"low": F.when(F.col("before_low") <= first, F.col("low")), "high": F.when(F.col("to_high") > last, F.col("high"))}))
+
+    between = (F.col("low").isNull() | (value > F.col("low"))) & (F.col("high").isNull() | (value < F.col("high")))
+    inner = values.join(bounds.select("_gk", "_qi", "low", "high"), "_gk").where(between).select("_gk", "_qi", "value")
+    ranked = position_in_order(inner, ["_gk", "_qi"], [value], "_rank")
+    skipped = F.when(F.col("low").isNotNull(), F.col("to_low")).otherwise(F.lit(0))
+
+    def at(rank: Column) -> Column:
+        """The value of this rank: one of the bounds, or the inner value in its place."""
+        inside = F.max(F.when(F.col("_rank") == rank - skipped, value))
+        return F.coalesce(F.max(F.when(rank < F.col("to_low"), F.col("low"))), F.max(F.when(rank >= F.col("before_high"), F.col("high"))), inside)
+
+    picked = ranked.join(bounds, ["_gk", "_qi"]).where(F.col("_rank").isin(first - skipped, last - skipped)).select("_gk", "_qi", "_rank", "value")
+    wanted = bounds.join(picked, ["_gk", "_qi"], "left").groupBy("_gk", "_qi", "_h").agg(at(first).alias("_a"), at(last).alias("_z"))
+    found = wanted.groupBy("_gk").agg(F.array(*[
+        F.max(F.when(F.col("_qi") == i, F.col("_a") + (F.col("_h") - F.floor("_h")) * (F.col("_z") - F.col("_a")))) for i in range(len(probabilities))]).alias("quantiles"))
+    return groups.join(found, "_gk", "left").select(*group, "quantiles")
 
 
 def fit_scaler(samples: DataFrame, kind: str = "standard", scope: list[str] | None = None,

@@ -140,6 +140,15 @@ def test_exact_quantiles_match_numpy_with_ties_nulls_and_null_scope(spark):
             assert q == pytest.approx(list(np.percentile(xs, [25, 50, 75])))
 
 
+def test_exact_quantiles_of_many_values_match_numpy(spark):
+    """Enough values that some lie between the bounds around each quartile; z repeats one value in a third of the rows."""
+    df = spark.range(60_000).selectExpr("CAST(xxhash64(id) AS double) AS accelerometer_y", "IF(id % 3 = 0, 0, sin(id)) AS accelerometer_z")
+    chans = ("accelerometer_y", "accelerometer_z")
+    xs = df.toPandas()
+    for row in sc.exact_quantiles(df, [], chans, (0.25, 0.5, 0.75)).collect():
+        assert row["quantiles"] == pytest.approx(list(np.percentile(xs[row["channel"]], [25, 50, 75])), rel=1e-12)
+
+
 def test_device_label_balance_matches_pandas(spark):
     rng = np.random.default_rng(3)
     sessions = [(f"s{i}", f"dev{i % 3}") for i in range(12)]
