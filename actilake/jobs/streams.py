@@ -16,8 +16,7 @@ from actilake.tables import read_table, table_path
 
 
 def _files_stream(spark: SparkSession, root: str) -> DataFrame:
-    name = os.path.basename(table_path(root, "recording_files"))
-    return DF.table_stream(spark, root, name)
+    return DF.table_stream(spark, table_path(root, "recording_files"))
 
 
 def _manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,8 @@ used: a recording that lands weeks late is still handled, and duplicates never e
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,13 +26,14 @@ from actilake.sources.fs import exists
 from actilake.sources.registry import LinearModel
 
 
-def table_stream(spark: SparkSession, folder: str, name_glob: str, max_files: int | None = None) -> DataFrame:
-    """Stream Parquet files holding binary file rows (path, modification_time, length,
-    content), e.g. a landing table exported by another system."""
-    reader = spark.readStream.schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", name_glob)
+def table_stream(spark: SparkSession, table: str, max_files: int | None = None) -> DataFrame:
+    """Stream a Parquet table of binary file rows (path, modification_time, length, content), e.g. a
+    landing table exported by another system. The table is one file or a folder of files."""
+    reader = spark.readStream.schema(BINARY_FILE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    folder, name = os.path.split(table)
+    return reader.parquet(f"{folder}/{{{name}}}")  # a stream takes a single file only from a pattern
 
 
 def _trigger(writer, interval: str | None):

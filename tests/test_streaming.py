@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from actilake.jobs import streams
 from actilake.plans import ingest as I
+from actilake.schema import MANIFEST_SCHEMA
 from actilake.sources.archives import scan_recordings
 from actilake.streaming import drop_folder as DF
 from tests.archives import archive, files_frame
@@ -76,3 +79,20 @@ def test_import_from_a_folder_of_archives(spark, tmp_path):
     streamed = I.read_store(spark, str(tmp_path / "stream"))
     key = ["file_hash", "time_ns", "label"]
     assert streamed.count() and sorted(streamed.select(key).collect()) == sorted(batch.select(key).collect())
+
+
+@pytest.mark.parametrize("folder", [False, True])
+def test_stream_of_a_table_in_one_file_or_in_many(spark, tmp_path, folder):
+    """A landing table is read whole, be it a single Parquet file or a folder with several."""
+    landed, files = tmp_path / "landed", files_frame(spark, _entries())
+    files.repartitionByRange(3 if folder else 1, "modification_time").write.parquet(str(landed))
+    parts = sorted(landed.glob("part-*"))
+    assert len(parts) == (3 if folder else 1)
+    (landed if folder else parts[0]).rename(tmp_path / "recording_files.parquet")
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.parquet(str(tmp_path / "imported_recordings.parquet"))
+    key = ["file_hash", "time_ns", "label"]
+    batch = I.ingest(spark, files, str(tmp_path / "store")).samples
+    streamed = streams.stream_ingest(spark, str(tmp_path))
+    assert streamed.count() and sorted(streamed.select(key).collect()) == sorted(batch.select(key).collect())
+    assert {r["path"] for r in streams.stream_deduplicate(spark, str(tmp_path)).collect()} == {
+        "raw/1/walking_a.zip", "raw/2/running_b.zip", "raw/3/sitzen_c.zip"}
