@@ -8,6 +8,8 @@ from pyspark.sql.types import LongType
 from actilake.plans.prepare import prepare
 from actilake.schema import CHANNELS
 from actilake.sources import store
+from actilake.sources.archives import archive_rows
+from tests.archives import files_frame
 from tests.synth import session_rows, store_frame
 
 
@@ -35,6 +37,13 @@ def test_python_tasks_get_few_segments_at_a_time(spark, usual_batches):
     assert len(sizes) > 256 >= max(sizes)
 
 
+def test_python_tasks_get_few_archives_at_a_time(spark, usual_batches):
+    files = files_frame(spark, [(f"raw/1/walking_{i}.zip", b"made up, no archive", "2026-02-03T00:00:00") for i in range(300)])
+    assert archive_rows(files).count() == 300
+    sizes = [r[0] for r in files.coalesce(1).select(batch_size("length")).collect()]
+    assert len(sizes) == 300 and max(sizes) <= 256
+
+
 def test_points_become_samples_without_another_shuffle(spark):
     samples = store_frame(spark, [session_rows("a", seconds=1.0), session_rows("a", seconds=1.0), session_rows("b", seconds=2.0)])
     wide = store.pivot_fields(store.unpivot_fields(samples))
