@@ -100,13 +100,21 @@ def _automaton(items: tuple[tuple[str, bytes], ...], window: int) -> SuffixAutom
     return SuffixAutomaton([(name, hashes[words.first[i] : words.first[i + 1]].tolist()) for i, (name, _) in enumerate(items)], window)
 
 
-def _find(items: tuple[tuple[str, bytes], ...], window: int):
-    """Add this block's items and hit words (as [first, end) pairs of word numbers) to each row."""
+def _without(text: bytes, start: np.ndarray, end: np.ndarray, spans: np.ndarray) -> bytes:
+    """The text without the words of the spans. start, end: byte offsets of its words."""
+    edges = [0, *(x for a, b in zip(spans[0::2], spans[1::2]) for x in (start[a], end[b - 1])), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[0::2], edges[1::2]))
+
+
+def _find(items: tuple[tuple[str, bytes], ...], window: int, cut: bool = False):
+    """Add this block's items and hit words (as [first, end) pairs of word numbers) to each row; with `cut`, take all hit
+    words out of its text."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(items, window)
         n = automaton.shortest
         for batch in text_blocks(batches, "text"):
-            words = Words(as_bytes(batch["text"]), ALPHANUMERIC, lower=True)
+            texts = as_bytes(batch["text"])
+            words = Words(texts, ALPHANUMERIC, lower=True)
             hashes, hit = words.hashes(), np.zeros(len(words) + 1, np.int64)
             longest, names = np.zeros(batch.num_rows, np.int64), [set(x) for x in batch["item_ids"].to_pylist()]
             if n and len(words) >= n:
@@ -116,8 +124,8 @@ def _find(items: tuple[tuple[str, bytes], ...], window: int):
                 text = np.searchsorted(words.first, known, "right") - 1
                 known, text = known[keep := known + n <= words.first[text + 1]], text[keep]
                 # stretches of words in which every n words in a row occur in some item
-                cut = np.flatnonzero((np.diff(known) > 1) | (np.diff(text) > 0)) + 1
-                for a, b in zip([0, *cut], [*cut, len(known)]) if len(known) else ():
+                ends = np.flatnonzero((np.diff(known) > 1) | (np.diff(text) > 0)) + 1
+                for a, b in zip([0, *ends], [*ends, len(known)]) if len(known) else ():
                     first, row = known[a], text[a]
                     for i, length, found in automaton.scan(hashes[first : known[b - 1] + n].tolist()):
                         longest[row] = max(longest[row], length)
@@ -137,18 +145,25 @@ def _find(items: tuple[tuple[str, bytes], ...], window: int):
             longest = np.maximum(longest, np.asarray(batch["longest"]))
             new = {"item_ids": pa.array([sorted(x) for x in names], pa.list_(pa.string())), "longest": pa.array(longest),
                    "spans": pa.array(spans, pa.list_(pa.int64())), "n_words": pa.array(np.diff(words.first))}
+            if cut:
+                for i, hits in enumerate(spans):
+                    if len(hits):
+                        mine = slice(words.first[i], words.first[i + 1])
+                        texts[i] = _without(texts[i], words.start[mine] - words.text_start[i], words.end[mine] - words.text_start[i], hits)
+                new["text"] = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([new.get(c, batch[c]) for c in batch.schema.names], batch.schema.names)
 
     return find
 
 
-def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, window: int = 10, cut: bool = False) -> DataFrame:
     """docs' doc_id and text with n_words, longest, item_ids and spans of each row.
 
     longest: words of the longest run shared with an item. item_ids: items of which a window occurs here.
     spans: hit words, as first and end numbers in turn. A null text, or one without words, has none; items
     without words match nothing; repeated items count once by their item_id. Columns other than doc_id
-    and text are left out. Item text goes to the tasks in blocks of a fixed size, one pass for each.
+    and text are left out. Item text goes to the tasks in blocks of a fixed size, one pass for each. With `cut`, the
+    last pass takes the hit words out of the text, so no second Python process per task has to hold it.
     """
     known = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string")).where("text is not null").distinct()
     chars = known.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -157,7 +172,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
                       F.array().cast("array<string>").alias("item_ids"), F.array().cast("array<long>").alias("spans"))
     for k in range(blocks):
         block = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        out = out.mapInArrow(_find(tuple(sorted((r.item_id, r.text.encode()) for r in block)), window), out.schema)
+        out = out.mapInArrow(_find(tuple(sorted((r.item_id, r.text.encode()) for r in block)), window, cut and k + 1 == blocks), out.schema)
         out = out.checkpoint() if k + 1 < blocks else out
     return out
 
@@ -173,22 +188,9 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, max_share:
     Hit words are cut out of the text; a document is dropped when they are more than `max_share` of its
     words. Other documents, and all other columns, stay as they are (n_chars, if there is one, follows).
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, "text"):
-            texts = as_bytes(batch["text"])
-            for i, spans in enumerate(batch["spans"].to_pylist()):
-                if spans:
-                    words = Words([texts[i]], ALPHANUMERIC, lower=True)
-                    edges = [0, *(x for a, b in zip(spans[0::2], spans[1::2]) for x in (words.start[a] - 1, words.end[b - 1] - 1)), len(texts[i])]
-                    texts[i] = b"".join(texts[i][a:b] for a, b in zip(edges[0::2], edges[1::2]))
-            names = batch.schema.names[:-1]
-            text = pa.array(texts, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([text if c == "text" else batch[c] for c in names], names)
-
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
     packed = docs.select(F.struct("doc_id", *rest).alias("doc_id"), "text")
-    found = find_items(packed, items, window).where(hit_words() <= F.col("n_words") * max_share).select("doc_id", "text", "spans")
-    clean = found.mapInArrow(cut, found.drop("spans").schema).select("doc_id.*", "text")
+    clean = find_items(packed, items, window, cut=True).where(hit_words() <= F.col("n_words") * max_share).select("doc_id.*", "text")
     if "n_chars" in rest:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(docs.columns)

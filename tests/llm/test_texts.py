@@ -115,6 +115,17 @@ def test_benchmark_items(spark, docs, texts):
     assert clean.where(F.col("text").contains(items[4][1])).isEmpty()
 
 
+def test_item_wording_is_found_and_cut_in_one_python_step(spark, monkeypatch):
+    texts = [None, "Über one two three, four five six seven!", "eight Nine ten é eleven twelve thirteen fourteen", "plain text"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame([("a", "two three four"), ("b", "nine ten é")], "item_id string, text string")
+    for block in (decontamination.ITEM_BLOCK_CHARS, 12):  # 12: several passes over the documents
+        monkeypatch.setattr(decontamination, "ITEM_BLOCK_CHARS", block)
+        clean = decontamination.remove_items(docs, bench, window=3)
+        assert [r.text for r in clean.orderBy("doc_id").collect()] == [None, "Über one  five six seven!", "eight  eleven twelve thirteen fourteen", "plain text"]
+        assert clean._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_packing_round_trip(docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = packing.vocabulary_path()
